@@ -129,10 +129,10 @@ def cap_outliers(df: DataFrame, names: list[str], step: str = "cap", fence_map:
         v = as_double(df, n)
         if n in fence_map:
             lo, hi = fence_map[n]
-            exprs[n] = F.when(v < lo, F.lit(lo)).when(v > hi, F.lit(hi)).otherwise(v)
+            exprs[n] = F.when(v < lo, F.lit(lo)).when(v > hi, F.lit(hi)).otherwise(col(n).cast("double"))
             counts.append((n, F.count_if((v < lo) | (v > hi))))
         else:
-            exprs[n] = v
+            exprs[n] = col(n).cast("double")
     out = df.withColumns(exprs)
     rows = []
     if counts:

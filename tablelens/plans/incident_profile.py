@@ -30,7 +30,7 @@ def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _nan_null(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in FLOATING else c
+    return f"CASE WHEN CAST({c} AS VARCHAR) = 'nan' THEN NULL ELSE {c} END" if c in FLOATING else c
 
 
 def column_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ WITH n AS (SELECT count(*) AS n FROM incidents),
 m AS (
 """ + "\n  UNION ALL\n".join(
     f"  SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
-    + (f" OR isnan({c})" if c in FLOATING else "") + ") AS BIGINT) AS n_missing FROM incidents"
+    + (f" OR CAST({c} AS VARCHAR) = 'nan'" if c in FLOATING else "") + ") AS BIGINT) AS n_missing FROM incidents"
     for c in ALL_COLUMNS) + """
 ), f AS (SELECT * FROM m WHERE n_missing > 0)
 SELECT column_name, n_missing, round(100.0 * n_missing / n, 2) AS missing_pct,
@@ -116,7 +116,7 @@ def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 DOMAIN_VIOLATIONS_SQL = """
 WITH r AS (
   SELECT 'duration_hours' AS column_name, 'negative_values_found' AS issue,
-         CAST(count(*) FILTER (WHERE duration_hours < 0 AND NOT isnan(duration_hours)) AS BIGINT) AS n_values FROM incidents
+         CAST(count(*) FILTER (WHERE duration_hours < 0 AND NOT CAST(duration_hours AS VARCHAR) = 'nan') AS BIGINT) AS n_values FROM incidents
   UNION ALL
   SELECT 'affected_count', 'negative_values_found', CAST(count(*) FILTER (WHERE affected_count < 0) AS BIGINT) FROM incidents
   UNION ALL
@@ -152,11 +152,11 @@ def leakage_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LEAKAGE_NUMERIC_SQL = """
-WITH b AS (SELECT CASE WHEN isnan(duration_hours) THEN NULL ELSE duration_hours END AS duration_hours,
+WITH b AS (SELECT CASE WHEN CAST(duration_hours AS VARCHAR) = 'nan' THEN NULL ELSE duration_hours END AS duration_hours,
                   CAST(affected_count AS DOUBLE) AS affected_count, CAST(reporter_age AS DOUBLE) AS reporter_age,
-                  CASE WHEN isnan(insured_loss) THEN NULL ELSE insured_loss END AS insured_loss,
+                  CASE WHEN CAST(insured_loss AS VARCHAR) = 'nan' THEN NULL ELSE insured_loss END AS insured_loss,
                   CAST(CAST(is_recurring AS INTEGER) AS DOUBLE) AS is_recurring,
-                  CASE WHEN isnan(Monetary_Impact) THEN NULL ELSE Monetary_Impact END AS t FROM incidents),
+                  CASE WHEN CAST(Monetary_Impact AS VARCHAR) = 'nan' THEN NULL ELSE Monetary_Impact END AS t FROM incidents),
 r AS (
 """ + "\n  UNION ALL\n".join(
     f"  SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND t IS NOT NULL) AS BIGINT) AS n_pairs, "
@@ -204,7 +204,7 @@ def target_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TARGET_SUMMARY_SQL = """
-WITH v AS (SELECT Monetary_Impact AS x FROM incidents WHERE Monetary_Impact IS NOT NULL AND NOT isnan(Monetary_Impact))
+WITH v AS (SELECT Monetary_Impact AS x FROM incidents WHERE Monetary_Impact IS NOT NULL AND NOT CAST(Monetary_Impact AS VARCHAR) = 'nan')
 SELECT CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, stddev_samp(x) AS std,
        min(x) AS min, max(x) AS max,
        CASE WHEN count(x) <= 2 OR min(x) = max(x) THEN 0.0 ELSE skewness(x) END AS skewness FROM v
@@ -217,10 +217,10 @@ def target_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TARGET_CORRELATIONS_SQL = """
-WITH b AS (SELECT CASE WHEN isnan(duration_hours) THEN NULL ELSE duration_hours END AS duration_hours,
+WITH b AS (SELECT CASE WHEN CAST(duration_hours AS VARCHAR) = 'nan' THEN NULL ELSE duration_hours END AS duration_hours,
                   CAST(affected_count AS DOUBLE) AS affected_count, CAST(reporter_age AS DOUBLE) AS reporter_age,
-                  CASE WHEN isnan(insured_loss) THEN NULL ELSE insured_loss END AS insured_loss,
-                  CASE WHEN isnan(Monetary_Impact) THEN NULL ELSE Monetary_Impact END AS t FROM incidents),
+                  CASE WHEN CAST(insured_loss AS VARCHAR) = 'nan' THEN NULL ELSE insured_loss END AS insured_loss,
+                  CASE WHEN CAST(Monetary_Impact AS VARCHAR) = 'nan' THEN NULL ELSE Monetary_Impact END AS t FROM incidents),
 r AS (
 """ + "\n  UNION ALL\n".join(
     f"  SELECT '{c}' AS column_name, {i} AS pos, CASE WHEN var_pop({c}) FILTER (WHERE t IS NOT NULL) > 0 AND "
