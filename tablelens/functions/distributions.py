@@ -14,6 +14,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelens.functions.worker import ship_by_value
+
+ship_by_value(__name__)
+
 _EPS = 1e-15
 _TINY = 1e-300
 
