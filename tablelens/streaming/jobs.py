@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
+import os
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tablelens.functions.worker import ship_by_value
 from tablelens.session import job_dir
 from tablelens.streaming.feeds import BATCH_COL, parquet_stream, run_to_end
 
-ship_by_value(__name__)
-
 # How far behind the newest arrival a re-delivered report may still arrive.
 REDELIVERY_DELAY = "1 day"
 # Reports whose event is more than this before their arrival are late and ignored.
@@ -70,59 +66,89 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("n_missing").cast("long").alias("n_missing"))
 
 
-DELTA_SCHEMA = "site string, day date, d_incidents long, d_impact double, d_impact_n long, d_impact_nan long"
-STATE_SCHEMA = "received_at timestamp, site string, day date, impact double, impact_kind int"
+STATE_SCHEMA = ("incident_id bigint, received_at timestamp_ntz, site string, day date, impact double, "
+                "impact_kind int")
 # impact_kind: 0 missing (null), 1 a number, 2 NaN.  NaN is kept apart so that a superseded NaN can be retracted.
 
 
-def _contribution(version: tuple, sign: int) -> tuple:
-    _, site, day, impact, kind = version
-    return (site, day, sign, sign * impact if kind == 1 else 0.0, sign * (kind != 0), sign * (kind == 2))
-
-
-def _latest_on_time(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an incident's latest counting version; emit the change to its (site, day) contribution."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    old = state.get if state.exists else None
-    best = old
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            if best is None or r.received_at > best[0]:
-                kind = 0 if r.impact_null else (2 if pd.isna(r.impact) else 1)
-                best = (r.received_at, r.site, r.day, float(r.impact) if kind == 1 else 0.0, kind)
-    if best is None or (old is not None and best[0] == old[0]):
-        return
-    rows = [_contribution(old, -1)] if old is not None else []
-    rows.append(_contribution(best, 1))
-    state.update(best)
-    # The incident's versions stop counting once arrivals pass its event day plus the lateness bound.
-    bound = pd.Timestamp(best[2]) + pd.Timedelta(days=1) + pd.Timedelta(LATENESS)
-    state.setTimeoutTimestamp(int(bound.timestamp() * 1000))
-    yield pd.DataFrame(rows, columns=["site", "day", "d_incidents", "d_impact", "d_impact_n", "d_impact_nan"])
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.select("site", "day", F.lit(sign).cast("long").alias("d_incidents"),
+                       F.when(F.col("impact_kind") == 1, F.col("impact") * sign).otherwise(0.0).alias("d_impact"),
+                       (F.col("impact_kind") != 0).cast("long") * sign,
+                       (F.col("impact_kind") == 2).cast("long") * sign) \
+        .toDF("site", "day", "d_incidents", "d_impact", "d_impact_n", "d_impact_nan")
+
+
+def _site_day_batch(folder: str):
+    """``foreachBatch`` step: merge the batch into the keyed state and write the signed contribution changes.
+
+    State version ``b`` (latest counting version per incident, plus the
+    arrival high-water mark) is derived only from version ``b - 1`` and batch
+    ``b``, so a replayed batch rewrites exactly the same state and deltas.
+    Incidents whose event day plus the lateness bound is behind the
+    high-water mark can no longer change and leave the state.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state_dir = os.path.join(folder, "state")
+        prev_path = os.path.join(state_dir, f"v={batch_id - 1}")
+        try:
+            prev = spark.read.schema(STATE_SCHEMA).parquet(prev_path) if batch_id > 0 else None
+            mark_prev = spark.read.json(os.path.join(state_dir, f"mark={batch_id - 1}")).first()["mark"] \
+                if batch_id > 0 else None
+        except AnalysisException:
+            prev, mark_prev = None, None
+        if prev is None:
+            prev = spark.createDataFrame([], STATE_SCHEMA)
+        best = F.max_by(F.struct("received_at", "site", "day", "impact", "impact_kind"), F.col("received_at"))
+        latest = batch.groupBy("incident_id").agg(best.alias("v")).select("incident_id", "v.*")
+        old = prev.alias("o")
+        joined = latest.alias("n").join(old, "incident_id", "left")
+        changed = joined.where(F.col("o.received_at").isNull() | (F.col("n.received_at") > F.col("o.received_at")))
+        added = changed.select("incident_id", *[F.col(f"n.{c}").alias(c) for c in
+                                                ("received_at", "site", "day", "impact", "impact_kind")])
+        removed = changed.where(F.col("o.received_at").isNotNull()).select(
+            "incident_id", *[F.col(f"o.{c}").alias(c) for c in ("received_at", "site", "day", "impact", "impact_kind")])
+        added = added.checkpoint() if spark.sparkContext.getCheckpointDir() else added.cache()
+        deltas = _contributions(added, 1).unionByName(_contributions(removed, -1)).groupBy("site", "day").agg(
+            *[F.sum(c).alias(c) for c in ("d_incidents", "d_impact", "d_impact_n", "d_impact_nan")])
+        (deltas.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(os.path.join(folder, "table")))
+        batch_mark = batch.agg(F.max("received_at")).first()[0]
+        marks = [m for m in (mark_prev, batch_mark) if m is not None]
+        mark = max(marks) if marks else None
+        kept = prev.join(added.select("incident_id"), "incident_id", "left_anti").unionByName(added)
+        if mark is not None:
+            bound = (mark - LATENESS - datetime.timedelta(days=1)).date()
+            kept = kept.where(F.col("day") >= F.lit(bound))
+        kept.write.mode("overwrite").parquet(os.path.join(state_dir, f"v={batch_id}"))
+        spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.mode("overwrite").json(
+            os.path.join(state_dir, f"mark={batch_id}"))
+
+    return process
 
 
 def stream_impact_by_site_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily Monetary_Impact per site by event day: each incident once, in its latest on-time version.
 
     A version counts when it arrives at most seven days after its event.
-    Keyed state holds one version per incident and is dropped once the
-    arrival watermark passes the incident's lateness bound.
+    Each micro-batch merges into a keyed state table (one version per
+    incident, pruned to the lateness window) and appends the signed change of
+    every (site, day) total; readers sum the changes.
     """
     folder = job_dir(spark, "stream_impact_by_site_day", tables_dir)
     src = parquet_stream(spark, tables_dir, "incidents")
     on_time = src.where(F.col("occurred_at").isNotNull()
                         & (F.col("received_at") <= F.col("occurred_at") + F.expr("INTERVAL 7 DAYS")))
-    rows = on_time.select(
-        "incident_id", F.col("received_at").cast("timestamp").alias("received_at"),
-        F.upper(F.trim("site_code")).alias("site"), F.to_date("occurred_at").alias("day"),
-        F.col("Monetary_Impact").alias("impact"), F.col("Monetary_Impact").isNull().alias("impact_null"))
-    deltas = (rows.withWatermark("received_at", "0 seconds").groupBy("incident_id")
-              .applyInPandasWithState(_latest_on_time, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    out = run_to_end(deltas, folder)
-    agg = _read(spark, out).groupBy("site", "day").agg(
+    kind = F.when(F.col("Monetary_Impact").isNull(), 0).when(F.isnan("Monetary_Impact"), 2).otherwise(1)
+    rows = on_time.select("incident_id", "received_at", F.upper(F.trim("site_code")).alias("site"),
+                          F.to_date("occurred_at").alias("day"), F.col("Monetary_Impact").alias("impact"),
+                          kind.alias("impact_kind"))
+    query = (rows.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
+             .foreachBatch(_site_day_batch(folder)).trigger(availableNow=True).start())
+    query.awaitTermination()
+    agg = _read(spark, os.path.join(folder, "table")).groupBy("site", "day").agg(
         F.sum("d_incidents").alias("n_incidents"), F.sum("d_impact").alias("_impact"),
         F.sum("d_impact_n").alias("_impact_n"), F.sum("d_impact_nan").alias("_impact_nan"))
     total = F.when(F.col("_impact_nan") > 0, F.lit(float("nan"))).when(F.col("_impact_n") > 0, F.col("_impact"))
