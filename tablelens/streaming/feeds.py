@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the ``<name>.parquet`` files under ``folder``, with the batch table's schema."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
+                   glob: str | None = None) -> DataFrame:
+    """A stream of the ``<name>.parquet`` files (or files matching ``glob``) under ``folder``.
+
+    The schema is taken from the files present when the stream starts.
+    """
+    pattern = glob or f"{name}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

@@ -30,15 +30,16 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_dedupe_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe_incidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each distinct report version (incident_id, received_at) passed on once; re-deliveries dropped.
 
     Dedup state is kept per version until the arrival-time watermark passes
     it; a re-delivery later than that is older than the watermark and is
     dropped as late, which is also correct.
     """
-    folder = job_dir(spark, "stream_dedupe_incidents", tables_dir)
-    stream = (_with_event_time(parquet_stream(spark, tables_dir, "incidents"), "received_at")
+    folder = out_dir or job_dir(spark, "stream_dedupe_incidents", tables_dir)
+    stream = (_with_event_time(parquet_stream(spark, tables_dir, "incidents", max_files, glob), "received_at")
               .withWatermark(EVENT_COL, REDELIVERY_DELAY)
               .dropDuplicatesWithinWatermark(["incident_id", "received_at"]))
     out = run_to_end(stream, folder, transform=lambda b: b.drop(EVENT_COL))
@@ -57,10 +58,11 @@ def _missing_long(batch: DataFrame) -> DataFrame:
                                                      F.sum("missing").alias("n_missing"))
 
 
-def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Running rows received and missing values per arrival day and column of the incident stream."""
-    folder = job_dir(spark, "stream_quality_monitor", tables_dir)
-    stream = parquet_stream(spark, tables_dir, "incidents").select(*_INCIDENT_COLUMNS)
+    folder = out_dir or job_dir(spark, "stream_quality_monitor", tables_dir)
+    stream = parquet_stream(spark, tables_dir, "incidents", max_files, glob).select(*_INCIDENT_COLUMNS)
     out = run_to_end(stream, folder, transform=_missing_long)
     return _read(spark, out).groupBy("day", "column_name").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("n_missing").cast("long").alias("n_missing"))
@@ -95,8 +97,8 @@ def _site_day_batch(folder: str):
         prev_path = os.path.join(state_dir, f"v={batch_id - 1}")
         try:
             prev = spark.read.schema(STATE_SCHEMA).parquet(prev_path) if batch_id > 0 else None
-            mark_prev = spark.read.json(os.path.join(state_dir, f"mark={batch_id - 1}")).first()["mark"] \
-                if batch_id > 0 else None
+            mark_prev = spark.read.schema("mark timestamp_ntz").json(
+                os.path.join(state_dir, f"mark={batch_id - 1}")).first()["mark"] if batch_id > 0 else None
         except AnalysisException:
             prev, mark_prev = None, None
         if prev is None:
@@ -129,7 +131,8 @@ def _site_day_batch(folder: str):
     return process
 
 
-def stream_impact_by_site_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_impact_by_site_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily Monetary_Impact per site by event day: each incident once, in its latest on-time version.
 
     A version counts when it arrives at most seven days after its event.
@@ -137,8 +140,8 @@ def stream_impact_by_site_day(spark: SparkSession, tables_dir: str) -> DataFrame
     incident, pruned to the lateness window) and appends the signed change of
     every (site, day) total; readers sum the changes.
     """
-    folder = job_dir(spark, "stream_impact_by_site_day", tables_dir)
-    src = parquet_stream(spark, tables_dir, "incidents")
+    folder = out_dir or job_dir(spark, "stream_impact_by_site_day", tables_dir)
+    src = parquet_stream(spark, tables_dir, "incidents", max_files, glob)
     on_time = src.where(F.col("occurred_at").isNotNull()
                         & (F.col("received_at") <= F.col("occurred_at") + F.expr("INTERVAL 7 DAYS")))
     kind = F.when(F.col("Monetary_Impact").isNull(), 0).when(F.isnan("Monetary_Impact"), 2).otherwise(1)
@@ -167,10 +170,11 @@ def _daily_partials(batch: DataFrame) -> DataFrame:
         F.sum(F.when(valued, F.pow(F.col("predicted_value") - F.col("actual_value"), 2))).alias("sse"))
 
 
-def daily_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_model_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per model and scoring day: accuracy (classifiers) or RMSE (regressors), repeated score ids once."""
-    folder = job_dir(spark, "daily_model_accuracy", tables_dir)
-    stream = (_with_event_time(parquet_stream(spark, tables_dir, "scored_rows"), "scored_at")
+    folder = out_dir or job_dir(spark, "daily_model_accuracy", tables_dir)
+    stream = (_with_event_time(parquet_stream(spark, tables_dir, "scored_rows", max_files, glob), "scored_at")
               .withWatermark(EVENT_COL, REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["score_id"]))
     out = run_to_end(stream, folder, transform=_daily_partials)
     t = _read(spark, out).groupBy("model_id", "day").agg(
