@@ -80,25 +80,23 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def severity_model(spark: SparkSession, tables_dir: str) -> Trained:
     """The class-weighted severity forest, trained once per input and saved."""
     path = job_dir(spark, "severity_model", tables_dir)
+    if forest.saved(spark, path):
+        return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
     cur = current_incidents(spark, tables_dir).where(col(SEVERITY).isNotNull())
     cur = _checkpointed(cur)
-    if forest.saved(spark, path):
-        fitted = forest.load_forest(spark, path)
-        classes = fitted.classes
-        vocab = _vocab_from_names(fitted.feature_names[len(SEVERITY_NUMERIC):])
-    else:
-        vocab = _vocabulary(cur, SEVERITY)
-        classes = [r[0] for r in cur.select(SEVERITY).distinct().orderBy(SEVERITY).collect()]
+    vocab = _vocabulary(cur, SEVERITY)
+    classes = [r[0] for r in cur.select(SEVERITY).distinct().orderBy(SEVERITY).collect()]
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), col(SEVERITY)) - 1
     rows = _model_rows(cur, SEVERITY_NUMERIC, vocab, label.cast("double"))
-    rows = _checkpointed(forest.split_train_test(rows, "incident_id", "classification"))
-    if not forest.saved(spark, path):
-        names, _ = feature_columns(cur, SEVERITY_NUMERIC, vocab)
-        train = forest.balanced_weights(rows.where(F.col("split") == "train"))
-        model = forest.classifier().fit(forest.with_vector(train))
-        fitted = forest.FittedForest(model, names, classes, "classification")
-        forest.save_forest(fitted, path)
-        _save_predictions(fitted, rows, path)
+    forest.split_train_test(rows, "incident_id", "classification").write.mode("overwrite").parquet(
+        os.path.join(path, "rows"))
+    rows = spark.read.parquet(os.path.join(path, "rows"))
+    names, _ = feature_columns(cur, SEVERITY_NUMERIC, vocab)
+    train = forest.balanced_weights(rows.where(F.col("split") == "train"))
+    model = forest.classifier().fit(forest.with_vector(train))
+    fitted = forest.FittedForest(model, names, classes, "classification")
+    _save_predictions(fitted, rows, path)
+    forest.save_forest(fitted, path)
     return Trained(fitted, rows, path)
 
 
@@ -253,19 +251,20 @@ def _vocab_from_names(names: list[str]) -> list:
 def impact_model(spark: SparkSession, tables_dir: str) -> Trained:
     """The Monetary_Impact regression forest, trained once per input and saved."""
     path = job_dir(spark, "impact_model", tables_dir)
+    if forest.saved(spark, path):
+        return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
     cur = _checkpointed(current_incidents(spark, tables_dir).where(as_double(
         current_incidents(spark, tables_dir), IMPACT).isNotNull()))
     vocab = _vocabulary(cur, None)
     rows = _model_rows(cur, IMPACT_NUMERIC, vocab, as_double(cur, IMPACT))
-    rows = _checkpointed(forest.split_train_test(rows, "incident_id", "regression"))
-    if forest.saved(spark, path):
-        fitted = forest.load_forest(spark, path)
-    else:
-        names, _ = feature_columns(cur, IMPACT_NUMERIC, vocab)
-        model = forest.regressor().fit(forest.with_vector(rows.where(F.col("split") == "train")))
-        fitted = forest.FittedForest(model, names, [], "regression")
-        forest.save_forest(fitted, path)
-        _save_predictions(fitted, rows, path)
+    forest.split_train_test(rows, "incident_id", "regression").write.mode("overwrite").parquet(
+        os.path.join(path, "rows"))
+    rows = spark.read.parquet(os.path.join(path, "rows"))
+    names, _ = feature_columns(cur, IMPACT_NUMERIC, vocab)
+    model = forest.regressor().fit(forest.with_vector(rows.where(F.col("split") == "train")))
+    fitted = forest.FittedForest(model, names, [], "regression")
+    _save_predictions(fitted, rows, path)
+    forest.save_forest(fitted, path)
     return Trained(fitted, rows, path)
 
 

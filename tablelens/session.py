@@ -15,7 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The configured shared folder; stable across applications, so restarted jobs find their output.
+
+    ``SparkContext.getCheckpointDir()`` adds a per-application sub-folder, so
+    when only that is known its parent is used.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext.getCheckpointDir()
+        root = os.path.dirname(current.rstrip("/")) if current else None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     if root.startswith("file:"):
