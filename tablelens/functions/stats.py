@@ -82,8 +82,7 @@ def _exact_by_brackets(long_df: DataFrame, keys: list[str], value: str, probs: t
              .agg(F.count(F.col(value)).alias("m"),
                   F.percentile_approx(F.col(value), sketch_probs, accuracy).alias("_s"))
              .withColumn("_gk", F.to_json(F.struct(*[F.col(k) for k in group_cols]))))
-    prob_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "pid int, p double")
-    targets = (first.crossJoin(F.broadcast(prob_df))
+    targets = (first.select("*", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("pid", "p"))
                .withColumn("pos", F.col("p") * (F.col("m") - 1))
                .withColumn("k", F.floor("pos").cast("long"))
                .withColumn("frac", F.col("pos") - F.col("k"))

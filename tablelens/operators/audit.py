@@ -98,11 +98,11 @@ def cardinality(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Distinct non-missing values per column and their share of all rows; flags mostly-unique strings."""
     names = names or [f.name for f in df.schema.fields
                       if not isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
-    n = df.agg(F.count(F.lit(1)).alias("n"))
+    n = df.agg(F.count(F.lit(1))).scalar()
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     flags = df.sparkSession.createDataFrame([(c, c in strings) for c in names], "column_name string, is_text boolean")
-    counts = distinct_counts(df, names).join(F.broadcast(flags), "column_name").crossJoin(n)
-    share = pct(F.col("n_distinct"), F.col("n"))
+    counts = distinct_counts(df, names).join(F.broadcast(flags), "column_name")
+    share = pct(F.col("n_distinct"), n)
     return counts.select("column_name", "n_distinct", share.alias("distinct_pct"),
                          (F.col("is_text") & F.coalesce(share > 50, F.lit(False))).alias("high_cardinality"))
 

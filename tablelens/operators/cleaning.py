@@ -105,7 +105,8 @@ def impute_mode(df: DataFrame, names: list[str], step: str = "impute", unknown:
 def remove_duplicates(df: DataFrame, step: str = "dedupe") -> Step:
     """Collapse identical rows to one (null equals null, NaN equals NaN) and report rows removed."""
     out = df.dropDuplicates()
-    counts = df.agg(F.count(F.lit(1)).alias("before")).crossJoin(out.agg(F.count(F.lit(1)).alias("after")))
+    before = df.agg(F.count(F.lit(1))).scalar()
+    counts = out.agg(F.count(F.lit(1)).alias("after")).withColumn("before", before)
     report = counts.select(F.lit(step).alias("step"), F.lit(None).cast("string").alias("column_name"),
                            F.lit("drop_duplicates").alias("method"), F.lit(None).cast("double").alias("fill_number"),
                            F.lit(None).cast("string").alias("fill_text"),

@@ -58,8 +58,8 @@ def with_vector(df: DataFrame) -> DataFrame:
 def balanced_weights(df: DataFrame) -> DataFrame:
     """Add ``weight = n / (k * n_class)`` computed on these rows (a small per-class table, broadcast)."""
     counts = df.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
-    totals = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    w = counts.crossJoin(totals).select("label", (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
+    n, k = counts.agg(F.sum("_nc")).scalar(), counts.agg(F.count(F.lit(1))).scalar()
+    w = counts.select("label", (n / (k * F.col("_nc"))).alias("weight"))
     return df.join(F.broadcast(w), "label")
 
 
@@ -78,7 +78,7 @@ def hashed_folds(df: DataFrame, key: str, strata: str, k: int = FOLDS, seed: int
     # One row per (stratum, bucket), not per table row.
     cum = Window.partitionBy(strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(cum), F.lit(0)))
-    ranked = h.join(F.broadcast(offsets.select(strata, "_b", "_off")), [strata, "_b"])
+    ranked = h.join(offsets.select(strata, "_b", "_off"), [strata, "_b"])
     w = Window.partitionBy(strata, "_b").orderBy("_h", key)
     ranked = ranked.withColumn("fold", ((F.col("_off") + F.row_number().over(w) - 1) % k + 1).cast("int"))
     return ranked.drop("_h", "_b", "_off")

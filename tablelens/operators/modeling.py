@@ -52,11 +52,11 @@ def one_hot_vocabulary(df: DataFrame, names: list[str], limit: int = MAX_ONE_HOT
     long_df = projected.unpivot([], [col(n) for n in names], "column_name", "value")
     counts = long_df.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n_ones"))
-    sizes = Window.partitionBy("column_name")
-    # One row per distinct value: the windows run over the vocabulary, not the table.
+    sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_size"))
+    kept = counts.join(F.broadcast(sizes.where(F.col("_size") <= limit)), "column_name")
+    # Positions are ranked only within vocabularies of at most ``limit`` values.
     ordered = Window.partitionBy("column_name").orderBy("value")
-    return (counts.withColumn("_size", F.count(F.lit(1)).over(sizes)).where(F.col("_size") <= limit)
-            .withColumn("position", F.row_number().over(ordered))
+    return (kept.withColumn("position", F.row_number().over(ordered))
             .select("column_name", "position", "value",
                     F.concat(F.col("column_name"), F.lit("_"), F.col("value")).alias("feature_name"), "n_ones"))
 
@@ -124,18 +124,20 @@ def hashed_split(df: DataFrame, key: str, fraction: float = TEST_FRACTION, seed:
     counts = keyed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     # One row per (stratum, bucket): at most about n / rows_per_bucket rows per stratum.
     cum = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The one bucket per stratum where the quota is reached, and how many of its rows are test rows.
     cut = (counts.withColumn("_upto", F.sum("_c").over(cum)).withColumn("_from", F.col("_upto") - F.col("_c"))
            .join(F.broadcast(quotas), "_stratum")
-           .withColumn("_take", F.greatest(F.lit(0), F.least(F.col("_c"), F.col("quota") - F.col("_from")))))
-    marked = keyed.join(F.broadcast(cut.select("_stratum", "_bucket", "_take", "_c")), ["_stratum", "_bucket"])
-    # Only buckets cut part-way need a rank, and each holds about rows_per_bucket rows.
+           .where((F.col("_from") < F.col("quota")) & (F.col("quota") <= F.col("_upto")))
+           .select("_stratum", F.col("_bucket").alias("_cut"), (F.col("quota") - F.col("_from")).alias("_take")))
+    marked = keyed.join(F.broadcast(cut), "_stratum", "left")
+    # Only the cut bucket needs a rank, and it holds about rows_per_bucket rows.
     rank = Window.partitionBy("_stratum", "_bucket").orderBy("_h", col(key))
-    partial = marked.where((F.col("_take") > 0) & (F.col("_take") < F.col("_c")))
-    whole = marked.where((F.col("_take") == 0) | (F.col("_take") == F.col("_c")))
+    partial = marked.where(F.col("_bucket") == F.col("_cut"))
+    whole = marked.where(F.col("_cut").isNull() | (F.col("_bucket") != F.col("_cut")))
     partial = partial.withColumn("split", F.when(F.row_number().over(rank) <= F.col("_take"), "test")
                                  .otherwise("train"))
-    whole = whole.withColumn("split", F.when(F.col("_take") > 0, "test").otherwise("train"))
-    return partial.unionByName(whole).drop("_h", "_stratum", "_bucket", "_take", "_c")
+    whole = whole.withColumn("split", F.when(F.col("_bucket") < F.col("_cut"), "test").otherwise("train"))
+    return partial.unionByName(whole).drop("_h", "_stratum", "_bucket", "_take", "_cut")
 
 
 def class_weights(df: DataFrame, target: str) -> DataFrame:

@@ -113,9 +113,9 @@ def remove_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before and after removing exact repeats, and rows removed."""
     df = incidents(spark, tables_dir)
-    before = df.agg(F.count(F.lit(1)).alias("rows_before"))
+    before = df.agg(F.count(F.lit(1))).scalar()
     after = df.dropDuplicates().agg(F.count(F.lit(1)).alias("rows_after"))
-    return before.crossJoin(after).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+    return after.select(before.alias("rows_before"), "rows_after", (before - F.col("rows_after")).alias("rows_removed"))
 
 
 REMOVE_DUPLICATES_SQL = "SELECT DISTINCT * FROM incidents"
@@ -284,9 +284,8 @@ def approx_top_sites(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """
     df = incidents(spark, tables_dir)
     counts = df.groupBy(site_key().alias("site")).agg(F.count(F.lit(1)).alias("est_count"))
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.crossJoin(n).where(F.col("est_count") >= share * F.col("_n"))
-            .select("site", F.col("est_count").cast("double")))
+    n = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("est_count") >= share * n).select("site", F.col("est_count").cast("double"))
 
 
 def site_outlier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
