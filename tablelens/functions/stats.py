@@ -162,15 +162,20 @@ def _exact_by_brackets(long_df: DataFrame, keys: list[str], value: str, probs: t
 
 def interpolated_quantiles(long_df: DataFrame, keys: list[str], value: str = "value",
                            probs: tuple[float, ...] = QUARTILES, *, max_distinct: int = 2_000_000,
-                           accuracy: int = 10_000, max_bracket: int = 2_000_000) -> DataFrame:
+                           accuracy: int = 10_000, max_bracket: int = 2_000_000,
+                           largest_distinct: int | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles per group of a long-form table.
 
-    Returns ``keys + [m, q0, q1, ...]`` with one row per group holding a value.
+    Returns ``keys + [m, q0, q1, ...]`` with one row per group holding a
+    value.  A caller that already knows the largest exact distinct count per
+    group passes it as ``largest_distinct`` and saves the sizing pass.
     ``max_distinct`` bounds the distinct values per group that the one-pass
     ``percentile`` aggregate may buffer; above it the bracket path is used.
     """
-    ndv = long_df.groupBy(*keys).agg(F.approx_count_distinct(F.col(value), 0.05).alias("ndv"))
-    largest = ndv.agg(F.max("ndv")).first()[0] or 0
+    largest = largest_distinct
+    if largest is None:
+        ndv = long_df.groupBy(*keys).agg(F.approx_count_distinct(F.col(value), 0.05).alias("ndv"))
+        largest = ndv.agg(F.max("ndv")).first()[0] or 0
     if largest <= max_distinct:
         return _exact_by_percentile(long_df, keys, value, probs)
     return _exact_by_brackets(long_df, keys, value, probs, accuracy, max_bracket)

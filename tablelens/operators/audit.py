@@ -14,7 +14,7 @@ from tablelens.functions.columns import (
     AUDIT_AGE_RANGE, as_double, col, columns_of_kind, has_positive_term, is_age_name, is_missing, kind_of,
 )
 from tablelens.functions.rounding import pct
-from tablelens.functions.stats import fences, interpolated_quantiles, safe_corr, to_long
+from tablelens.functions.stats import interpolated_quantiles, safe_corr, to_long
 
 
 def _long(agg_row: DataFrame, items: list[tuple[str, list[Column]]], schema: list[str]) -> DataFrame:
@@ -108,24 +108,51 @@ def cardinality(df: DataFrame, names: list[str] | None = None) -> DataFrame:
 
 
 def qualifying_quantiles(df: DataFrame, names: list[str], min_distinct: int = 11,
-                         probs: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:
-    """Quantiles of the numeric columns with at least ``min_distinct`` distinct present values."""
-    long_df = to_long(df, names)
-    ndv = distinct_counts(df.select(*[as_double(df, n).alias(n) for n in names]), names)
-    quant = interpolated_quantiles(long_df, ["column_name"], "value", probs)
-    return quant.join(ndv.where(F.col("n_distinct") >= min_distinct), "column_name")
+                         probs: tuple[float, ...] = (0.25, 0.75), ndv: dict[str, int] | None = None) -> list:
+    """Fitted quantiles (rows of ``column_name, position, m, n_distinct, q0, ...``) of the numeric columns
+    with at least ``min_distinct`` distinct present values, in column order.
+
+    The exact distinct counts are needed for the threshold anyway, so they
+    also size the quantile method; the result is one small row per column.
+    """
+    ndv = ndv if ndv is not None else numeric_distinct(df, names)
+    chosen = [n for n in names if ndv.get(n, 0) >= min_distinct]
+    if not chosen:
+        return []
+    quant = interpolated_quantiles(to_long(df, chosen), ["column_name"], "value", probs,
+                                   largest_distinct=max(ndv[n] for n in chosen)).collect()
+    by_name = {r["column_name"]: r.asDict() for r in quant}
+    return [dict(by_name[n], position=names.index(n), n_distinct=ndv[n]) for n in chosen if n in by_name]
+
+
+def numeric_distinct(df: DataFrame, names: list[str]) -> dict[str, int]:
+    """Exact distinct present values per numeric column (NaN missing), fetched as a small dict."""
+    return {r["column_name"]: r["n_distinct"] for r in
+            distinct_counts(df.select(*[as_double(df, n).alias(n) for n in names]), names).collect()}
+
+
+def fence_values(rows: list, factor: float = 1.5) -> dict[str, tuple[float, float]]:
+    return {r["column_name"]: (r["q0"] - factor * (r["q1"] - r["q0"]), r["q1"] + factor * (r["q1"] - r["q0"]))
+            for r in rows}
+
+
+def outlier_counts(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> dict[str, int]:
+    """Values strictly outside each column's fences, for all columns in one pass."""
+    if not bounds:
+        return {}
+    row = df.agg(*[F.count_if((as_double(df, n) < lo) | (as_double(df, n) > hi)).alias(f"_o{i}")
+                   for i, (n, (lo, hi)) in enumerate(bounds.items())]).first()
+    return {n: row[i] for i, n in enumerate(bounds)}
 
 
 def iqr_outliers(df: DataFrame, names: list[str], factor: float = 1.5, min_distinct: int = 11) -> DataFrame:
     """Values strictly outside the 1.5 IQR fences, for columns with more than 10 distinct values."""
-    q = qualifying_quantiles(df, names, min_distinct)
-    lo, hi = fences(F.col("q0"), F.col("q1"), factor)
-    bounds = q.select("column_name", "position", "m", lo.alias("lower"), hi.alias("upper"))
-    long_df = to_long(df, names)
-    counts = (long_df.join(F.broadcast(bounds), "column_name")
-              .groupBy("column_name").agg(F.count_if((F.col("value") < F.col("lower"))
-                                                     | (F.col("value") > F.col("upper"))).alias("n_outliers")))
-    out = bounds.join(counts, "column_name")
+    fitted = qualifying_quantiles(df, names, min_distinct)
+    bounds = fence_values(fitted, factor)
+    counts = outlier_counts(df, bounds)
+    rows = [(r["column_name"], counts[r["column_name"]], r["m"], *bounds[r["column_name"]]) for r in fitted]
+    out = df.sparkSession.createDataFrame(
+        rows, "column_name string, n_outliers bigint, m bigint, lower double, upper double")
     return out.where(F.col("n_outliers") > 0).select(
         "column_name", "n_outliers", pct(F.col("n_outliers"), F.col("m")).alias("pct"),
         F.round("lower", 2).alias("lower"), F.round("upper", 2).alias("upper"))

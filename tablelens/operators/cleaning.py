@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import CLEAN_AGE_RANGE, as_double, col
 from tablelens.functions.stats import interpolated_quantiles, to_long
-from tablelens.operators.audit import qualifying_quantiles
+from tablelens.operators.audit import fence_values, qualifying_quantiles
 
 # A decimal number after trimming spaces: sign, digits with an optional point
 # and fraction (or a point and fraction), optional exponent; or inf/infinity.
@@ -116,9 +116,7 @@ def remove_duplicates(df: DataFrame, step: str = "dedupe") -> Step:
 
 def iqr_fences(df: DataFrame, names: list[str], factor: float = 1.5, min_distinct: int = 11) -> dict:
     """Unrounded fences of the columns with more than 10 distinct values."""
-    q = qualifying_quantiles(df, names, min_distinct).collect()
-    return {r["column_name"]: (r["q0"] - factor * (r["q1"] - r["q0"]), r["q1"] + factor * (r["q1"] - r["q0"]))
-            for r in q}
+    return fence_values(qualifying_quantiles(df, names, min_distinct), factor)
 
 
 def cap_outliers(df: DataFrame, names: list[str], step: str = "cap", fence_map: dict | None = None) -> Step:

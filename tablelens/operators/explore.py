@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import as_double, col
 from tablelens.functions.rounding import pct
 from tablelens.functions.stats import (
-    corrected_kurtosis, corrected_skewness, fences, interpolated_quantiles, safe_corr, to_long,
+    corrected_kurtosis, corrected_skewness, interpolated_quantiles, safe_corr, to_long,
 )
-from tablelens.operators.audit import distinct_counts
+from tablelens.operators.audit import distinct_counts, numeric_distinct
 
 
 def _positions(spark, names: list[str]) -> DataFrame:
@@ -154,17 +154,24 @@ def skew_profile(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def histogram(df: DataFrame, names: list[str], first: int = 5, min_distinct: int = 11) -> DataFrame:
-    """Equal-width bins with NumPy's automatic width for the first qualifying columns, empty bins included."""
+    """Equal-width bins with NumPy's automatic width for the first qualifying columns, empty bins included.
+
+    The bin layout (min, max, quartiles, count per column) is fitted first and
+    comes back as one small row per column; binning is then one pass.
+    """
     spark = df.sparkSession
-    ndv = distinct_counts(df.select(*[as_double(df, n).alias(n) for n in names]), names).collect()
-    qualified = [r["column_name"] for r in sorted(ndv, key=lambda r: r["position"])
-                 if r["n_distinct"] >= min_distinct][:first]
+    ndv = numeric_distinct(df, names)
+    qualified = [n for n in names if ndv.get(n, 0) >= min_distinct][:first]
     if not qualified:
         return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, n bigint")
     long_df = to_long(df, qualified)
-    stats = long_df.groupBy("column_name").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    quant = interpolated_quantiles(long_df, ["column_name"], "value", (0.25, 0.75))
-    spec = stats.join(quant, "column_name")
+    stats = {r["column_name"]: r for r in long_df.groupBy("column_name").agg(
+        F.min("value").alias("vmin"), F.max("value").alias("vmax")).collect()}
+    quant = interpolated_quantiles(long_df, ["column_name"], "value", (0.25, 0.75),
+                                   largest_distinct=max(ndv[n] for n in qualified)).collect()
+    fitted = spark.createDataFrame(
+        [(r["column_name"], stats[r["column_name"]]["vmin"], stats[r["column_name"]]["vmax"], r["m"], r["q0"], r["q1"])
+         for r in quant], "column_name string, vmin double, vmax double, m bigint, q0 double, q1 double")
     m = F.col("m").cast("double")
     rng = F.col("vmax") - F.col("vmin")
     fd = 2.0 * (F.col("q1") - F.col("q0")) * F.pow(m, -1.0 / 3.0)
@@ -172,7 +179,7 @@ def histogram(df: DataFrame, names: list[str], first: int = 5, min_distinct: int
     st = rng / (F.log2(m) + 1.0)
     width = F.least(F.greatest(fd, sw / 2.0), st)
     k = F.when(width > 0, F.greatest(F.ceil(rng / width), F.lit(1))).otherwise(F.lit(1)).cast("int")
-    spec = spec.withColumn("k", k).select("column_name", "vmin", "vmax", "k")
+    spec = fitted.withColumn("k", k).select("column_name", "vmin", "vmax", "k")
     bins = spec.select("column_name", "vmin", "vmax", "k", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))
     bins = bins.withColumn("lower", F.col("vmin") + (F.col("bin") - 1) * (F.col("vmax") - F.col("vmin")) / F.col("k"))
     bins = bins.withColumn("upper", F.col("vmin") + F.col("bin") * (F.col("vmax") - F.col("vmin")) / F.col("k"))
@@ -210,29 +217,31 @@ def density_curve(df: DataFrame, name: str, points: int = 200) -> DataFrame:
 
 
 def box_stats(df: DataFrame, names: list[str], first: int = 3, min_distinct: int = 11) -> DataFrame:
-    """Quartiles, fences, whiskers and counts beyond for the first qualifying columns."""
+    """Quartiles, fences, whiskers and counts beyond for the first qualifying columns.
+
+    Quartiles are fitted first (one small row per column); whiskers and
+    counts beyond the fences are then one aggregation over the table.
+    """
     spark = df.sparkSession
-    ndv = distinct_counts(df.select(*[as_double(df, n).alias(n) for n in names]), names).collect()
-    qualified = [r["column_name"] for r in sorted(ndv, key=lambda r: r["position"])
-                 if r["n_distinct"] >= min_distinct][:first]
+    ndv = numeric_distinct(df, names)
+    qualified = [n for n in names if ndv.get(n, 0) >= min_distinct][:first]
+    schema = ("column_name string, q1 double, median double, q3 double, lower_fence double, upper_fence double, "
+              "whisker_low double, whisker_high double, n_below bigint, n_above bigint")
     if not qualified:
-        return spark.createDataFrame([], "column_name string, q1 double, median double, q3 double, lower_fence double, "
-                                         "upper_fence double, whisker_low double, whisker_high double, n_below bigint, "
-                                         "n_above bigint")
-    long_df = to_long(df, qualified)
-    quant = interpolated_quantiles(long_df, ["column_name"], "value")
-    lo, hi = fences(F.col("q0"), F.col("q2"))
-    spec = quant.select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
-                        lo.alias("lower_fence"), hi.alias("upper_fence"))
-    v = F.col("value")
-    agg = (long_df.join(F.broadcast(spec), "column_name").groupBy("column_name").agg(
-        F.min(F.when(v >= F.col("lower_fence"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("upper_fence"), v)).alias("whisker_high"),
-        F.count_if(v < F.col("lower_fence")).alias("n_below"),
-        F.count_if(v > F.col("upper_fence")).alias("n_above")))
-    return spec.join(agg, "column_name").select(
-        "column_name", "q1", "median", "q3", "lower_fence", "upper_fence", "whisker_low", "whisker_high",
-        "n_below", "n_above")
+        return spark.createDataFrame([], schema)
+    quant = {r["column_name"]: r for r in interpolated_quantiles(
+        to_long(df, qualified), ["column_name"], "value", largest_distinct=max(ndv[n] for n in qualified)).collect()}
+    fitted = {n: (quant[n]["q0"] - 1.5 * (quant[n]["q2"] - quant[n]["q0"]),
+                  quant[n]["q2"] + 1.5 * (quant[n]["q2"] - quant[n]["q0"])) for n in qualified if n in quant}
+    aggs = []
+    for i, (n, (lo, hi)) in enumerate(fitted.items()):
+        v = as_double(df, n)
+        aggs += [F.min(F.when(v >= lo, v)).alias(f"_wl{i}"), F.max(F.when(v <= hi, v)).alias(f"_wh{i}"),
+                 F.count_if(v < lo).alias(f"_nb{i}"), F.count_if(v > hi).alias(f"_na{i}")]
+    row = df.agg(*aggs).first()
+    rows = [(n, quant[n]["q0"], quant[n]["q1"], quant[n]["q2"], lo, hi, row[f"_wl{i}"], row[f"_wh{i}"],
+             row[f"_nb{i}"], row[f"_na{i}"]) for i, (n, (lo, hi)) in enumerate(fitted.items())]
+    return spark.createDataFrame(rows, schema)
 
 
 def ols_trend(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -19,6 +19,11 @@ ALPHA = 0.05
 MAX_CLASSES = 10_000
 
 
+def _persist(df: DataFrame) -> DataFrame:
+    """Materialize a small table that several branches of the plan read (checkpointed when a folder is set)."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df.cache()
+
+
 def group_moments(df: DataFrame, group: str, names: list[str]) -> DataFrame:
     """Count, mean and sample variance per (feature, group) over present values (NaN missing)."""
     long_df = to_long(df.withColumn("_g", col(group).cast("string")), names, keys=["_g"])
@@ -45,7 +50,7 @@ def welch_ttest(df: DataFrame, group: str, names: list[str], first: str, second:
 
 def anova(df: DataFrame, group: str, names: list[str]) -> DataFrame:
     """One-way ANOVA per feature over groups with at least two values; needs two such groups."""
-    m = group_moments(df, group, names).where(F.col("n") >= 2)
+    m = _persist(group_moments(df, group, names).where(F.col("n") >= 2))
     per = m.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"),
@@ -88,7 +93,7 @@ def chi_square(df: DataFrame, target: str, names: list[str]) -> DataFrame:
     Margins are aggregates joined back to the grid, so a feature with many
     values is spread over tasks by (feature, value).
     """
-    cells = contingency_counts(df, target, names)
+    cells = _persist(contingency_counts(df, target, names))
     row_t = cells.groupBy("feature", "value").agg(F.sum("n").alias("row_t"))
     col_t = cells.groupBy("feature", "cls").agg(F.sum("n").alias("col_t"))
     dims = row_t.groupBy("feature").agg(F.sum("row_t").alias("tot"), F.count(F.lit(1)).alias("r")).join(

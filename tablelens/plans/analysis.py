@@ -8,10 +8,8 @@ run.
 
 from __future__ import annotations
 
-import math
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

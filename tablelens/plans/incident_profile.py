@@ -258,3 +258,10 @@ SELECT b.column_name, b.bin, b.vmin + (b.bin - 1) * (b.vmax - b.vmin) / b.k AS l
        b.vmin + b.bin * (b.vmax - b.vmin) / b.k AS upper, CAST(coalesce(a.n, 0) AS BIGINT) AS n
 FROM b LEFT JOIN a USING (column_name, bin)
 """
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit of incidents in one table: per scalar column its kind, missing values, distinct values,
+    outliers, domain violations and whether it leaks the severity target."""
+    from tablelens.operators.pipeline import audit_columns
+    return audit_columns(incidents(spark, tables_dir), TARGET_CLASSES, exclude=["incident_id"])

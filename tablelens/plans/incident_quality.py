@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import as_double, col, has_date_term, has_positive_term, is_age_name
 from tablelens.functions.stats import corrected_skewness, fences, interpolated_quantiles, safe_corr, to_long
 from tablelens.operators import cleaning, hypothesis, modeling
-from tablelens.operators.audit import distinct_counts, qualifying_quantiles
+from tablelens.operators.audit import fence_values, numeric_distinct, outlier_counts, qualifying_quantiles
 from tablelens.operators.explore import skew_label
 from tablelens.plans.incident_profile import (
     FEATURES, FLOATING, NUMERIC, SCALAR_COLUMNS, STRING_COLUMNS, TARGET_CLASSES, TARGET_REGRESSION, _nan_null,
@@ -155,26 +155,24 @@ def chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per numeric incident feature: correlation with Monetary_Impact, leak flag, skewness label, outliers."""
+    """Per numeric incident feature: correlation with Monetary_Impact, leak flag, skewness label, outliers.
+
+    Distinct counts, correlations, skewness and fences are each one small
+    fitted result; the outlier counts are then one pass over the table.
+    """
     df = incidents(spark, tables_dir)
     t = as_double(df, TARGET_REGRESSION)
-    corr = df.agg(*[safe_corr(as_double(df, c), t).alias(f"_r{i}") for i, c in enumerate(FEATURES)])
-    corr = corr.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_r{i}").alias("r"))
-                                          for i, c in enumerate(FEATURES)])))
-    long_df = to_long(df, FEATURES)
+    ndv = numeric_distinct(df, FEATURES)
+    corr = df.agg(*[safe_corr(as_double(df, c), t).alias(c) for c in FEATURES]).first().asDict()
     m = F.count("value")
-    sk = long_df.groupBy("column_name").agg(corrected_skewness(m, F.skewness("value")).alias("skewness"))
-    ndv = distinct_counts(df.select(*[as_double(df, c).alias(c) for c in FEATURES]), FEATURES)
-    quant = qualifying_quantiles(df, FEATURES)
-    lo, hi = fences(F.col("q0"), F.col("q1"))
-    bounds = quant.select("column_name", lo.alias("lo"), hi.alias("hi"))
-    outl = (long_df.join(F.broadcast(bounds), "column_name").groupBy("column_name")
-            .agg(F.count_if((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi"))).alias("n_outliers")))
-    out = (corr.join(ndv, "column_name").join(sk, "column_name", "left").join(outl, "column_name", "left"))
-    skew = F.when(F.col("n_distinct") > 2, F.col("skewness"))
-    return out.select("column_name", "r", F.coalesce(F.abs("r") > 0.98, F.lit(False)).alias("leak"),
-                      skew.alias("skewness"), F.when(skew.isNotNull(), skew_label(skew)).alias("skew_label"),
-                      F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"))
+    skew = {r["column_name"]: r["s"] for r in to_long(df, FEATURES).groupBy("column_name").agg(
+        corrected_skewness(m, F.skewness("value")).alias("s")).collect()}
+    outliers = outlier_counts(df, fence_values(qualifying_quantiles(df, FEATURES, ndv=ndv)))
+    rows = [(c, corr[c], skew.get(c) if ndv.get(c, 0) > 2 else None, outliers.get(c, 0)) for c in FEATURES]
+    out = spark.createDataFrame(rows, "column_name string, r double, skewness double, n_outliers bigint")
+    return out.select("column_name", "r", F.coalesce(F.abs("r") > 0.98, F.lit(False)).alias("leak"), "skewness",
+                      F.when(F.col("skewness").isNotNull(), skew_label(F.col("skewness"))).alias("skew_label"),
+                      "n_outliers")
 
 
 FEATURE_SCREEN_SQL = """
@@ -264,16 +262,20 @@ def approx_cardinality(spark: SparkSession, tables_dir: str, lg_k: int = 14) ->
 
 
 def approx_quantile_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outlier fences from approximate quartiles (rank error at most 0.1%), with exact counts for them."""
+    """Outlier fences from approximate quartiles (rank error at most 0.1%), with exact counts for them.
+
+    The sketch keeps a bounded summary per column and task, so the fences
+    cost one pass whatever the size; the counts are a second pass.
+    """
     df = incidents(spark, tables_dir)
-    long_df = to_long(df, NUMERIC)
-    q = long_df.groupBy("column_name").agg(F.percentile_approx("value", [0.25, 0.75], 10_000).alias("_q"))
-    q = q.select("column_name", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    lo, hi = fences(F.col("q1"), F.col("q3"))
-    q = q.withColumn("lower", lo).withColumn("upper", hi)
-    counts = (long_df.join(F.broadcast(q), "column_name").groupBy("column_name")
-              .agg(F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("n_outliers")))
-    return q.join(counts, "column_name").select("column_name", "q1", "q3", "lower", "upper", "n_outliers")
+    q = to_long(df, NUMERIC).groupBy("column_name").agg(
+        F.percentile_approx("value", [0.25, 0.75], 10_000).alias("_q")).collect()
+    fitted = {r["column_name"]: (r["_q"][0], r["_q"][1]) for r in q}
+    bounds = {c: (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) for c, (q1, q3) in fitted.items()}
+    counts = outlier_counts(df, bounds)
+    rows = [(c, *fitted[c], *bounds[c], counts[c]) for c in NUMERIC if c in fitted]
+    return spark.createDataFrame(
+        rows, "column_name string, q1 double, q3 double, lower double, upper double, n_outliers bigint")
 
 
 def approx_top_sites(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
@@ -289,17 +291,25 @@ def approx_top_sites(spark: SparkSession, tables_dir: str, share: float = 0.01)
 
 
 def site_outlier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per site, fences and outlier counts of Monetary_Impact, for sites with more than 10 distinct values."""
-    df = incidents(spark, tables_dir).select(site_key().alias("site"), as_double(incidents(spark, tables_dir),
-                                                                          TARGET_REGRESSION).alias("v"))
-    present = df.where(F.col("v").isNotNull())
-    ndv = present.groupBy("site").agg(F.count_distinct("v").alias("d"))
-    quant = interpolated_quantiles(present, ["site"], "v", (0.25, 0.75))
+    """Per site, fences and outlier counts of Monetary_Impact, for sites with more than 10 distinct values.
+
+    Per-site quantiles use the exact distributed method, so the site holding
+    a tenth of the feed is ranked in brackets rather than in one task; the
+    fitted per-site fences are checkpointed once and joined back for the counts.
+    """
+    raw = incidents(spark, tables_dir)
+    present = raw.select(site_key().alias("site"), as_double(raw, TARGET_REGRESSION).alias("v")).where(
+        F.col("v").isNotNull())
+    ndv = present.select("site", "v").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("d"))
+    ndv = ndv.checkpoint() if spark.sparkContext.getCheckpointDir() else ndv.cache()
+    largest = ndv.agg(F.max("d")).first()[0] or 0
+    chosen = present.join(ndv.where(F.col("d") > 10).select("site"), "site", "left_semi")
+    quant = interpolated_quantiles(chosen, ["site"], "v", (0.25, 0.75), largest_distinct=largest)
     lo, hi = fences(F.col("q0"), F.col("q1"))
-    spec = quant.join(ndv.where(F.col("d") > 10), "site").select(
-        "site", F.col("m").alias("n"), F.col("q0").alias("q1"), F.col("q1").alias("q3"), lo.alias("lower"),
-        hi.alias("upper"))
-    counts = (present.join(spec.select("site", "lower", "upper"), "site").groupBy("site")
+    spec = quant.select("site", F.col("m").alias("n"), F.col("q0").alias("q1"), F.col("q1").alias("q3"),
+                        lo.alias("lower"), hi.alias("upper"))
+    spec = spec.checkpoint() if spark.sparkContext.getCheckpointDir() else spec.cache()
+    counts = (chosen.join(spec.select("site", "lower", "upper"), "site").groupBy("site")
               .agg(F.count_if((F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))).alias("n_outliers")))
     return spec.join(counts, "site").select("site", "n", "q1", "q3", "lower", "upper", "n_outliers")
 

@@ -171,3 +171,12 @@ def model_staff_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
                ("test_precision", per[0]), ("test_recall", per[1]), ("test_f1", per[2]), ("cv_mean", mean),
                ("cv_std", std)]
     return spark.createDataFrame(metrics, "metric string, value double")
+
+
+def significant_features(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Per test type: tests run, features with p below ``alpha`` (smallest p first) and their count."""
+    tests = test_staff_hypotheses(spark, tables_dir)
+    return tests.groupBy("test").agg(
+        F.count(F.lit(1)).alias("n_tests"), F.count_if(F.col("significant")).alias("n_significant"),
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("significant"), F.struct("p_value", "feature")))),
+                    lambda s: s["feature"]).alias("features"))
