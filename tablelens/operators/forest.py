@@ -1,6 +1,6 @@
 """Random forests with MLlib: training, evaluation, cross-validation and persistence.
 
-Settings follow the service: 50 trees, depth at most 10, at least 5 rows per
+Default settings: 50 trees, depth at most 10, at least 5 rows per
 leaf, seed 42; classifiers weight rows by balanced class weights and try
 ``sqrt`` features per split, regressors try every feature.  A fitted model
 is saved with its feature names and class order so it can score new rows.
@@ -27,6 +27,8 @@ NUM_TREES = 50
 MAX_DEPTH = 10
 MIN_ROWS_PER_LEAF = 5
 FOLDS = 5
+# Memory for split statistics per training pass: more nodes are grown per pass over the data.
+NODE_MEMORY_MB = 1024
 
 
 @dataclass
@@ -40,7 +42,8 @@ class FittedForest:
 
 def classifier(weight_col: str | None = "weight") -> RandomForestClassifier:
     rf = RandomForestClassifier(numTrees=NUM_TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_ROWS_PER_LEAF,
-                                featureSubsetStrategy="sqrt", seed=SEED, labelCol="label", featuresCol="vec")
+                                featureSubsetStrategy="sqrt", seed=SEED, labelCol="label", featuresCol="vec",
+                                maxMemoryInMB=NODE_MEMORY_MB)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf
@@ -48,7 +51,8 @@ def classifier(weight_col: str | None = "weight") -> RandomForestClassifier:
 
 def regressor() -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=NUM_TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_ROWS_PER_LEAF,
-                                 featureSubsetStrategy="all", seed=SEED, labelCol="label", featuresCol="vec")
+                                 featureSubsetStrategy="all", seed=SEED, labelCol="label", featuresCol="vec",
+                                 maxMemoryInMB=NODE_MEMORY_MB)
 
 
 def with_vector(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every stage's report is saved as JSON under the run id, and the job returns
 one row per saved report.  A stage that fails is recorded with its error and
-the next stage still runs, as the service does; only a failed load stops the
+the next stage still runs; only a failed load stops the
 run.
 """
 

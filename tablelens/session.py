@@ -31,7 +31,11 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+# Bumped whenever a job changes what it keeps in its folder, so output of an older layout is never reused.
+LAYOUT_VERSION = "2"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs: reruns over the same inputs find their own output."""
-    digest = hashlib.sha1("\u0000".join(inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\u0000".join((LAYOUT_VERSION,) + inputs).encode()).hexdigest()[:12]
     return os.path.join(work_root(spark), "tablelens", job, digest)
