@@ -18,13 +18,18 @@ SMALL_ROWS = 500
 GRADES = ((0.99, "suspicious"), (0.85, "strong"), (0.70, "moderate"))
 
 
-def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scored_rows").dropDuplicates(["score_id"])
+def scored_rows(spark: SparkSession, tables_dir: str, condition=None) -> DataFrame:
+    """Scored rows, each score once.  Rows sharing a score id are identical copies, so a row filter may run
+    before the de-duplication, where it reaches the Parquet scan and shrinks the shuffle."""
+    rows = read_table(spark, tables_dir, "scored_rows")
+    if condition is not None:
+        rows = rows.where(condition)
+    return rows.dropDuplicates(["score_id"])
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_rows(spark, tables_dir).where(
-        (F.col("task") == "classification") & F.col("actual_label").isNotNull() & F.col("predicted_label").isNotNull())
+    return scored_rows(spark, tables_dir, (F.col("task") == "classification") & F.col("actual_label").isNotNull()
+                       & F.col("predicted_label").isNotNull())
 
 
 _DEDUP = "WITH s AS (SELECT * FROM scored_rows QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY score_id) = 1)"
@@ -34,7 +39,8 @@ c AS (SELECT * FROM s WHERE task = 'classification' AND actual_label IS NOT NULL
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-set confusion matrix per classification model over the full grid of its classes."""
-    test = _labelled(spark, tables_dir).where(F.col("split") == "test").select(
+    test = scored_rows(spark, tables_dir, (F.col("task") == "classification") & (F.col("split") == "test")
+                       & F.col("actual_label").isNotNull() & F.col("predicted_label").isNotNull()).select(
         "model_id", F.col("actual_label").alias("actual"), F.col("predicted_label").alias("predicted"))
     return modeling.confusion_matrix(test, "model_id", "actual", "predicted")
 
@@ -140,8 +146,8 @@ SELECT model_id, 'weighted avg', sum(precision * support) / sum(support), sum(re
 
 
 def _regression_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_rows(spark, tables_dir).where(
-        (F.col("task") == "regression") & F.col("actual_value").isNotNull() & F.col("predicted_value").isNotNull())
+    return scored_rows(spark, tables_dir, (F.col("task") == "regression") & F.col("actual_value").isNotNull()
+                       & F.col("predicted_value").isNotNull())
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
