@@ -283,3 +283,19 @@ def model_monetary_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             ("test_mae", te and te["mae"]), ("test_r2", te and te["r2"]), ("test_mape", te and te["mape"]),
             ("cv_mean", mean), ("cv_std", std)]
     return spark.createDataFrame(rows, "metric string, value double")
+
+
+def explain_impact_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree SHAP of the Monetary_Impact forest for its sampled test rows (one output, the prediction)."""
+    trained = impact_model(spark, tables_dir)
+    trees = treeshap.read_trees(spark, os.path.join(trained.path, "model"), "regression")
+    return treeshap.shap_rows(_sample(trained.test), "incident_id", trees, trained.fitted.feature_names, [IMPACT])
+
+
+def shap_regression_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the Monetary_Impact forest ranked by mean |SHAP| over its sampled test rows; top ten."""
+    values = explain_impact_model(spark, tables_dir)
+    agg = values.groupBy("feature").agg(F.round(F.avg(F.abs("shap")), 4).alias("v")).collect()
+    ranked = sorted(((r["feature"], r["v"]) for r in agg), key=lambda kv: (-kv[1], kv[0]))[:10]
+    return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(ranked)],
+                                 "rank int, feature string, mean_abs_shap double")
