@@ -6,7 +6,7 @@ import datetime
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
@@ -180,3 +180,12 @@ def significant_features(spark: SparkSession, tables_dir: str, alpha: float = 0.
         F.count(F.lit(1)).alias("n_tests"), F.count_if(F.col("significant")).alias("n_significant"),
         F.transform(F.array_sort(F.collect_list(F.when(F.col("significant"), F.struct("p_value", "feature")))),
                     lambda s: s["feature"]).alias("features"))
+
+
+def smallest_pvalues(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` smallest p-values per test type of the staff hypothesis tests, ties by feature name."""
+    tests = test_staff_hypotheses(spark, tables_dir)
+    # One row per test: the window runs over the few test results, not over table rows.
+    w = Window.partitionBy("test").orderBy(F.col("p_value").asc_nulls_last(), "feature")
+    return (tests.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("test", "rank", "feature", "statistic", "p_value", "significant"))

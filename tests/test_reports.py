@@ -29,3 +29,13 @@ def test_significant_features_brute_force(spark, tables):
         assert got[kind]["n_tests"] == sum(1 for t in tests if t["test"] == kind)
         assert got[kind]["n_significant"] == len(mine)
         assert sorted(got[kind]["features"]) == sorted(f for _, f in mine)
+
+
+def test_smallest_pvalues_brute_force(spark, tables):
+    tests = staff_pipeline.test_staff_hypotheses(spark, tables).collect()
+    got = staff_pipeline.smallest_pvalues(spark, tables).collect()
+    for kind in {t["test"] for t in tests}:
+        mine = sorted(((t["p_value"] if t["p_value"] is not None else 2.0, t["feature"]) for t in tests
+                       if t["test"] == kind))[:5]
+        theirs = sorted((r["rank"], r["feature"]) for r in got if r["test"] == kind)
+        assert [f for _, f in theirs] == [f for _, f in mine]
