@@ -39,3 +39,16 @@ def test_smallest_pvalues_brute_force(spark, tables):
                        if t["test"] == kind))[:5]
         theirs = sorted((r["rank"], r["feature"]) for r in got if r["test"] == kind)
         assert [f for _, f in theirs] == [f for _, f in mine]
+
+
+def test_export_writes_one_csv_with_header(spark, tables, scratch_dir):
+    import glob
+    import os
+
+    from tablelens.plans import staff_features
+    out = staff_features.export_chart_slice(spark, tables, out_dir=os.path.join(scratch_dir, "export"))
+    files = glob.glob(os.path.join(scratch_dir, "export", "*.csv"))
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "experience,income" and len(lines) == out.count() + 1
