@@ -45,7 +45,7 @@ NO_ID = -(1 << 52)
 
 _TOKEN_BITS = np.uint64(48)
 _PACKED = "bucket int, owner int, size int, refs binary, a binary, b binary, c binary"
-_SETS = "ref long, n_shingles long, sum_a long, sum_b long, lead int, shared array<long>"
+_SETS = "ref long, n_shingles long, sum_a long, sum_b long, lead int, bits array<long>, shared array<long>"
 
 
 def _rows(rows: list[tuple], names: list[str]) -> pa.Table:
@@ -165,6 +165,12 @@ def _needed(n: np.ndarray) -> np.ndarray:
     return -(-PERCENT * n // 100)
 
 
+def _parity(token: np.ndarray) -> np.ndarray:
+    """256 bits; each shingle turns one of them over."""
+    counts = np.bincount((w.mix(token.astype(np.uint64)) & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _gather_sets(table: pa.Table) -> pa.Table:
     """One row per document; ``shared`` lists its shared shingles, rarest first, if it can have a partner."""
     docs, postings = [[], [], [], []], [[], [], []]
@@ -187,31 +193,48 @@ def _gather_sets(table: pa.Table) -> pa.Table:
     # Unshared shingles come first in every order used, then lead shared ones belong to the prefix.
     lead = np.where(possible, (n - _needed(n) + 1) - (n - np.minimum(end - start, n)), 0)
     shared = [token[i:j] if ok else None for i, j, ok in zip(start, end, possible)]
+    bits = [_parity(x) if x is not None else None for x in shared]
     return pa.table({"ref": docs[0], "n_shingles": n, "sum_a": docs[2], "sum_b": docs[3],
-                     "lead": pa.array(lead, pa.int32()), "shared": pa.array(shared, pa.list_(pa.int64()))})
+                     "lead": pa.array(lead, pa.int32()), "bits": pa.array(bits, pa.list_(pa.int64())),
+                     "shared": pa.array(shared, pa.list_(pa.int64()))})
+
+
+def _keyed(values: np.ndarray, at: np.ndarray, factor: int | None, lead: np.ndarray | None = None) -> np.ndarray:
+    """Pair number << 48 | shingle, of the first ``lead`` shingles in the order that ``factor`` makes."""
+    pair = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    token = values.astype(np.uint64)
+    if factor:
+        token = w.mix(token * np.uint64(factor)) >> np.uint64(16)
+    keyed = pair.astype(np.uint64) << _TOKEN_BITS | token
+    if lead is None:
+        return keyed
+    keyed.sort()
+    return keyed[np.arange(len(keyed)) - at[pair] < lead[pair]]
+
+
+def _common(x: np.ndarray, y: np.ndarray, pairs: int) -> np.ndarray:
+    """How many shingles the two sides of each pair share."""
+    both = np.concatenate([x, y])
+    both.sort()
+    return np.bincount((both[1:][both[1:] == both[:-1]] >> _TOKEN_BITS).astype(np.int64), minlength=pairs)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that meet in every order's prefix and whose sets are alike."""
     for batch in batches:
-        columns = {x: batch.column(x) for x in batch.schema.names}
-        a, b, na, nb, la, lb = (columns[x].to_numpy() for x in ("a", "b", "n_a", "n_b", "lead_a", "lead_b"))
-        sets = []
-        for name in ("shared_a", "shared_b"):
-            values, at = columns[name].flatten().to_numpy(), columns[name].offsets.to_numpy()
-            sets.append((values, at - at[0]))
-        alike = np.zeros(len(a), bool)
-        for i in range(len(a)):
-            x, y = (values[at[i]: at[i + 1]] for values, at in sets)
+        for slice_ in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+            a, b, na, nb, la, lb = (slice_.column(x).to_numpy() for x in ("a", "b", "n_a", "n_b", "lead_a", "lead_b"))
+            sets = []
+            for name in ("shared_a", "shared_b"):
+                column = slice_.column(name)
+                at = column.offsets.to_numpy().astype(np.int64)
+                sets.append((column.flatten().to_numpy(), at - at[0]))
+            alike = np.ones(len(a), bool)
             for factor in (0x2545F4914F6CDD1D, 0x27BB2EE687B0B0FD):
-                heads = [z[np.argsort(w.mix(z.astype(np.uint64) * np.uint64(factor)))[:lead]]
-                         for z, lead in ((x, la[i]), (y, lb[i]))]
-                if not len(np.intersect1d(*heads)):
-                    break
-            else:
-                common = len(np.intersect1d(x, y))
-                alike[i] = 100 * common >= PERCENT * (na[i] + nb[i] - common)
-        yield pa.RecordBatch.from_arrays([pa.array(a[alike]), pa.array(b[alike])], names=["a", "b"])
+                alike &= _common(_keyed(*sets[0], factor, la), _keyed(*sets[1], factor, lb), len(a)) > 0
+            common = _common(_keyed(*sets[0], None), _keyed(*sets[1], None), len(a))
+            alike &= 100 * common >= PERCENT * (na + nb - common)
+            yield pa.RecordBatch.from_arrays([pa.array(a[alike]), pa.array(b[alike])], names=["a", "b"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,31 +243,40 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare, "a long, b long")
 
 
-def _close(n: str, m: str):
-    """Sets of such sizes can be alike."""
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+def _close(x: str, y: str) -> Column:
+    """Whether two sets can be alike, by a lower bound of how many shingles only one of them holds.
+
+    Shingles that no other text holds count fully; of the others, at least as
+    many differ as the sets' parity bits.
+    """
+    differ = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(4)),
+                 F.col(f"{x}.alone") + F.col(f"{y}.alone"))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
 
 def _connect(sets: DataFrame) -> DataFrame:
     """Components (node, component) among the representatives of equal sets."""
-    heads = durable(sets.select("ref", "n_shingles", F.explode(F.slice("shared", 1, F.col("lead"))).alias("token")))
-    few = [F.min("ref"), *[F.min_by("ref", F.xxhash64(F.lit(i), "ref")) for i in range(3)]]
+    heads = durable(
+        sets.withColumn("n", F.col("n_shingles")).withColumn("alone", F.col("n") - F.size("shared"))
+        .select(F.struct("ref", "n", "alone", "bits").alias("x"),
+                F.explode(F.slice("shared", 1, F.col("lead"))).alias("token")))
+    few = [F.min("x"), *[F.min_by("x", F.xxhash64(F.lit(i), "x.ref")) for i in range(3)]]
     hubs = heads.groupBy("token").agg(F.array_distinct(F.array(*few)).alias("hubs"),
                                       F.count("*").alias("holders")).where("holders > 1").drop("holders")
-    tried = durable(heads.join(hubs, "token").select("ref", F.explode("hubs").alias("hub")).where("ref <> hub")
-                    .select(F.least("ref", "hub").alias("a"), F.greatest("ref", "hub").alias("b")).distinct())
+    ordered = [F.least("x.ref", "y.ref").alias("a"), F.greatest("x.ref", "y.ref").alias("b")]
+    tried = durable(heads.join(hubs, "token").select("x", F.explode("hubs").alias("y")).where("x.ref <> y.ref")
+                    .where(_close("x", "y")).select(*ordered).distinct())
     links = durable(_links(tried, sets))
     found = components(links)
-    placed = durable(heads.join(found, heads.ref == found.node, "left").select(
-        "token", "ref", "n_shingles", F.coalesce("component", "ref").alias("component")))
+    placed = durable(heads.join(found, F.col("x.ref") == found.node, "left").select(
+        "token", "x", F.coalesce("component", "x.ref").alias("component")))
     main = (placed.groupBy("token", "component").agg(F.count("*").alias("n"))
             .groupBy("token").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("token", "main"))
     outside = placed.join(main, "token").where("component <> main").select(
-        "token", "main", F.col("ref").alias("other"), F.col("n_shingles").alias("m"), F.col("component").alias("apart"))
-    rest = (outside.join(placed, "token").where("component <> apart and (component = main or ref < other)")
-            .where(_close("n_shingles", "m")).select(F.least("ref", "other").alias("a"), F.greatest("ref", "other").alias("b"))
-            .distinct().join(tried, ["a", "b"], "left_anti"))
+        "token", "main", F.col("x").alias("y"), F.col("component").alias("apart"))
+    rest = (outside.join(placed, "token").where("component <> apart and (component = main or x.ref < y.ref)")
+            .where(_close("x", "y")).select(*ordered).distinct().join(tried, ["a", "b"], "left_anti"))
     more = durable(_links(rest, sets))
     return found if more.isEmpty() else components(links.unionAll(more))
 
