@@ -155,9 +155,10 @@ class Network:
         return grad, d_vectors
 
     def window_logits(self, inputs: Inputs) -> np.ndarray:
-        x = {way: part[inputs.word] for way, part in self.project(self.vectors(inputs)).items()}
+        x = self.project(self.vectors(inputs))
         return np.concatenate([np.zeros(0, np.float32), *(
-            self.forward(x, inputs.at[i: i + 4096], inputs.filled[i: i + 4096]) for i in range(0, len(inputs.at), 4096))])
+            self.forward(x, inputs.word[inputs.at[i: i + 2048]], inputs.filled[i: i + 2048])
+            for i in range(0, len(inputs.at), 2048))])
 
 
 def _worst(values: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
