@@ -285,8 +285,9 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """One row per document: ref, doc_id, n_shingles, component (smallest ref reachable) and component_id."""
     spark = docs.sparkSession
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = bucket_count(spark, 2 * total, BUCKET_BYTES)
-    owners = buckets // 8
+    # Every bucket may answer every owner, so there are only a few of either for each partition.
+    buckets = bucket_count(spark, 2 * total, BUCKET_BYTES, each=2)
+    owners = buckets // 2
     sets = durable(docs.select(reference(), "text")
                    .mapInArrow(_pack_shingles(buckets, owners), _PACKED)
                    .groupBy("bucket").applyInArrow(_count_holders(buckets, owners), _PACKED.replace("bucket int, ", ""))

@@ -23,9 +23,9 @@ def durable(df: DataFrame) -> DataFrame:
         conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
 
 
-def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> int:
-    """Enough buckets to keep each under ``bucket_bytes`` and to fill all shuffle partitions evenly."""
-    return max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total_bytes // bucket_bytes))
+def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int, each: int = 8) -> int:
+    """Enough buckets to keep each under ``bucket_bytes`` and to give every shuffle partition ``each`` of them."""
+    return max(each * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total_bytes // bucket_bytes))
 
 
 def components(links: DataFrame) -> DataFrame:
