@@ -1,15 +1,17 @@
 """Tail probabilities of Student's t, F and chi-square without SciPy.
 
 Hypothesis tests aggregate in Spark down to one row per feature; only those
-rows reach these pandas UDFs.  The t and F tails use the regularized
-incomplete beta function and chi-square the regularized upper incomplete
-gamma function, both by continued fractions (Numerical Recipes, ch. 6).
+rows reach these pandas UDFs.  Each tail is a ratio of two integrals of the same
+density, found by Gauss-Legendre quadrature on a scale where the density is
+smooth.  No gamma function is needed, so nothing cancels for large samples.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,103 +20,83 @@ from tablelens.functions.worker import ship_by_value
 
 ship_by_value(__name__)
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
+_NODES, _WEIGHTS = (x.tolist() for x in np.polynomial.legendre.leggauss(24))
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _betacf(b, a, 1.0 - x) / b
 
+def _integral(log_density: Callable[[float], float], start: float, step: float, end: float, top: float) -> float:
+    """Integral of ``exp(log_density - top)`` from ``start`` towards ``end``, by panels until they add nothing.
 
-def gammaincc(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        ap, total, delta = a, 1.0 / a, 1.0 / a
-        for _ in range(100000):
-            ap += 1.0
-            delta *= x / ap
-            total += delta
-            if abs(delta) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c, d = 1.0 / _TINY, 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
+    ``step`` is signed; panels widen as the density falls off.
+    """
+    total, at = 0.0, start
+    while at != end:
+        stop = at + step
+        stop = min(stop, end) if step > 0 else max(stop, end)
+        half, middle = (stop - at) / 2, (stop + at) / 2
+        part = abs(half) * sum(w * math.exp(log_density(middle + half * x) - top) for x, w in zip(_NODES, _WEIGHTS))
+        total += part
+        if part <= total * 1e-17:
             break
-    return math.exp(log_front) * h
+        at, step = stop, step * 1.25
+    return total
+
+
+def _upper_share(log_density: Callable[[float], float], cut: float, end: float, peak: float, width: float) -> float:
+    """Share of a one-peaked density on (0, end) that lies above ``cut``; its constant factor cancels out."""
+    top = log_density(peak)
+    below = _integral(log_density, peak, -width, 0.0, top) if peak > 0 else 0.0
+    whole = below + _integral(log_density, peak, width, end, top)
+    if cut < peak:
+        return 1.0 - _integral(log_density, cut, -width, 0.0, top) / whole
+    # Far out, the density falls within a small part of its width.
+    here = log_density(cut)
+    slope = (here - log_density(cut + width * 1e-3)) / (width * 1e-3)
+    return math.exp(here - top) * _integral(log_density, cut, min(width, 2 / max(slope, 1e-300)), end, here) / whole
 
 
 def t_two_sided(t: float, dof: float) -> float:
+    """Chance of a Student's t at least this far from 0; its square has an F distribution."""
     if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    return f_upper(t * t, 1.0, dof)
 
 
 def f_upper(f: float, d1: float, d2: float) -> float:
+    """Chance of a larger F.  The angle with tangent sqrt(d1 f / d2) has density sin^(d1 - 1) cos^(d2 - 1)."""
     if f is None or d1 is None or d2 is None or math.isnan(f) or d1 <= 0 or d2 <= 0:
         return float("nan")
     if math.isinf(f):
         return 0.0
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+
+    def log_density(angle: float) -> float:
+        sine = math.sin(angle)
+        rise = (d1 - 1) * math.log(sine) if d1 != 1 else 0.0
+        return rise + (d2 - 1) * (0.5 * math.log1p(-sine * sine) if sine < 0.7 else math.log(max(math.cos(angle), 1e-300)))
+
+    peak = math.atan(math.sqrt(max(d1 - 1, 0.0) / (d2 - 1))) if d2 > 1 else (math.pi / 4 if d1 > 1 else 0.0)
+    return _upper_share(log_density, math.atan(math.sqrt(d1 * f / d2)), math.pi / 2, peak, 1 / math.sqrt(2 * (d1 + d2)))
 
 
 def chi2_upper(x: float, dof: float) -> float:
+    """Chance of a larger chi-square.  Its root has density r^(dof - 1) exp(-r^2 / 2)."""
     if x is None or dof is None or math.isnan(x) or dof <= 0:
         return float("nan")
     if math.isinf(x):
         return 0.0
-    return gammaincc(dof / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    peak = math.sqrt(max(dof - 1, 0.0))
+
+    def log_density(root: float) -> float:
+        # Taken relative to the peak, so that nothing cancels for large dof.
+        if not peak:
+            return (dof - 1) * math.log(root) - root * root / 2 if dof != 1 else -root * root / 2
+        change = (root - peak) / peak
+        return peak * peak * (math.log1p(change) - change - change * change / 2) if change > -1 else -math.inf
+
+    return _upper_share(log_density, math.sqrt(x), math.inf, peak, 0.5)
 
 
 def _nullable(v: float) -> float | None:

@@ -14,9 +14,6 @@ from tablelens.functions.distributions import chi2_pvalue, f_pvalue, t_pvalue
 from tablelens.functions.stats import to_long
 
 ALPHA = 0.05
-# Largest number of classes a contingency grid is built for: the classes of a
-# target are few, and each becomes one entry of a literal array.
-MAX_CLASSES = 10_000
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -70,18 +67,15 @@ def contingency_counts(df: DataFrame, target: str, names: list[str]) -> DataFram
     """``(feature, value, cls, n)`` over the full grid of observed values by observed classes, zeros included.
 
     Classes are those seen with the feature present; the grid is built by
-    exploding each feature's (bounded) class list, not by a join.
+    exploding each feature's class list, not by a join.
     """
     projected = df.select(col(target).cast("string").alias("_t"), *[col(n).cast("string").alias(n) for n in names])
     long_df = (projected.unpivot(["_t"], [col(n) for n in names], "feature", "value")
                .where(F.col("value").isNotNull() & F.col("_t").isNotNull()))
     counts = long_df.groupBy("feature", "value", F.col("_t").alias("cls")).agg(F.count(F.lit(1)).alias("n"))
     classes = counts.groupBy("feature").agg(F.array_sort(F.collect_set("cls")).alias("_classes"))
-    too_many = classes.where(F.size("_classes") > MAX_CLASSES).count()
-    if too_many:
-        raise ValueError(f"a contingency grid needs at most {MAX_CLASSES} classes")
     values = counts.select("feature", "value").distinct()
-    grid = values.join(F.broadcast(classes), "feature").select(
+    grid = values.join(classes, "feature").select(
         "feature", "value", F.explode("_classes").alias("cls"))
     return grid.join(counts, ["feature", "value", "cls"], "left").select(
         "feature", "value", "cls", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
@@ -99,7 +93,7 @@ def chi_square(df: DataFrame, target: str, names: list[str]) -> DataFrame:
     dims = row_t.groupBy("feature").agg(F.sum("row_t").alias("tot"), F.count(F.lit(1)).alias("r")).join(
         col_t.groupBy("feature").agg(F.count(F.lit(1)).alias("c")), "feature")
     dims = dims.withColumn("dof", ((F.col("r") - 1) * (F.col("c") - 1)).cast("long"))
-    e = (cells.join(row_t, ["feature", "value"]).join(F.broadcast(col_t), ["feature", "cls"])
+    e = (cells.join(row_t, ["feature", "value"]).join(col_t, ["feature", "cls"])
          .join(F.broadcast(dims), "feature")
          .withColumn("expected", F.col("row_t") * F.col("col_t") / F.col("tot")))
     d = F.abs(F.col("n") - F.col("expected"))

@@ -23,16 +23,17 @@ BATCH_COL = "batch_id"
 
 def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
                    glob: str | None = None) -> DataFrame:
-    """A stream of the ``<name>.parquet`` files (or files matching ``glob``) under ``folder``.
+    """A stream of the table ``<name>.parquet`` (or of files matching ``glob``) under ``folder``.
+
+    The table may be one file or a folder of files: a pattern in the path makes the stream find both.
 
     The schema is taken from the files present when the stream starts.
     """
-    pattern = glob or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = os.path.join(folder, glob or f"{name}.parque[t]")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def batch_writer(path: str, transform=None):
