@@ -170,7 +170,7 @@ def _cut(column_count: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, totals, removed = [], [], []
-            spans = batch.column("spans")
+            spans = batch.columns[-1]
             for text, own in zip(batch.column("text"), spans):
                 text, own = text.as_py(), own.as_py()
                 words = (text or "").encode().split()
@@ -222,12 +222,12 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), tag.alias("tag"), "text")
              .mapInArrow(_pack_windows(buckets, _common_pairs(docs, n_docs)), _PACKED)
              .groupBy("bucket").applyInArrow(_find_repeats, _SPANS)
-             .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("place", "size")).alias("spans")))
-    spans = durable(spans).select(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag"), "spans")
+             .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("place", "size")).alias("_spans")))
+    spans = durable(spans).select(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag"), "_spans")
     joined = docs.join(spans, (docs.doc_id == spans["_doc"]) & (tag == spans["_tag"]), "left")
     fields = docs.schema.fields
     schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    pairs = F.transform("spans", lambda s: F.array(s.place, s["size"])).alias("spans")
+    pairs = F.transform(spans["_spans"], lambda s: F.array(s.place, s["size"])).alias("_spans")
     return joined.select(*[docs[f.name] for f in fields], pairs).mapInArrow(_cut(len(fields)), schema)
 
 

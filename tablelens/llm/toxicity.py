@@ -187,8 +187,9 @@ def train(texts: pa.Array, labels: np.ndarray) -> tuple[Network, tuple[float, fl
             chosen &= toxic | (logits > -2.5) | (draw.random(len(logits)) < 0.2)
         order, rate = draw.permutation(np.flatnonzero(chosen)), RATE * (1 - epoch / EPOCHS)
         weight = np.where(toxic, ((~toxic & chosen).sum() / max(1, (toxic & chosen).sum())) ** 0.5, 1.0)
-        for i in range(0, len(order), BATCH):
-            own = order[i: i + BATCH]
+        batch = min(BATCH, len(order) // 40 + 16)  # few texts still make for enough steps
+        for i in range(0, len(order), batch):
+            own = order[i: i + batch]
             used, at = np.unique(inputs.word[inputs.at[own]], return_inverse=True)
             part = Inputs.__new__(Inputs)
             part.key, part.size = inputs.key[used], inputs.size[used]
