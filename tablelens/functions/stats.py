@@ -57,6 +57,10 @@ def _exact_by_percentile(long_df: DataFrame, keys: list[str], value: str,
     return out.select(*keys, "m", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
+# Up to so many (group, rank) pairs, of some hundred bytes each, are broadcast.
+BROADCAST_TARGETS = 100_000
+
+
 def _exact_by_brackets(long_df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
                        accuracy: int, max_bracket: int, buckets: int = 4096) -> DataFrame:
     """Bracket each wanted rank, narrow the bracket, then rank only the values inside it.
@@ -90,8 +94,14 @@ def _exact_by_brackets(long_df: DataFrame, keys: list[str], value: str, probs: t
                .withColumn("hi", F.element_at("_s", 2 * F.col("pid") + 2)))
     targets = targets.checkpoint() if spark.sparkContext.getCheckpointDir() else targets.cache()
 
+    few = targets.count() <= BROADCAST_TARGETS
+
+    def small(brackets: DataFrame) -> DataFrame:
+        # A hot group's values stay where they are unless there are too many brackets to send around.
+        return F.broadcast(brackets) if few else brackets
+
     def count_inside(br: DataFrame) -> DataFrame:
-        return (base.join(br.select("_gk", "pid", "lo", "hi"), "_gk")
+        return (base.join(small(br.select("_gk", "pid", "lo", "hi")), "_gk")
                 .groupBy("_gk", "pid")
                 .agg(F.count_if(v < F.col("lo")).alias("below"),
                      F.count_if((v >= F.col("lo")) & (v <= F.col("hi"))).alias("inside")))
@@ -116,10 +126,10 @@ def _exact_by_brackets(long_df: DataFrame, keys: list[str], value: str, probs: t
         rounds += 1
         cur = br.withColumn("lo", F.coalesce("lo", F.lit(float("-inf")))).withColumn(
             "hi", F.coalesce("hi", F.lit(float("inf"))))
-        inside = (base.join(cur.where((F.col("inside") > max_bracket) & (F.col("lo") < F.col("hi"))), "_gk")
+        inside = (base.join(small(cur.where((F.col("inside") > max_bracket) & (F.col("lo") < F.col("hi")))), "_gk")
                   .where((v >= F.col("lo")) & (v <= F.col("hi"))))
         span = (inside.groupBy("_gk", "pid").agg(F.min(v).alias("vmin"), F.max(v).alias("vmax")))
-        binned = (inside.join(span, ["_gk", "pid"])
+        binned = (inside.join(small(span), ["_gk", "pid"])
                   .withColumn("bin", F.when(F.col("vmax") > F.col("vmin"), F.least(
                       F.floor((v - F.col("vmin")) / (F.col("vmax") - F.col("vmin")) * buckets), F.lit(buckets - 1)))
                       .otherwise(F.lit(0)).cast("int"))
@@ -141,7 +151,7 @@ def _exact_by_brackets(long_df: DataFrame, keys: list[str], value: str, probs: t
         largest = widest(br)
     final = br.withColumn("lo", F.coalesce("lo", F.lit(float("-inf")))).withColumn(
         "hi", F.coalesce("hi", F.lit(float("inf"))))
-    in_br = (base.join(final.where(F.col("lo") < F.col("hi")).select("_gk", "pid", "lo", "hi", "below", "k"), "_gk")
+    in_br = (base.join(small(final.where(F.col("lo") < F.col("hi")).select("_gk", "pid", "lo", "hi", "below", "k")), "_gk")
              .where((v >= F.col("lo")) & (v <= F.col("hi"))))
     w = Window.partitionBy("_gk", "pid").orderBy(v)
     ranked = in_br.withColumn("_r", F.row_number().over(w) - 1 + F.col("below"))

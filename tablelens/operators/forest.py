@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tablelens.operators.modeling import SEED, hashed_split, seeded_hash
+from tablelens.operators.modeling import SEED, hashed_split, per_class_scores, regression_scores, seeded_hash
 
 NUM_TREES = 50
 MAX_DEPTH = 10
@@ -123,6 +123,32 @@ def cross_validate(train: DataFrame, task: str, key: str, k: int = FOLDS) -> lis
         return list(pool.map(run, range(1, k + 1)))
 
 
+def quality_metrics(pred: DataFrame, task: str, folds: list[tuple[int, int, float | None]]) -> DataFrame:
+    """``(metric, value)`` of a model from its predictions of both splits and its fold scores.
+
+    Classes: accuracy of both splits, macro precision, recall and F1 of the
+    test rows.  Numbers: RMSE and R² of both splits, MAE and MAPE of the test rows.
+    """
+    if task == "classification":
+        by = {r["split"]: r for r in pred.groupBy("split").agg(
+            F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+            .collect()}
+        per = per_class_scores(pred.where(F.col("split") == "test"), "split", "label", "prediction").agg(
+            F.avg("precision").alias("precision"), F.avg("recall").alias("recall"), F.avg("f1").alias("f1")).first()
+        wanted = [("train", "accuracy"), ("test", "accuracy")]
+        extra = [(f"test_{m}", per[m]) for m in ("precision", "recall", "f1")]
+    else:
+        by = {r["split"]: r for r in regression_scores(pred, ["split"], "label", "prediction").collect()}
+        wanted = [("train", "rmse"), ("train", "r2"), ("test", "rmse"), ("test", "mae"), ("test", "r2"), ("test", "mape")]
+        extra = []
+    scores = [score for _, _, score in folds if score is not None]
+    mean = sum(scores) / len(scores) if scores else None
+    std = math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores)) if scores else None
+    rows = [(f"n_{s}", float(by[s]["n"]) if s in by else 0.0) for s in ("train", "test")]
+    rows += [(f"{s}_{m}", by[s][m] if s in by else None) for s, m in wanted] + extra
+    return pred.sparkSession.createDataFrame(rows + [("cv_mean", mean), ("cv_std", std)], "metric string, value double")
+
+
 def split_train_test(rows: DataFrame, key: str, task: str) -> DataFrame:
     """Stratified (classification) or plain seeded split with exactly ceil(0.2 n) test rows."""
     if task == "classification":

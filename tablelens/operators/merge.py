@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "batch_id string, version long, inserted long, updated long"
+COMMIT_SCHEMA = "batch_id string, version long, inserted long, updated long, files array<string>"
 
 
 class KeyedTable:
@@ -44,8 +44,11 @@ class KeyedTable:
         best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(self.order))
         return df.groupBy(F.col(self.key).alias("_k")).agg(best.alias("_r")).select("_r.*")
 
-    def merge(self, batch: DataFrame, batch_id: str) -> dict:
-        """Merge one batch; returns ``{batch_id, version, inserted, updated}`` (replays return the first record)."""
+    def merge(self, batch: DataFrame, batch_id: str, files: list[str] | None = None) -> dict:
+        """Merge one batch; returns ``{batch_id, version, inserted, updated, files}``.
+
+        A replay returns the first record.  ``files`` names the input files that the batch covers.
+        """
         for c in self.commits():
             if c["batch_id"] == batch_id:
                 return c.asDict()
@@ -62,7 +65,8 @@ class KeyedTable:
             merged = self._latest(current.unionByName(incoming))
         version = self.version() + 1
         merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        record = {"batch_id": batch_id, "version": version, "inserted": int(inserted), "updated": int(updated)}
+        record = {"batch_id": batch_id, "version": version, "inserted": int(inserted), "updated": int(updated),
+                  "files": files}
         (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append")
          .json(os.path.join(self.path, COMMITS)))
         return record

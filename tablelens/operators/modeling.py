@@ -165,23 +165,22 @@ def complete_cases(df: DataFrame, required: list[str]) -> DataFrame:
 def confusion_matrix(pred: DataFrame, group: str, actual: str, predicted: str) -> DataFrame:
     """Counts per group over the full grid of classes seen in actual or predicted, zeros included."""
     counts = pred.groupBy(group, actual, predicted).agg(F.count(F.lit(1)).alias("n"))
-    classes = (pred.select(group, F.col(actual).alias("c")).union(pred.select(group, F.col(predicted).alias("c")))
-               .distinct())
-    grid = classes.alias("a").join(classes.alias("p"), group).select(
-        group, F.col("a.c").alias(actual), F.col("p.c").alias(predicted))
+    seen = counts.groupBy(group).agg(F.array_union(F.collect_set(actual), F.collect_set(predicted)).alias("_seen"))
+    grid = seen.select(group, "_seen", F.explode("_seen").alias(actual)).select(
+        group, actual, F.explode("_seen").alias(predicted))
     return grid.join(counts, [group, actual, predicted], "left").select(
         group, actual, predicted, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def per_class_scores(pred: DataFrame, group: str, actual: str, predicted: str) -> DataFrame:
     """tp, fp, fn, support, precision, recall and F1 per group and class (0 where 0/0)."""
-    tp = pred.where(F.col(actual) == F.col(predicted)).groupBy(group, F.col(actual).alias("cls")).agg(
-        F.count(F.lit(1)).alias("tp"))
-    support = pred.groupBy(group, F.col(actual).alias("cls")).agg(F.count(F.lit(1)).alias("support"))
-    npred = pred.groupBy(group, F.col(predicted).alias("cls")).agg(F.count(F.lit(1)).alias("npred"))
-    classes = support.select(group, "cls").union(npred.select(group, "cls")).distinct()
-    t = (classes.join(tp, [group, "cls"], "left").join(support, [group, "cls"], "left")
-         .join(npred, [group, "cls"], "left").fillna(0, ["tp", "support", "npred"]))
+    counts = pred.groupBy(group, actual, predicted).agg(F.count(F.lit(1)).alias("n"))
+    none, n = F.lit(0).cast("long"), F.col("n")
+    hit = F.when(F.col(actual) == F.col(predicted), n).otherwise(none)
+    sides = counts.select(group, F.inline(F.array(
+        F.struct(F.col(actual).alias("cls"), hit.alias("tp"), n.alias("support"), none.alias("npred")),
+        F.struct(F.col(predicted).alias("cls"), none.alias("tp"), none.alias("support"), n.alias("npred")))))
+    t = sides.groupBy(group, "cls").agg(*[F.sum(c).alias(c) for c in ("tp", "support", "npred")])
     p = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("npred").cast("double")), F.lit(0.0))
     r = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support").cast("double")), F.lit(0.0))
     t = t.withColumn("precision", p).withColumn("recall", r)
@@ -199,3 +198,21 @@ def regression_scores(pred: DataFrame, group: list[str], actual: str, predicted:
         (1 - F.try_divide(F.sum(err * err), F.var_pop(actual) * F.count(F.lit(1)))).alias("r2"),
         F.avg(F.abs(err)).alias("mae"),
         (100 * F.avg(F.when(F.col(actual) != 0, F.abs(err) / F.abs(F.col(actual))))).alias("mape"))
+
+
+LEAKAGE_SCORE = 0.99
+OVERFIT_GAP = 0.15
+SMALL_ROWS = 500
+GRADES = ((0.99, "suspicious"), (0.85, "strong"), (0.70, "moderate"))
+
+
+def health_flags(scores: DataFrame) -> DataFrame:
+    """Add leakage, overfitting and small-data flags and a grade to rows of ``n``, ``score`` and ``train_score``."""
+    score = F.col("score")
+    grade = F.when(score.isNull(), None)
+    for least, name in GRADES:
+        grade = grade.when(score >= least, name)
+    return scores.select(
+        "*", F.coalesce(score >= LEAKAGE_SCORE, F.lit(False)).alias("leakage"),
+        F.coalesce(F.col("train_score") - score > OVERFIT_GAP, F.lit(False)).alias("overfit"),
+        (F.col("n") < SMALL_ROWS).alias("small"), grade.otherwise("low").alias("grade"))

@@ -93,11 +93,14 @@ def audit_columns(df: DataFrame, target: str | None, exclude: list[str] | None =
     t = col(target).cast("string") if target else None
     target_numeric = bool(target) and kind_of(df.schema[target].dataType) == "numeric"
     for f in fields:
-        if target and f.name != target and isinstance(f.dataType, T.StringType) and not target_numeric:
+        if target and f.name != target and isinstance(f.dataType, T.StringType):
             both = col(f.name).isNotNull() & t.isNotNull()
             aggs += [F.count_if(both).alias(f"lp::{f.name}"), F.count_if(both & (col(f.name) != t)).alias(f"ld::{f.name}")]
             leak_cols.append(f.name)
     row = df.agg(*aggs).first().asDict()
+    others = [n for n in numeric if n != target]
+    leaks = {r["column_name"] for r in audit.leakage_numeric(df, target, others).where("leak").collect()} \
+        if target_numeric and others else set()
     distinct = {r["column_name"]: r["n_distinct"] for r in audit.distinct_counts(df, names).collect()}
     outliers = {r["column_name"]: r["n_outliers"] for r in
                 audit.iqr_outliers(df, numeric).select("column_name", "n_outliers").collect()} if numeric else {}
@@ -105,7 +108,7 @@ def audit_columns(df: DataFrame, target: str | None, exclude: list[str] | None =
     for f in fields:
         kind = kind_of(f.dataType)
         m = row[f"m::{f.name}"]
-        leak = bool(f.name in leak_cols and row[f"lp::{f.name}"] >= 1 and row[f"ld::{f.name}"] == 0)
+        leak = f.name in leaks or bool(f.name in leak_cols and row[f"lp::{f.name}"] >= 1 and row[f"ld::{f.name}"] == 0)
         out.append((f.name, kind, m, n, distinct.get(f.name, 0), outliers.get(f.name, 0),
                     row.get(f"v::{f.name}", 0), leak))
     schema = ("column_name string, kind string, n_missing bigint, n bigint, n_distinct bigint, "

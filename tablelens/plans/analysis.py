@@ -22,8 +22,6 @@ from tablelens.session import job_dir
 from tablelens.sources import sinks, uploads
 from tablelens.sources.tables import read_table
 
-SHAP_ROWS = 500
-
 
 def load_upload(spark: SparkSession, upload_rows: DataFrame) -> DataFrame:
     """One upload as a typed table: CSV and xlsx columns typed bigint/double/string, Parquet as stored."""
@@ -39,11 +37,11 @@ def load_upload(spark: SparkSession, upload_rows: DataFrame) -> DataFrame:
             import io
 
             import pyarrow.parquet as pq
-            for pdf in batches:
-                for body in pdf["body"]:
-                    yield pq.read_table(io.BytesIO(bytes(body))).to_pandas()
+            for batch in batches:
+                for body in batch.column(0):
+                    yield from pq.read_table(io.BytesIO(body.as_py())).to_batches()
 
-        return upload_rows.select("body").mapInPandas(run, ddl)
+        return upload_rows.select("body").mapInArrow(run, ddl)
     cells = uploads.with_column_types(uploads.upload_cells(upload_rows, (fmt,)))
     types = {r["column_name"]: r["column_type"] for r in cells.select("column_name", "column_type").distinct().collect()}
     wide = cells.groupBy("row_no").pivot("column_name", header).agg(F.first("value"))
@@ -74,13 +72,99 @@ def _model_frame(df: DataFrame, target: str, task: str) -> tuple[DataFrame, list
         label = (F.array_position(F.array(*[F.lit(c) for c in classes]), col(target).cast("string")) - 1).cast("double")
     else:
         label = as_double(df, target)
-    keyed = df.withColumn("_row_key", F.xxhash64(*[col(c) for c in df.columns]))
-    frame = keyed.select(F.concat_ws(":", F.col("_row_key"), F.monotonically_increasing_id()).alias("row_key"),
-                         label.alias("label"), F.array(*exprs).alias("features"))
+    # Equal rows share a key; they are interchangeable, so splits and folds stay repeatable.
+    key = F.xxhash64(*[col(c) for c in df.columns]).cast("string")
+    frame = df.select(key.alias("row_key"), label.alias("label"), F.array(*exprs).alias("features"))
     frame = frame.where(F.col("label").isNotNull() & F.forall("features", lambda x: x.isNotNull()))
     return frame, names, classes
 
 
+def _feature_entries(df: DataFrame, numeric: list[str], mins: dict, plans: DataFrame) -> list:
+    """The newest valid proposed plan, or logs of the skewed columns and squares of the first two."""
+    if not numeric:
+        return []
+    entries = features.validate_plans(plans.orderBy(F.desc("proposed_at")).limit(1), numeric, mins).collect()
+    if entries:
+        return entries
+    skew = {r["column_name"]: r for r in explore.skewness_table(df, numeric).collect()}
+    logs = [c for c in numeric if skew[c]["n_distinct"] > 2 and (skew[c]["skewness"] or 0) > 1][:5]
+    chosen = [("log", 0, i, c) for i, c in enumerate(logs)] + [("square", 1, i, c) for i, c in enumerate(numeric[:2])]
+    return [{"kind": kind, "sources": [c], "order": order, "pos": i, "bins": None, "labels": None}
+            for kind, order, i, c in chosen]
+
+
+def _explore_reports(df: DataFrame, numeric: list[str], texts: list[str], target: str | None, task: str | None):
+    yield "describe_numeric", explore.describe_numeric(df, numeric)
+    yield "describe_categorical", explore.describe_categorical(df, texts)
+    yield "top_values", explore.top_values(df, texts)
+    correlations = _kept(explore.correlation_matrix(df, numeric))
+    yield "correlations", correlations
+    yield "top_correlations", explore.top_correlations(correlations)
+    yield "skewness", explore.skew_profile(df, numeric)
+    yield "histogram", explore.histogram(df, numeric)
+    yield "box_stats", explore.box_stats(df, numeric)
+    if task == "classification":
+        yield "class_distribution", explore.class_distribution(df, target)
+    elif task == "regression":
+        yield "target_summary", explore.target_summary(df, target)
+        yield "target_correlations", explore.target_correlations(df, target, numeric)
+
+
+def _model_reports(fitted: forest.FittedForest, frame: DataFrame):
+    """Scores with cross-validation, per class where there are classes, health flags and importances."""
+    pred = _kept(fitted.model.transform(forest.with_vector(frame)).select("row_key", "split", "label", "prediction"))
+    folds = forest.cross_validate(frame.where(F.col("split") == "train").drop("split"), fitted.task, "row_key")
+    metrics = forest.quality_metrics(pred, fitted.task, folds)
+    yield "model_scores", metrics
+    spark = frame.sparkSession
+    yield "cross_validation", spark.createDataFrame(folds, "fold int, n_rows bigint, score double")
+    if fitted.task == "classification":
+        name = F.element_at(F.array(*[F.lit(c) for c in fitted.classes]), F.col("actual").cast("int") + 1)
+        other = F.element_at(F.array(*[F.lit(c) for c in fitted.classes]), F.col("predicted").cast("int") + 1)
+        test = pred.where(F.col("split") == "test").select(
+            "split", F.col("label").alias("actual"), F.col("prediction").alias("predicted")).select(
+            "split", name.alias("actual"), other.alias("predicted"))
+        yield "confusion_matrix", modeling.confusion_matrix(test, "split", "actual", "predicted")
+        yield "class_scores", modeling.per_class_scores(test, "split", "actual", "predicted")
+    found = {r["metric"]: r["value"] for r in metrics.collect()}
+    kind = "accuracy" if fitted.task == "classification" else "r2"
+    n = int(found["n_train"] + found["n_test"])
+    yield "model_health", modeling.health_flags(spark.createDataFrame(
+        [(n, found[f"test_{kind}"], found[f"train_{kind}"])], "n bigint, score double, train_score double"))
+    yield "impurity_importance", spark.createDataFrame(
+        sorted(forest.importances(fitted), key=lambda kv: -kv[1])[:10], "feature string, importance double")
+
+
+def _attribution_reports(fitted: forest.FittedForest, frame: DataFrame, path: str, target: str):
+    """Features by mean |SHAP| over all test rows, or by impurity where the forest can't be explained."""
+    spark = frame.sparkSession
+    try:
+        trees = treeshap.read_trees(spark, os.path.join(path, "model"), fitted.task)
+        values = treeshap.shap_rows(frame.where(F.col("split") == "test"), "row_key", trees, fitted.feature_names,
+                                    fitted.classes or [target])
+        ranked = [(r["feature"], r["v"], "shap") for r in values.groupBy("feature").agg(
+            F.round(F.avg(F.abs("shap")), 4).alias("v")).collect()]
+    except Exception:
+        ranked = [(name, round(v, 4), "impurity") for name, v in forest.importances(fitted)]
+    yield "shap_importance", spark.createDataFrame(sorted(ranked, key=lambda r: (-r[1], r[0]))[:10],
+                                                   "feature string, mean_abs_shap double, method string")
+
+
+def _test_reports(df: DataFrame, target: str, numeric: list[str], texts: list[str]):
+    """Numeric columns by t-test between two classes or ANOVA between more; text columns by chi-square."""
+    classes = [r[0] for r in df.where(col(target).isNotNull()).select(col(target).cast("string")).distinct()
+               .orderBy(1).limit(3).collect()]
+    if len(classes) == 2:
+        yield "welch_ttest", hypothesis.welch_ttest(df, target, numeric, *classes)
+    else:
+        yield "anova", hypothesis.anova(df, target, numeric)
+    yield "chi_square", hypothesis.chi_square(df, target, texts)
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df.cache()
+
+
 def analyze_request(spark: SparkSession, tables_dir: str, request_id: int | None = None,
                     run_id: str | None = None) -> DataFrame:
     """Run every stage for one ready request (the earliest ready request with a target by default)."""
@@ -97,98 +181,66 @@ def analyze_request(spark: SparkSession, tables_dir: str, request_id: int | None
     upload = read_table(spark, tables_dir, "uploads").where(F.col("upload_id") == chosen["upload_id"])
     results = []
 
-    def stage(name: str, fn):
+    def stage(name: str, reports) -> None:
+        """Save the reports as they come; an error ends this stage alone."""
         try:
-            for report_name, frame in fn():
+            for report_name, frame in reports:
                 results.append((run_id, name, report_name, "ok", _save(frame, folder, report_name, run_id)))
         except Exception as e:
-            results.append((run_id, name, str(e)[:200], "failed", 0))
+            results.append((run_id, name, str(e), "failed", 0))
 
-    raw = load_upload(spark, upload).drop(*dropped)
-    raw = raw.checkpoint() if spark.sparkContext.getCheckpointDir() else raw.cache()
+    raw = _kept(load_upload(spark, upload).drop(*dropped))
     results.append((run_id, "ingest", "raw", "ok", raw.count()))
-    stage("audit", lambda: [("quality_audit", pipeline.audit_columns(raw, target)),
-                            ("table_counts", pipeline.table_counts(raw))])
-    cleaned = pipeline.clean(raw, keep=[target] if target else [])
-    stage("clean", lambda: [("cleaning_report", cleaned.report)])
-    df = cleaned.df
-    numeric = [f.name for f in df.schema.fields if kind_of(f.dataType) == "numeric" and f.name != target]
-    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    task = None
-    if target:
-        task_row = modeling.detect_task(df, [target]).first()
-        task = task_row["task"] if task_row else None
-
-    def explore_reports():
-        out = [("describe_numeric", explore.describe_numeric(df, numeric)),
-               ("describe_categorical", explore.describe_categorical(df, texts)),
-               ("top_values", explore.top_values(df, texts)),
-               ("correlations", explore.correlation_matrix(df, numeric)),
-               ("skewness", explore.skew_profile(df, numeric)),
-               ("histogram", explore.histogram(df, numeric)),
-               ("box_stats", explore.box_stats(df, numeric))]
-        if task == "classification":
-            out.append(("class_distribution", explore.class_distribution(df, target)))
-        elif task == "regression":
-            out.append(("target_summary", explore.target_summary(df, target)))
-        return out
-
-    stage("explore", explore_reports)
-    plans = read_table(spark, tables_dir, "feature_plans").where(F.col("request_id") == chosen["request_id"])
-    mins = features.column_minimums(df, numeric) if numeric else {}
-    entries = features.validate_plans(plans.orderBy(F.desc("proposed_at")).limit(1), numeric, mins).collect() \
-        if numeric else []
-    if not entries and numeric:
-        sk = {r["column_name"]: r for r in explore.skewness_table(df, numeric).collect()}
-        logs = [c for c in numeric if sk[c]["n_distinct"] > 2 and (sk[c]["skewness"] or 0) > 1][:5]
-        entries = ([{"kind": "log", "sources": [c], "order": 0, "pos": i, "bins": None, "labels": None}
-                    for i, c in enumerate(logs)]
-                   + [{"kind": "square", "sources": [c], "order": 1, "pos": i, "bins": None, "labels": None}
-                      for i, c in enumerate(numeric[:2])])
-    engineered = features.apply_plan(df, entries, mins)
-    stage("features", lambda: [("features", spark.createDataFrame(
-        [(e["kind"], list(e["sources"])) for e in entries], "kind string, sources array<string>"))])
-    if target and task:
-        frame, names, classes = _model_frame(engineered, target, task)
-        frame = forest.split_train_test(frame, "row_key", task)
-        frame = frame.checkpoint() if spark.sparkContext.getCheckpointDir() else frame.cache()
+    df = engineered = raw
+    task = fitted = frame = None
+    model_path = os.path.join(folder, "models", run_id)
+
+    def audit():
+        yield "quality_audit", pipeline.audit_columns(raw, target)
+        yield "table_counts", pipeline.table_counts(raw)
+
+    def clean():
+        nonlocal df, engineered, task
+        cleaned = pipeline.clean(raw, keep=[target] if target else [])
+        df = engineered = cleaned.df
+        if target:
+            found = modeling.detect_task(df, [target]).first()
+            task = found["task"] if found else None
+        yield "cleaning_report", cleaned.report
+
+    def engineer():
+        nonlocal engineered
+        plans = read_table(spark, tables_dir, "feature_plans").where(F.col("request_id") == chosen["request_id"])
+        mins = features.column_minimums(df, numeric) if numeric else {}
+        entries = _feature_entries(df, numeric, mins, plans)
+        engineered = features.apply_plan(df, entries, mins)
+        yield "features", spark.createDataFrame([(e["kind"], list(e["sources"])) for e in entries],
+                                                "kind string, sources array<string>")
+        sinks.write_csv(engineered, os.path.join(folder, "cleaned", run_id))
+
+    def model():
+        nonlocal fitted, frame
+        rows, names, classes = _model_frame(engineered, target, task)
+        frame = _kept(forest.split_train_test(rows, "row_key", task))
         train = frame.where(F.col("split") == "train")
-        model = (forest.classifier().fit(forest.with_vector(forest.balanced_weights(train))) if task == "classification"
-                 else forest.regressor().fit(forest.with_vector(train)))
-        fitted = forest.FittedForest(model, names, classes, task)
-        model_path = os.path.join(folder, "models", run_id)
+        trained = (forest.classifier().fit(forest.with_vector(forest.balanced_weights(train)))
+                   if task == "classification" else forest.regressor().fit(forest.with_vector(train)))
+        fitted = forest.FittedForest(trained, names, classes, task)
         forest.save_forest(fitted, model_path)
-        pred = model.transform(forest.with_vector(frame)).select("row_key", "split", "label", "prediction")
-
-        def model_reports():
-            if task == "classification":
-                scores = pred.groupBy("split").agg(
-                    F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-                    F.count(F.lit(1)).alias("n"))
-            else:
-                scores = modeling.regression_scores(pred, ["split"], "label", "prediction")
-            imp = spark.createDataFrame(sorted(forest.importances(fitted), key=lambda kv: -kv[1])[:10],
-                                        "feature string, importance double")
-            return [("model_scores", scores), ("impurity_importance", imp)]
-
-        stage("model", model_reports)
-
-        def shap_reports():
-            trees = treeshap.read_trees(spark, os.path.join(model_path, "model"), task)
-            sample = (frame.where(F.col("split") == "test")
-                      .withColumn("_h", modeling.seeded_hash(F.col("row_key"))).orderBy("_h").limit(SHAP_ROWS))
-            values = treeshap.shap_rows(sample, "row_key", trees, names, classes or [target])
-            ranked = values.groupBy("feature").agg(F.round(F.avg(F.abs("shap")), 4).alias("mean_abs_shap"))
-            return [("shap_importance", ranked.orderBy(F.desc("mean_abs_shap"), "feature").limit(10))]
-
-        stage("attribute", shap_reports)
-        if task == "classification":
-            nums = [c for c in numeric if c in engineered.columns]
-            stage("test", lambda: [("anova", hypothesis.anova(engineered, target, nums)),
-                                   ("chi_square", hypothesis.chi_square(engineered, target,
-                                                                        [t for t in texts if t != target]))])
-    if cleaned.rows_after:
-        sinks.write_csv(engineered, os.path.join(folder, "cleaned", run_id))
+        yield from _model_reports(fitted, frame)
+
+    stage("audit", audit())
+    stage("clean", clean())
+    numeric = [f.name for f in df.schema.fields if kind_of(f.dataType) == "numeric" and f.name != target]
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    stage("explore", _explore_reports(df, numeric, texts, target, task))
+    stage("features", engineer())
+    if task:
+        stage("model", model())
+    if fitted:
+        stage("attribute", _attribution_reports(fitted, frame, model_path, target))
+    if task == "classification":
+        stage("test", _test_reports(engineered, target, numeric, [t for t in texts if t != target]))
     return spark.createDataFrame(results, "run_id string, stage string, report string, status string, n_rows bigint")
 
 

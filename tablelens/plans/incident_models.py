@@ -9,7 +9,6 @@ the same forest.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from tablelens.functions.columns import as_double, col
 from tablelens.operators import forest, modeling, treeshap
 from tablelens.operators.audit import distinct_counts
 from tablelens.plans.incident_profile import STRING_COLUMNS, incidents
-from tablelens.session import job_dir
+from tablelens.session import input_version, job_dir
 
 SEVERITY = "severity"
 IMPACT = "Monetary_Impact"
@@ -79,7 +78,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def severity_model(spark: SparkSession, tables_dir: str) -> Trained:
     """The class-weighted severity forest, trained once per input and saved."""
-    path = job_dir(spark, "severity_model", tables_dir)
+    path = job_dir(spark, "severity_model", tables_dir, input_version(incidents(spark, tables_dir)))
     if forest.saved(spark, path):
         return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
     cur = current_incidents(spark, tables_dir).where(col(SEVERITY).isNotNull())
@@ -112,24 +111,6 @@ def predictions(spark: SparkSession, trained: Trained) -> DataFrame:
     return spark.read.parquet(os.path.join(trained.path, "predictions"))
 
 
-def _classification_metrics(spark: SparkSession, trained: Trained, cv: list) -> DataFrame:
-    pred = predictions(spark, trained)
-    acc = pred.groupBy("split").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"),
-                                    F.count(F.lit(1)).alias("n"))
-    acc = {r["split"]: (r["a"], r["n"]) for r in acc.collect()}
-    test = pred.where(F.col("split") == "test").withColumn("g", F.lit(0))
-    per = modeling.per_class_scores(test, "g", "label", "prediction").agg(
-        F.avg("precision"), F.avg("recall"), F.avg("f1")).first()
-    scores = [s for _, _, s in cv if s is not None]
-    mean = sum(scores) / len(scores) if scores else None
-    std = math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores)) if scores else None
-    rows = [("n_train", float(acc.get("train", (0, 0))[1])), ("n_test", float(acc.get("test", (0, 0))[1])),
-            ("train_accuracy", acc.get("train", (None,))[0]), ("test_accuracy", acc.get("test", (None,))[0]),
-            ("test_precision", per[0]), ("test_recall", per[1]), ("test_f1", per[2]),
-            ("cv_mean", mean), ("cv_std", std)]
-    return spark.createDataFrame(rows, "metric string, value double")
-
-
 def _cv_results(spark: SparkSession, trained: Trained, task: str) -> list:
     path = os.path.join(trained.path, "cv")
     try:
@@ -143,7 +124,8 @@ def _cv_results(spark: SparkSession, trained: Trained, task: str) -> list:
 def model_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train (or load) the severity forest and report held-out and cross-validated quality, one row per metric."""
     trained = severity_model(spark, tables_dir)
-    return _classification_metrics(spark, trained, _cv_results(spark, trained, "classification"))
+    return forest.quality_metrics(predictions(spark, trained), "classification",
+                                  _cv_results(spark, trained, "classification"))
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +205,8 @@ def score_new_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted severity and its probability for every current incident, with the saved forest."""
     trained = severity_model(spark, tables_dir)
     fitted = trained.fitted
-    cur = current_incidents(spark, tables_dir)
+    used = ["incident_id", "received_at", *SEVERITY_NUMERIC, *STRING_COLUMNS]
+    cur = modeling.latest_versions(incidents(spark, tables_dir).select(*used), "incident_id", "received_at")
     vocab = [(n, v, f) for n, v, f in _vocab_from_names(fitted.feature_names[len(SEVERITY_NUMERIC):])]
     names, exprs = feature_columns(cur, SEVERITY_NUMERIC, vocab)
     rows = cur.select("incident_id", F.array(*exprs).alias("features"))
@@ -250,7 +233,7 @@ def _vocab_from_names(names: list[str]) -> list:
 
 def impact_model(spark: SparkSession, tables_dir: str) -> Trained:
     """The Monetary_Impact regression forest, trained once per input and saved."""
-    path = job_dir(spark, "impact_model", tables_dir)
+    path = job_dir(spark, "impact_model", tables_dir, input_version(incidents(spark, tables_dir)))
     if forest.saved(spark, path):
         return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
     cur = _checkpointed(current_incidents(spark, tables_dir).where(as_double(
@@ -271,29 +254,19 @@ def impact_model(spark: SparkSession, tables_dir: str) -> Trained:
 def model_monetary_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train (or load) the Monetary_Impact forest and report held-out and cross-validated error."""
     trained = impact_model(spark, tables_dir)
-    pred = predictions(spark, trained)
-    s = modeling.regression_scores(pred, ["split"], "label", "prediction")
-    by = {r["split"]: r for r in s.collect()}
-    cv = [c for _, _, c in _cv_results(spark, trained, "regression") if c is not None]
-    mean = sum(cv) / len(cv) if cv else None
-    std = math.sqrt(sum((c - mean) ** 2 for c in cv) / len(cv)) if cv else None
-    tr, te = by.get("train"), by.get("test")
-    rows = [("n_train", float(tr["n"]) if tr else 0.0), ("n_test", float(te["n"]) if te else 0.0),
-            ("train_rmse", tr and tr["rmse"]), ("train_r2", tr and tr["r2"]), ("test_rmse", te and te["rmse"]),
-            ("test_mae", te and te["mae"]), ("test_r2", te and te["r2"]), ("test_mape", te and te["mape"]),
-            ("cv_mean", mean), ("cv_std", std)]
-    return spark.createDataFrame(rows, "metric string, value double")
+    return forest.quality_metrics(predictions(spark, trained), "regression",
+                                  _cv_results(spark, trained, "regression"))
 
 
 def explain_impact_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tree SHAP of the Monetary_Impact forest for its sampled test rows (one output, the prediction)."""
+    """Tree SHAP of the Monetary_Impact forest for every test row (one output, the prediction)."""
     trained = impact_model(spark, tables_dir)
     trees = treeshap.read_trees(spark, os.path.join(trained.path, "model"), "regression")
-    return treeshap.shap_rows(_sample(trained.test), "incident_id", trees, trained.fitted.feature_names, [IMPACT])
+    return treeshap.shap_rows(trained.test, "incident_id", trees, trained.fitted.feature_names, [IMPACT])
 
 
 def shap_regression_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features of the Monetary_Impact forest ranked by mean |SHAP| over its sampled test rows; top ten."""
+    """Features of the Monetary_Impact forest ranked by mean |SHAP| over its test rows; top ten."""
     values = explain_impact_model(spark, tables_dir)
     agg = values.groupBy("feature").agg(F.round(F.avg(F.abs("shap")), 4).alias("v")).collect()
     ranked = sorted(((r["feature"], r["v"]) for r in agg), key=lambda kv: (-kv[1], kv[0]))[:10]

@@ -232,8 +232,8 @@ DETECT_TASK_SQL = "\nUNION ALL\n".join(
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current incidents (latest version each) split 80/20 by seeded hash, exactly ceil(0.2 n) test rows."""
-    current = modeling.latest_versions(incidents(spark, tables_dir), "incident_id", "received_at")
-    return modeling.hashed_split(current.select("incident_id"), "incident_id").select("incident_id", "split")
+    current = incidents(spark, tables_dir).select("incident_id").distinct()
+    return modeling.hashed_split(current, "incident_id").select("incident_id", "split")
 
 
 HASH_SQL = "CAST(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 15)) AS BIGINT)"
@@ -253,7 +253,9 @@ def approx_cardinality(spark: SparkSession, tables_dir: str, lg_k: int = 14) ->
     memory does not grow with the rows or the distinct values.
     """
     df = incidents(spark, tables_dir)
-    vals = {c: (as_double(df, c) if c in FLOATING else col(c)).cast("string") for c in SCALAR_COLUMNS}
+    # The sketch skips empty strings, so every value gets a prefix.
+    vals = {c: F.concat(F.lit("="), (as_double(df, c) if c in FLOATING else col(c)).cast("string"))
+            for c in SCALAR_COLUMNS}
     agg = df.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0)).alias(f"_a{i}")
                    for i, v in enumerate(vals.values())])
     return agg.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
@@ -286,7 +288,7 @@ def approx_top_sites(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """
     df = incidents(spark, tables_dir)
     counts = df.groupBy(site_key().alias("site")).agg(F.count(F.lit(1)).alias("est_count"))
-    n = df.agg(F.count(F.lit(1))).scalar()
+    n = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= share * n).select("site", F.col("est_count").cast("double"))
 
 

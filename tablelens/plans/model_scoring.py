@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from tablelens.operators import modeling
 from tablelens.sources.tables import read_table
 
-LEAKAGE_SCORE = 0.99
-OVERFIT_GAP = 0.15
-SMALL_ROWS = 500
-GRADES = ((0.99, "suspicious"), (0.85, "strong"), (0.70, "moderate"))
-
 
 def scored_rows(spark: SparkSession, tables_dir: str, condition=None) -> DataFrame:
     """Scored rows, each score once.  Rows sharing a score id are identical copies, so a row filter may run
@@ -203,12 +198,7 @@ def model_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.when(F.col("_cls") == 1, F.col("_te_acc")).otherwise(F.col("_te_r2"))
     train = F.when(F.col("_cls") == 1, F.col("_tr_acc")).otherwise(F.col("_tr_r2"))
     g = g.withColumn("score", score).withColumn("train_score", train)
-    grade = F.when(F.col("score") >= GRADES[0][0], GRADES[0][1]).when(F.col("score") >= GRADES[1][0], GRADES[1][1]) \
-        .when(F.col("score") >= GRADES[2][0], GRADES[2][1]).when(F.col("score").isNotNull(), "low")
-    return g.select("model_id", "segment", "n", "score", "train_score",
-                    F.coalesce(F.col("score") >= LEAKAGE_SCORE, F.lit(False)).alias("leakage"),
-                    F.coalesce(F.col("train_score") - F.col("score") > OVERFIT_GAP, F.lit(False)).alias("overfit"),
-                    (F.col("n") < SMALL_ROWS).alias("small"), grade.alias("grade"))
+    return modeling.health_flags(g.select("model_id", "segment", "n", "score", "train_score"))
 
 
 MODEL_HEALTH_SQL = _DEDUP + """,

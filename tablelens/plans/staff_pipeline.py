@@ -13,8 +13,9 @@ from tablelens.functions.columns import col
 from tablelens.operators import explore, forest, hypothesis, modeling, pipeline
 from tablelens.plans.staff_features import feature_matrix_with_names
 from tablelens.plans.staff_profile import NUMERIC, TARGET, TEXT, staff
-from tablelens.session import job_dir
+from tablelens.session import input_version, job_dir
 from tablelens.sources import sinks
+from tablelens.sources.tables import read_table
 
 KEYS = ["employee_id", "manager_id"]
 STAFF_COLUMNS = ["employee_id", "age", "income", "education", "experience", "department", "hire_date", "bonus_text",
@@ -100,16 +101,13 @@ def explore_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
 
     def add(section: str, frame: DataFrame, item: str, key: str | None, values: list[str], texts: list[str] = ()):
-        for v in values:
-            parts.append(frame.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
-                                      (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
-                                      F.lit(v).alias("metric"), F.col(v).cast("double").alias("value"),
-                                      F.lit(None).cast("string").alias("text")))
-        for t in texts:
-            parts.append(frame.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
-                                      (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
-                                      F.lit(t).alias("metric"), F.lit(None).cast("double").alias("value"),
-                                      F.col(t).cast("string").alias("text")))
+        null = F.lit(None)
+        metrics = [F.struct(F.lit(v).alias("metric"), F.col(v).cast("double").alias("value"),
+                            null.cast("string").alias("text")) for v in values]
+        metrics += [F.struct(F.lit(t).alias("metric"), null.cast("double").alias("value"),
+                             F.col(t).cast("string").alias("text")) for t in texts]
+        parts.append(frame.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
+                                  (F.col(key) if key else null).cast("string").alias("key"), F.inline(F.array(*metrics))))
 
     add("describe_numeric", explore.describe_numeric(df, numeric), "column_name", None,
         ["n", "mean", "std", "min", "q1", "median", "q3", "max", "skewness", "kurtosis"])
@@ -145,7 +143,7 @@ def test_staff_hypotheses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_staff_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the class-weighted forest for performance_score and report its quality, one row per metric."""
-    path = job_dir(spark, "staff_model", tables_dir)
+    path = job_dir(spark, "staff_model", tables_dir, input_version(read_table(spark, tables_dir, "staff")))
     matrix, names, classes = feature_matrix_with_names(staff(spark, tables_dir))
     rows = matrix.withColumn("label", F.col("label").cast("double"))
     rows = forest.split_train_test(rows, "employee_id", "classification")
@@ -158,19 +156,8 @@ def model_staff_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
         fitted = forest.FittedForest(model, names, classes, "classification")
         forest.save_forest(fitted, path)
     pred = fitted.model.transform(forest.with_vector(rows)).select("employee_id", "split", "label", "prediction")
-    acc = {r["split"]: (r["a"], r["n"]) for r in pred.groupBy("split").agg(
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"), F.count(F.lit(1)).alias("n")).collect()}
-    per = modeling.per_class_scores(pred.where(F.col("split") == "test").withColumn("g", F.lit(0)), "g", "label",
-                                    "prediction").agg(F.avg("precision"), F.avg("recall"), F.avg("f1")).first()
-    cv = [s for _, _, s in forest.cross_validate(train.drop("split"), "classification", "employee_id")
-          if s is not None]
-    mean = sum(cv) / len(cv) if cv else None
-    std = math.sqrt(sum((s - mean) ** 2 for s in cv) / len(cv)) if cv else None
-    metrics = [("n_train", float(acc.get("train", (0, 0))[1])), ("n_test", float(acc.get("test", (0, 0))[1])),
-               ("train_accuracy", acc.get("train", (None,))[0]), ("test_accuracy", acc.get("test", (None,))[0]),
-               ("test_precision", per[0]), ("test_recall", per[1]), ("test_f1", per[2]), ("cv_mean", mean),
-               ("cv_std", std)]
-    return spark.createDataFrame(metrics, "metric string, value double")
+    return forest.quality_metrics(pred, "classification",
+                                  forest.cross_validate(train.drop("split"), "classification", "employee_id"))
 
 
 def significant_features(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:

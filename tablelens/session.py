@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -32,10 +33,17 @@ def work_root(spark: SparkSession) -> str:
 
 
 # Bumped whenever a job changes what it keeps in its folder, so output of an older layout is never reused.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs: reruns over the same inputs find their own output."""
     digest = hashlib.sha1("\u0000".join((LAYOUT_VERSION,) + inputs).encode()).hexdigest()[:12]
     return os.path.join(work_root(spark), "tablelens", job, digest)
+
+
+def input_version(table: DataFrame) -> str:
+    """A digest of the files a stored table consists of; it changes when files are added, removed or rewritten."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{found[0]}-{found[1]}"

@@ -6,9 +6,9 @@ resumes where it stopped.  Sinks write each micro-batch into a partition
 named by its batch id with dynamic partition overwrite: a batch replayed
 after a failure replaces its own output instead of adding to it.
 
-Aggregating streams emit per-batch partial aggregates (or signed deltas from
-keyed state) and readers sum them, so no stream needs chained stateful
-aggregations or unbounded state.
+Aggregating streams keep per-batch partial results and readers combine them,
+so no stream needs chained stateful aggregations, a watermark that drops late
+rows, or state that grows in memory.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 
@@ -36,22 +37,32 @@ def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
-def batch_writer(path: str, transform=None):
-    """A ``foreachBatch`` function writing each (transformed) batch into its own batch-id partition."""
+def batch_writer(path: str, transform=None, once_by: list[str] | None = None):
+    """A ``foreachBatch`` function writing each (transformed) batch into its own batch-id partition.
+
+    With ``once_by``, rows whose key an earlier batch has written are left out.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
+        if once_by:
+            out = out.dropDuplicates(once_by)
+            if batch_id > 0:
+                schema = T.StructType(out.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+                written = out.sparkSession.read.schema(schema).parquet(path).where(F.col(BATCH_COL) < batch_id)
+                written = written.select(*[F.col(k).alias(f"_{k}") for k in once_by])
+                same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in once_by]
+                out = out.join(written, same, "left_anti")
         (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
 
     return write
 
 
-def run_to_end(stream: DataFrame, job_folder: str, transform=None, output_mode: str = "append") -> str:
+def run_to_end(stream: DataFrame, job_folder: str, transform=None, once_by: list[str] | None = None) -> str:
     """Process everything available now (resuming from the checkpoint) and return the output table path."""
     out = os.path.join(job_folder, "table")
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", os.path.join(job_folder, "checkpoint"))
-             .foreachBatch(batch_writer(out, transform)).trigger(availableNow=True).start())
+    query = (stream.writeStream.option("checkpointLocation", os.path.join(job_folder, "checkpoint"))
+             .foreachBatch(batch_writer(out, transform, once_by)).trigger(availableNow=True).start())
     query.awaitTermination()
     return out

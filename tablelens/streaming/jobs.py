@@ -2,28 +2,11 @@
 
 from __future__ import annotations
 
-import datetime
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.session import job_dir
-from tablelens.streaming.feeds import BATCH_COL, parquet_stream, run_to_end
-
-# How far behind the newest arrival a re-delivered report may still arrive.
-REDELIVERY_DELAY = "1 day"
-# Reports whose event is more than this before their arrival are late and ignored.
-LATENESS = datetime.timedelta(days=7)
-
-
-EVENT_COL = "_event_time"
-
-
-def _with_event_time(stream: DataFrame, column: str) -> DataFrame:
-    """Watermarks need a zoned timestamp; the feeds store local times without zone."""
-    return stream.withColumn(EVENT_COL, F.col(column).cast("timestamp"))
+from tablelens.streaming.feeds import parquet_stream, run_to_end
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -34,15 +17,12 @@ def stream_dedupe_incidents(spark: SparkSession, tables_dir: str, out_dir: str |
                             glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each distinct report version (incident_id, received_at) passed on once; re-deliveries dropped.
 
-    Dedup state is kept per version until the arrival-time watermark passes
-    it; a re-delivery later than that is older than the watermark and is
-    dropped as late, which is also correct.
+    A version is new unless the output of an earlier batch holds it, so nothing
+    is lost or repeated, however late or out of order a file arrives.
     """
     folder = out_dir or job_dir(spark, "stream_dedupe_incidents", tables_dir)
-    stream = (_with_event_time(parquet_stream(spark, tables_dir, "incidents", max_files, glob), "received_at")
-              .withWatermark(EVENT_COL, REDELIVERY_DELAY)
-              .dropDuplicatesWithinWatermark(["incident_id", "received_at"]))
-    out = run_to_end(stream, folder, transform=lambda b: b.drop(EVENT_COL))
+    stream = parquet_stream(spark, tables_dir, "incidents", max_files, glob)
+    out = run_to_end(stream, folder, once_by=["incident_id", "received_at"])
     return _read(spark, out).select(*_INCIDENT_COLUMNS)
 
 
@@ -68,67 +48,9 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str, out_dir: str |
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("n_missing").cast("long").alias("n_missing"))
 
 
-STATE_SCHEMA = ("incident_id bigint, received_at timestamp_ntz, site string, day date, impact double, "
-                "impact_kind int")
-# impact_kind: 0 missing (null), 1 a number, 2 NaN.  NaN is kept apart so that a superseded NaN can be retracted.
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select("site", "day", F.lit(sign).cast("long").alias("d_incidents"),
-                       F.when(F.col("impact_kind") == 1, F.col("impact") * sign).otherwise(0.0).alias("d_impact"),
-                       (F.col("impact_kind") != 0).cast("long") * sign,
-                       (F.col("impact_kind") == 2).cast("long") * sign) \
-        .toDF("site", "day", "d_incidents", "d_impact", "d_impact_n", "d_impact_nan")
-
-
-def _site_day_batch(folder: str):
-    """``foreachBatch`` step: merge the batch into the keyed state and write the signed contribution changes.
-
-    State version ``b`` (latest counting version per incident, plus the
-    arrival high-water mark) is derived only from version ``b - 1`` and batch
-    ``b``, so a replayed batch rewrites exactly the same state and deltas.
-    Incidents whose event day plus the lateness bound is behind the
-    high-water mark can no longer change and leave the state.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state_dir = os.path.join(folder, "state")
-        prev_path = os.path.join(state_dir, f"v={batch_id - 1}")
-        try:
-            prev = spark.read.schema(STATE_SCHEMA).parquet(prev_path) if batch_id > 0 else None
-            mark_prev = spark.read.schema("mark timestamp_ntz").json(
-                os.path.join(state_dir, f"mark={batch_id - 1}")).first()["mark"] if batch_id > 0 else None
-        except AnalysisException:
-            prev, mark_prev = None, None
-        if prev is None:
-            prev = spark.createDataFrame([], STATE_SCHEMA)
-        best = F.max_by(F.struct("received_at", "site", "day", "impact", "impact_kind"), F.col("received_at"))
-        latest = batch.groupBy("incident_id").agg(best.alias("v")).select("incident_id", "v.*")
-        old = prev.alias("o")
-        joined = latest.alias("n").join(old, "incident_id", "left")
-        changed = joined.where(F.col("o.received_at").isNull() | (F.col("n.received_at") > F.col("o.received_at")))
-        added = changed.select("incident_id", *[F.col(f"n.{c}").alias(c) for c in
-                                                ("received_at", "site", "day", "impact", "impact_kind")])
-        removed = changed.where(F.col("o.received_at").isNotNull()).select(
-            "incident_id", *[F.col(f"o.{c}").alias(c) for c in ("received_at", "site", "day", "impact", "impact_kind")])
-        added = added.checkpoint() if spark.sparkContext.getCheckpointDir() else added.cache()
-        deltas = _contributions(added, 1).unionByName(_contributions(removed, -1)).groupBy("site", "day").agg(
-            *[F.sum(c).alias(c) for c in ("d_incidents", "d_impact", "d_impact_n", "d_impact_nan")])
-        (deltas.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(os.path.join(folder, "table")))
-        batch_mark = batch.agg(F.max("received_at")).first()[0]
-        marks = [m for m in (mark_prev, batch_mark) if m is not None]
-        mark = max(marks) if marks else None
-        kept = prev.join(added.select("incident_id"), "incident_id", "left_anti").unionByName(added)
-        if mark is not None:
-            bound = (mark - LATENESS - datetime.timedelta(days=1)).date()
-            kept = kept.where(F.col("day") >= F.lit(bound))
-        kept.write.mode("overwrite").parquet(os.path.join(state_dir, f"v={batch_id}"))
-        spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.mode("overwrite").json(
-            os.path.join(state_dir, f"mark={batch_id}"))
-
-    return process
+def _latest_by_incident(rows: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct("received_at", "site", "day", "impact"), F.col("received_at"))
+    return rows.groupBy("incident_id").agg(best.alias("_v")).select("incident_id", "_v.*")
 
 
 def stream_impact_by_site_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -136,57 +58,46 @@ def stream_impact_by_site_day(spark: SparkSession, tables_dir: str, out_dir: str
     """Daily Monetary_Impact per site by event day: each incident once, in its latest on-time version.
 
     A version counts when it arrives at most seven days after its event.
-    Each micro-batch merges into a keyed state table (one version per
-    incident, pruned to the lateness window) and appends the signed change of
-    every (site, day) total; readers sum the changes.
+    Each micro-batch keeps the latest version it saw of each incident, with
+    the few columns that count; readers take the latest of those and add up.
+    So files may arrive in any order, and no state is rewritten per batch.
     """
     folder = out_dir or job_dir(spark, "stream_impact_by_site_day", tables_dir)
     src = parquet_stream(spark, tables_dir, "incidents", max_files, glob)
     on_time = src.where(F.col("occurred_at").isNotNull()
                         & (F.col("received_at") <= F.col("occurred_at") + F.expr("INTERVAL 7 DAYS")))
-    kind = F.when(F.col("Monetary_Impact").isNull(), 0).when(F.isnan("Monetary_Impact"), 2).otherwise(1)
     rows = on_time.select("incident_id", "received_at", F.upper(F.trim("site_code")).alias("site"),
-                          F.to_date("occurred_at").alias("day"), F.col("Monetary_Impact").alias("impact"),
-                          kind.alias("impact_kind"))
-    query = (rows.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
-             .foreachBatch(_site_day_batch(folder)).trigger(availableNow=True).start())
-    query.awaitTermination()
-    agg = _read(spark, os.path.join(folder, "table")).groupBy("site", "day").agg(
-        F.sum("d_incidents").alias("n_incidents"), F.sum("d_impact").alias("_impact"),
-        F.sum("d_impact_n").alias("_impact_n"), F.sum("d_impact_nan").alias("_impact_nan"))
-    total = F.when(F.col("_impact_nan") > 0, F.lit(float("nan"))).when(F.col("_impact_n") > 0, F.col("_impact"))
-    return agg.where(F.col("n_incidents") > 0).select(
-        "site", "day", F.col("n_incidents").cast("long"), total.alias("total_impact"))
-
-
-def _daily_partials(batch: DataFrame) -> DataFrame:
-    is_cls = F.col("task") == "classification"
-    labelled = is_cls & F.col("actual_label").isNotNull() & F.col("predicted_label").isNotNull()
-    valued = ~is_cls & F.col("actual_value").isNotNull() & F.col("predicted_value").isNotNull()
-    return batch.groupBy("model_id", F.to_date("scored_at").alias("day")).agg(
-        F.count_if(labelled).alias("n_cls"),
-        F.count_if(labelled & (F.col("actual_label") == F.col("predicted_label"))).alias("n_correct"),
-        F.count_if(valued).alias("n_reg"),
-        F.sum(F.when(valued, F.pow(F.col("predicted_value") - F.col("actual_value"), 2))).alias("sse"))
+                          F.to_date("occurred_at").alias("day"), F.col("Monetary_Impact").alias("impact"))
+    out = run_to_end(rows, folder, transform=_latest_by_incident)
+    return _latest_by_incident(_read(spark, out)).groupBy("site", "day").agg(
+        F.count(F.lit(1)).alias("n_incidents"), F.sum("impact").alias("total_impact"))
+
+
+_SCORE_COLUMNS = ["score_id", "model_id", "task", "scored_at", "actual_label", "predicted_label", "actual_value",
+                  "predicted_value"]
 
 
 def daily_model_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Per model and scoring day: accuracy (classifiers) or RMSE (regressors), repeated score ids once."""
+    """Per model and scoring day: accuracy (classifiers) or RMSE (regressors), repeated score ids once.
+
+    Each micro-batch keeps its scores, each id once; ids repeated in later
+    batches are removed on reading.  So no score is too late to count.
+    """
     folder = out_dir or job_dir(spark, "daily_model_accuracy", tables_dir)
-    stream = (_with_event_time(parquet_stream(spark, tables_dir, "scored_rows", max_files, glob), "scored_at")
-              .withWatermark(EVENT_COL, REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["score_id"]))
-    out = run_to_end(stream, folder, transform=_daily_partials)
-    t = _read(spark, out).groupBy("model_id", "day").agg(
-        F.sum("n_cls").alias("n_cls"), F.sum("n_correct").alias("n_correct"), F.sum("n_reg").alias("n_reg"),
-        F.sum("sse").alias("sse"))
-    cls = t.where(F.col("n_cls") > 0).select("model_id", "day", F.lit("accuracy").alias("metric"),
-                                             F.col("n_cls").cast("long").alias("n"),
-                                             (F.col("n_correct") / F.col("n_cls")).alias("value"))
-    reg = t.where(F.col("n_reg") > 0).select("model_id", "day", F.lit("rmse").alias("metric"),
-                                             F.col("n_reg").cast("long").alias("n"),
-                                             F.sqrt(F.col("sse") / F.col("n_reg")).alias("value"))
-    return cls.unionByName(reg)
+    stream = parquet_stream(spark, tables_dir, "scored_rows", max_files, glob).select(*_SCORE_COLUMNS)
+    out = run_to_end(stream, folder, transform=lambda batch: batch.dropDuplicates(["score_id"]))
+    is_cls = F.col("task") == "classification"
+    labelled = is_cls & F.col("actual_label").isNotNull() & F.col("predicted_label").isNotNull()
+    valued = ~is_cls & F.col("actual_value").isNotNull() & F.col("predicted_value").isNotNull()
+    metric = F.when(labelled, "accuracy").when(valued, "rmse")
+    error = F.when(labelled, (F.col("actual_label") == F.col("predicted_label")).cast("double")).otherwise(
+        F.pow(F.col("predicted_value") - F.col("actual_value"), 2))
+    scores = _read(spark, out).dropDuplicates(["score_id"]).where(metric.isNotNull())
+    mean = F.avg("_error")
+    return scores.select("model_id", F.to_date("scored_at").alias("day"), metric.alias("metric"), error.alias("_error")) \
+        .groupBy("model_id", "day", "metric").agg(
+            F.count(F.lit(1)).alias("n"), F.when(F.col("metric") == "rmse", F.sqrt(mean)).otherwise(mean).alias("value"))
 
 
 _INCIDENT_COLUMNS = ["incident_id", "received_at", "status", "Monetary_Impact", "occurred_at", "site_code", "asset_tag",

@@ -9,23 +9,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tablelens.plans import analysis
+from tablelens.session import job_dir
 
 
-def _write_tables(folder: str) -> None:
+def _write_tables(folder: str, target: str = "performance_score") -> None:
     # Made-up employee upload with a planted signal: the score follows experience.
-    lines = ["age,income,education,experience,department,performance_score"]
+    lines = ["age,income,education,experience,department,performance_score,senior"]
     for i in range(120):
         exp = i % 30
         score = "Good" if exp > 15 else ("Average" if exp > 5 else "Poor")
         edu = ["Bachelor", "Master", "PhD", "NA"][i % 4]
-        lines.append(f"{22 + exp},{30000 + 1500 * exp + (i % 7) * 100},{edu},{exp}.0,Dept{i % 3},{score}")
+        lines.append(f"{22 + exp},{30000 + 1500 * exp + (i % 7) * 100},{edu},{exp}.0,Dept{i % 3},{score},{'yes' if exp > 15 else 'no'}")
     body = ("\n".join(lines) + "\n").encode()
     now = datetime.datetime(2025, 1, 1)
     pq.write_table(pa.table({"upload_id": [1, 2], "file_name": ["staff.csv", "broken.xls"],
                              "uploaded_at": [now, now], "size_bytes": [len(body), 3],
                              "body": [body, b"\x00\x01\x02"]}), os.path.join(folder, "uploads.parquet"))
     pq.write_table(pa.table({"request_id": [10, 10, 11], "submitted_at": [now, now, now], "upload_id": [1, 1, 2],
-                             "target_column": ["performance_score", "performance_score", "x"],
+                             "target_column": [target, target, "x"],
                              "drop_columns": [["department", "unknown"], ["department", "unknown"], None]}),
                    os.path.join(folder, "analysis_requests.parquet"))
     plan_type = pa.struct([("column", pa.string()), ("bins", pa.list_(pa.float64())), ("labels", pa.list_(pa.string()))])
@@ -47,3 +48,29 @@ def test_every_stage_runs_and_counts_round_trip(spark, scratch_dir):
     stages = {s for s, _ in out}
     assert {"audit", "clean", "explore", "features", "model", "attribute", "test"} <= stages
     assert out[("features", "features")]["n_rows"] == 4
+
+
+def _report(spark, folder: str, name: str) -> list:
+    return spark.read.json(os.path.join(job_dir(spark, "analyze_dataset", folder), name)).collect()
+
+
+def test_two_classes_get_ttests_and_full_scores(spark, scratch_dir):
+    _write_tables(scratch_dir, "senior")
+    out = analysis.analyze_request(spark, scratch_dir).collect()
+    assert all(r["status"] == "ok" for r in out), [r for r in out if r["status"] != "ok"]
+    tests = {r["feature"]: r["significant"] for r in _report(spark, scratch_dir, "welch_ttest")}
+    assert tests["experience"] and tests["income"]
+    cells = _report(spark, scratch_dir, "confusion_matrix")
+    scores = {r["metric"]: r["value"] for r in _report(spark, scratch_dir, "model_scores") if "value" in r}
+    assert len(cells) == 4 and sum(r["n"] for r in cells) == scores["n_test"] == 24
+    assert scores["test_accuracy"] == sum(r["n"] for r in cells if r["actual"] == r["predicted"]) / 24
+    assert scores["cv_mean"] > 0.9
+
+
+def test_numeric_target_reports_planted_leak(spark, scratch_dir):
+    _write_tables(scratch_dir, "experience")
+    out = analysis.analyze_request(spark, scratch_dir).collect()
+    assert all(r["status"] == "ok" for r in out), [r for r in out if r["status"] != "ok"]
+    leaks = {r["column_name"] for r in _report(spark, scratch_dir, "quality_audit") if r["leak"]}
+    assert leaks == {"age", "income"}  # both are made from experience
+    assert _report(spark, scratch_dir, "target_correlations")

@@ -14,8 +14,10 @@ from tablelens.plans import incident_state
 from tablelens.streaming import jobs
 
 
-def _split_feed(tables: str, name: str, order: str, folder: str, parts: int) -> list[str]:
-    table = pq.read_table(os.path.join(tables, f"{name}.parquet")).sort_by(order)
+def _split_feed(tables: str, name: str, order: str | None, folder: str, parts: int) -> list[str]:
+    table = pq.read_table(os.path.join(tables, f"{name}.parquet"))
+    if order:
+        table = table.sort_by(order)
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -30,6 +32,9 @@ def _split_feed(tables: str, name: str, order: str, folder: str, parts: int) ->
     ("stream_dedupe_incidents", "incidents", "received_at"),
     ("stream_quality_monitor", "incidents", "received_at"),
     ("daily_model_accuracy", "scored_rows", "scored_at"),
+    ("daily_model_accuracy", "scored_rows", None),
+    ("stream_impact_by_site_day", "incidents", "incident_id"),
+    ("stream_dedupe_incidents", "incidents", "incident_id"),
 ])
 def test_stream_restarted_with_new_files_matches_batch(spark, tables, scratch_dir, job, name, order):
     feed = os.path.join(scratch_dir, "feed")
@@ -66,3 +71,19 @@ def test_merge_is_order_free_and_replay_safe(spark, tables, scratch_dir):
     compare(forward.current().select(*incident_state.ALL_COLUMNS), tables, incident_state.UPSERT_INCIDENT_VERSIONS_SQL)
     total = sum(c["inserted"] for c in forward.commits())
     assert total == feed.select("incident_id").distinct().count()
+
+
+def test_files_added_to_the_feed_are_merged_once(spark, tables, scratch_dir):
+    feed = os.path.join(scratch_dir, "incidents.parquet")
+    os.makedirs(feed)
+    parts = _split_feed(tables, "incidents", "incident_id", scratch_dir, 3)
+    for count in (1, 3):
+        for p in parts[:count]:
+            if os.path.exists(p):
+                os.rename(p, os.path.join(feed, os.path.basename(p)))
+        table = incident_state.merge_incident_files(spark, scratch_dir, os.path.join(scratch_dir, "state"))
+        assert table.current().count() == spark.read.parquet(feed).select("incident_id").distinct().count()
+    compare(table.current().select(*incident_state.ALL_COLUMNS), tables, incident_state.UPSERT_INCIDENT_VERSIONS_SQL)
+    again = incident_state.merge_incident_files(spark, scratch_dir, os.path.join(scratch_dir, "state"))
+    assert again.version() == 2
+    assert sum(c["inserted"] for c in again.commits()) == again.current().count()
