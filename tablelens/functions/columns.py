@@ -7,6 +7,7 @@ helpers here build Column expressions that callers put into a single
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,16 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, with ``_2``, ``_3`` and so on after those that repeat an earlier one, whatever their case."""
+    taken, out = set(), []
+    for name in names:
+        tries = itertools.chain([name], (f"{name}_{i}" for i in itertools.count(2)))
+        out.append(next(x for x in tries if x.lower() not in taken))
+        taken.add(out[-1].lower())
+    return out
+
+
 def kind_of(dtype: T.DataType) -> str:
     """The analysis kind of a Spark type: numeric, categorical, datetime, boolean or other."""
     if isinstance(dtype, T.NumericType):

@@ -112,8 +112,8 @@ def qualifying_quantiles(df: DataFrame, names: list[str], min_distinct: int = 11
     """Fitted quantiles (rows of ``column_name, position, m, n_distinct, q0, ...``) of the numeric columns
     with at least ``min_distinct`` distinct present values, in column order.
 
-    The exact distinct counts are needed for the threshold anyway, so they
-    also size the quantile method; the result is one small row per column.
+    The distinct counts are needed for the threshold anyway, so they also size
+    the quantile method; the result is one small row per column.
     """
     ndv = ndv if ndv is not None else numeric_distinct(df, names)
     chosen = [n for n in names if ndv.get(n, 0) >= min_distinct]
@@ -125,10 +125,23 @@ def qualifying_quantiles(df: DataFrame, names: list[str], min_distinct: int = 11
     return [dict(by_name[n], position=names.index(n), n_distinct=ndv[n]) for n in chosen if n in by_name]
 
 
+# Distinct values up to which ``numeric_distinct`` is exact.
+EXACT_DISTINCT = 1000
+
+
 def numeric_distinct(df: DataFrame, names: list[str]) -> dict[str, int]:
-    """Exact distinct present values per numeric column (NaN missing), fetched as a small dict."""
-    return {r["column_name"]: r["n_distinct"] for r in
-            distinct_counts(df.select(*[as_double(df, n).alias(n) for n in names]), names).collect()}
+    """Distinct present values per numeric column (NaN missing): exact for few values, an estimate for many.
+
+    One pass estimates all columns.  Only those with about ``EXACT_DISTINCT`` values or fewer are counted, so
+    thresholds far below that are decided exactly without shuffling the values of the others.
+    """
+    if not names:
+        return {}
+    values = df.select(*[as_double(df, n).alias(n) for n in names])
+    found = dict(zip(names, values.agg(*[F.approx_count_distinct(col(n)).alias(f"_d{i}")
+                                         for i, n in enumerate(names)]).first()))
+    few = [n for n in names if found[n] <= EXACT_DISTINCT]
+    return found | {r["column_name"]: r["n_distinct"] for r in distinct_counts(values.select(*map(col, few)), few).collect()}
 
 
 def fence_values(rows: list, factor: float = 1.5) -> dict[str, tuple[float, float]]:

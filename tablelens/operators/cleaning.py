@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import CLEAN_AGE_RANGE, as_double, col
 from tablelens.functions.stats import interpolated_quantiles, to_long
-from tablelens.operators.audit import fence_values, qualifying_quantiles
+from tablelens.operators.audit import fence_values, outlier_counts, qualifying_quantiles
 
 # A decimal number after trimming spaces: sign, digits with an optional point
 # and fraction (or a point and fraction), optional exponent; or inf/infinity.
@@ -119,25 +119,22 @@ def iqr_fences(df: DataFrame, names: list[str], factor: float = 1.5, min_distinc
     return fence_values(qualifying_quantiles(df, names, min_distinct), factor)
 
 
+def clip_to_fences(df: DataFrame, names: list[str], fence_map: dict) -> DataFrame:
+    """The columns as double, values outside a column's fences moved to the nearer one; missing stays missing."""
+    exprs = {n: col(n).cast("double") for n in names}
+    for n in set(names) & set(fence_map):
+        (lo, hi), v = fence_map[n], as_double(df, n)
+        exprs[n] = F.when(v < lo, F.lit(lo)).when(v > hi, F.lit(hi)).otherwise(exprs[n])
+    return df.withColumns(exprs)
+
+
 def cap_outliers(df: DataFrame, names: list[str], step: str = "cap", fence_map: dict | None = None) -> Step:
     """Clip columns with more than 10 distinct values to their fences; missing stays missing."""
     spark = df.sparkSession
     fence_map = iqr_fences(df, names) if fence_map is None else fence_map
-    exprs, counts = {}, []
-    for n in names:
-        v = as_double(df, n)
-        if n in fence_map:
-            lo, hi = fence_map[n]
-            exprs[n] = F.when(v < lo, F.lit(lo)).when(v > hi, F.lit(hi)).otherwise(col(n).cast("double"))
-            counts.append((n, F.count_if((v < lo) | (v > hi))))
-        else:
-            exprs[n] = col(n).cast("double")
-    out = df.withColumns(exprs)
-    rows = []
-    if counts:
-        agg = df.agg(*[c.alias(f"_c{i}") for i, (_, c) in enumerate(counts)]).first()
-        rows = [(step, n, "iqr_cap", None, None, int(agg[i])) for i, (n, _) in enumerate(counts) if agg[i]]
-    return Step(out, _report(spark, rows))
+    rows = [(step, n, "iqr_cap", None, None, capped)
+            for n, capped in outlier_counts(df, {n: fence_map[n] for n in names if n in fence_map}).items() if capped]
+    return Step(clip_to_fences(df, names, fence_map), _report(spark, rows))
 
 
 def fence_report(df: DataFrame, names: list[str], fence_map: dict) -> DataFrame:
@@ -167,10 +164,11 @@ def numeric_parse_rates(df: DataFrame, names: list[str], threshold: float = 0.8)
         "converted", F.col("n_parsed") > threshold * F.col("n_present"))
 
 
-def coerce_numeric(df: DataFrame, names: list[str], step: str = "coerce", threshold: float = 0.8) -> Step:
+def coerce_numeric(df: DataFrame, names: list[str], step: str = "coerce", threshold: float = 0.8,
+                   rates: list | None = None) -> Step:
     """Convert text columns whose values mostly parse as numbers to double; the rest become null."""
     spark = df.sparkSession
-    rates = numeric_parse_rates(df, names, threshold).collect()
+    rates = numeric_parse_rates(df, names, threshold).collect() if rates is None else rates
     converted = [r for r in rates if r["converted"]]
     out = df.withColumns({r["column_name"]: to_number(col(r["column_name"])) for r in converted}) if converted else df
     rows = [(step, r["column_name"], "to_numeric", None, None, int(r["n_present"] - r["n_parsed"]))

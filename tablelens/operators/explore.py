@@ -139,12 +139,14 @@ def skew_label(s):
 
 
 def skewness_table(df: DataFrame, names: list[str]) -> DataFrame:
-    """Corrected skewness, present count and distinct count of each numeric column."""
+    """Corrected skewness, present count and distinct count (see ``numeric_distinct``) of each numeric column."""
     long_df = to_long(df, names)
     m = F.count("value")
     sk = long_df.groupBy("column_name").agg(m.alias("m"), corrected_skewness(m, F.skewness("value")).alias("skewness"))
-    ndv = distinct_counts(df.select(*[as_double(df, n).alias(n) for n in names]), names)
-    return ndv.join(sk, "column_name", "left")
+    ndv = numeric_distinct(df, names)
+    counted = df.sparkSession.createDataFrame([(n, i, ndv[n]) for i, n in enumerate(names)],
+                                              "column_name string, position int, n_distinct bigint")
+    return F.broadcast(counted).join(sk, "column_name", "left")
 
 
 def skew_profile(df: DataFrame, names: list[str]) -> DataFrame:

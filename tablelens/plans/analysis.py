@@ -42,7 +42,7 @@ def load_upload(spark: SparkSession, upload_rows: DataFrame) -> DataFrame:
                     yield from pq.read_table(io.BytesIO(body.as_py())).to_batches()
 
         return upload_rows.select("body").mapInArrow(run, ddl)
-    cells = uploads.with_column_types(uploads.upload_cells(upload_rows, (fmt,)))
+    cells = uploads.upload_cells(upload_rows, (fmt,))
     types = {r["column_name"]: r["column_type"] for r in cells.select("column_name", "column_type").distinct().collect()}
     wide = cells.groupBy("row_no").pivot("column_name", header).agg(F.first("value"))
     return wide.select(*[col(h).try_cast(types.get(h, "string")).alias(h) for h in header])

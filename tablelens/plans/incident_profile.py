@@ -8,10 +8,14 @@ reads the feed as stored, repeats included.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import audit, explore
+from tablelens.operators.modeling import high_cardinality_columns
+from tablelens.session import run_dir
 from tablelens.sources.tables import read_table
 
 TARGET_REGRESSION = "Monetary_Impact"
@@ -183,11 +187,18 @@ LEAKAGE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
     for c in STRING_COLUMNS if c != TARGET_CLASSES)
 
 
-def drop_high_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text incident columns (target aside) with more than 50 distinct values, dropped before encoding."""
-    from tablelens.operators.modeling import high_cardinality_columns
+def drop_high_cardinality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Text incident columns (target aside) with more than 50 distinct values, dropped before encoding.
+
+    The incidents without those columns are written to ``incidents`` in ``out_dir``, which is a new folder of the run
+    unless given.
+    """
     df = incidents(spark, tables_dir)
-    return high_cardinality_columns(df, [c for c in STRING_COLUMNS if c != TARGET_CLASSES])
+    found = high_cardinality_columns(df, [c for c in STRING_COLUMNS if c != TARGET_CLASSES])
+    dropped = found.collect()
+    df.drop(*[r["column_name"] for r in dropped]).write.parquet(
+        os.path.join(out_dir or run_dir(spark, "drop_high_cardinality", tables_dir), "incidents"))
+    return spark.createDataFrame(dropped, found.schema)
 
 
 DROP_HIGH_CARDINALITY_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +17,27 @@ from tablelens.plans.incident_profile import (
     incidents,
 )
 from tablelens.plans.staff_profile import staff
+from tablelens.session import run_dir
 
+ROW_CAP = 200_000
 
 
 def site_key():
     """Site code trimmed and upper-cased, which merges its dirty spellings."""
     return F.upper(F.trim(F.col("site_code")))
 
-ROW_CAP = 200_000
-
 
-def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per text incidents column: values present, values that parse as numbers, and whether it converts."""
-    return cleaning.numeric_parse_rates(incidents(spark, tables_dir), STRING_COLUMNS)
+def coerce_numeric(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per text incidents column: values present, values that parse as numbers, and whether it converts.
 
-
-def coerce_numeric_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incidents table with its mostly-numeric text columns converted to double."""
-    return cleaning.coerce_numeric(incidents(spark, tables_dir), STRING_COLUMNS).df
+    The incidents with the converted columns as double are written to ``incidents`` in ``out_dir``, which is a new
+    folder of the run unless given.
+    """
+    df, out_dir = incidents(spark, tables_dir), out_dir or run_dir(spark, "coerce_numeric", tables_dir)
+    rates = cleaning.numeric_parse_rates(df, STRING_COLUMNS)
+    decided = rates.collect()
+    cleaning.coerce_numeric(df, STRING_COLUMNS, rates=decided).df.write.parquet(os.path.join(out_dir, "incidents"))
+    return spark.createDataFrame(decided, rates.schema)
 
 
 _NUMBER_SQL = r"regexp_full_match(trim({c}), '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)')"
@@ -50,24 +55,21 @@ def _date_candidates(df: DataFrame, text_columns: list[str]) -> list[str]:
     return [c for c in text_columns if has_date_term(c) and c not in numeric]
 
 
-def coerce_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For date-named text columns of staff and incidents: best date format, parse counts and the decision."""
-    out = None
-    for name, df in (("staff", staff(spark, tables_dir)), ("incidents", incidents(spark, tables_dir))):
-        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        rates = cleaning.date_parse_rates(df, _date_candidates(df, text)).select(
-            F.lit(name).alias("table_name"), "column_name", "best_format", "n_present", "n_parsed", "converted")
-        out = rates if out is None else out.unionByName(rates)
-    return out
+def coerce_datetime(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For date-named text columns of staff and incidents: best date format, parse counts and the decision.
 
-
-def coerce_datetime_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Staff and incidents with their mostly-date text columns converted to timestamps."""
-    result = {}
+    Both tables, the converted columns as timestamps, are written under their names to ``out_dir``, which is a new
+    folder of the run unless given.
+    """
+    out_dir, out = out_dir or run_dir(spark, "coerce_datetime", tables_dir), []
     for name, df in (("staff", staff(spark, tables_dir)), ("incidents", incidents(spark, tables_dir))):
         text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        result[name] = cleaning.coerce_datetime(df, _date_candidates(df, text)).df
-    return result
+        names = _date_candidates(df, text)
+        rates = cleaning.date_parse_rates(df, names).collect()
+        cleaning.coerce_datetime(df, names, rates=rates).df.write.parquet(os.path.join(out_dir, name))
+        out += [(name, r["column_name"], r["best_format"], r["n_present"], r["n_parsed"], r["converted"]) for r in rates]
+    return spark.createDataFrame(out, "table_name string, column_name string, best_format string, n_present bigint, "
+                                      "n_parsed bigint, converted boolean")
 
 
 def _date_sql(table: str, c: str) -> str:
@@ -85,18 +87,17 @@ def _date_sql(table: str, c: str) -> str:
 COERCE_DATETIME_SQL = _date_sql("staff", "hire_date") + "\nUNION ALL\n" + _date_sql("incidents", "closed_date")
 
 
-def fix_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Negative values made positive in incident columns named as non-negative quantities."""
-    df = incidents(spark, tables_dir)
-    names = [c for c in NUMERIC + ["incident_id"] if has_positive_term(c) and not is_age_name(c)]
-    return cleaning.fix_negatives(df, names).df.select("incident_id", "received_at", "duration_hours", "affected_count")
-
+def fix_negatives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Negative values made positive in incident columns named as non-negative quantities.
 
-def fix_negatives_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per affected incidents column the values changed."""
-    df = incidents(spark, tables_dir)
-    names = [c for c in NUMERIC if has_positive_term(c) and not is_age_name(c)]
-    return cleaning.fix_negatives(df, names).report.select("column_name", "cells")
+    The number of values changed per column (column_name, cells) is written to ``report`` in ``out_dir``, which is a
+    new folder of the run unless given.
+    """
+    names = [c for c in NUMERIC + ["incident_id"] if has_positive_term(c) and not is_age_name(c)]
+    fixed = cleaning.fix_negatives(incidents(spark, tables_dir), names)
+    fixed.report.select("column_name", "cells").write.json(
+        os.path.join(out_dir or run_dir(spark, "fix_negatives", tables_dir), "report"))
+    return fixed.df.select("incident_id", "received_at", "duration_hours", "affected_count")
 
 
 FIX_NEGATIVES_SQL = """
@@ -105,17 +106,20 @@ SELECT incident_id, received_at, CASE WHEN duration_hours < 0 THEN -duration_hou
 """
 
 
-def remove_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incident feed with exact repeated rows collapsed to one."""
-    return cleaning.remove_duplicates(incidents(spark, tables_dir)).df
-
+def remove_duplicates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The incident feed with exact repeated rows collapsed to one.
 
-def remove_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows before and after removing exact repeats, and rows removed."""
-    df = incidents(spark, tables_dir)
-    before = df.agg(F.count(F.lit(1))).scalar()
-    after = df.dropDuplicates().agg(F.count(F.lit(1)).alias("rows_after"))
-    return after.select(before.alias("rows_before"), "rows_after", (before - F.col("rows_after")).alias("rows_removed"))
+    The table is written to ``incidents``, and its row counts (rows_before, rows_after, rows_removed) to ``report``,
+    in ``out_dir``, which is a new folder of the run unless given.
+    """
+    df, out_dir = incidents(spark, tables_dir), out_dir or run_dir(spark, "remove_duplicates", tables_dir)
+    path = os.path.join(out_dir, "incidents")
+    df.dropDuplicates().write.parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    before, after = df.count(), kept.count()
+    (spark.createDataFrame([(before, after, before - after)], "rows_before bigint, rows_after bigint, rows_removed bigint")
+     .write.json(os.path.join(out_dir, "report")))
+    return kept
 
 
 REMOVE_DUPLICATES_SQL = "SELECT DISTINCT * FROM incidents"
@@ -123,7 +127,22 @@ REMOVE_DUPLICATES_SQL = "SELECT DISTINCT * FROM incidents"
 
 def row_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 200,000 incident rows by arrival (received_at, then incident_id), all columns."""
-    return incidents(spark, tables_dir).orderBy("received_at", "incident_id").limit(ROW_CAP)
+    return first_arrivals(incidents(spark, tables_dir), ROW_CAP)
+
+
+def first_arrivals(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows by received_at and incident_id, rows without a time first.
+
+    Counts per day tell which days are kept whole; only the rows of the day on which the limit falls are sorted.
+    """
+    day = F.coalesce(F.unix_date(F.col("received_at").cast("date")), F.lit(-(1 << 31)))
+    before = 0
+    for r in df.groupBy(day.alias("day")).count().orderBy("day").collect():
+        if before + r["count"] > n:
+            last = df.where(day == r["day"]).orderBy("received_at", "incident_id").limit(n - before)
+            return df.where(day < r["day"]).unionByName(last)
+        before += r["count"]
+    return df
 
 
 ROW_CAP_SQL = "SELECT * FROM incidents ORDER BY received_at, incident_id LIMIT 200000"

@@ -53,14 +53,23 @@ def quality_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(cleaned.rows_after).cast("long").alias("rows_after"))
 
 
-def audit_staff_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality audit of raw staff with target performance_score: one row per column but employee_id."""
-    return pipeline.audit_columns(staff(spark, tables_dir), TARGET, exclude=["employee_id"])
+AUDIT_SCHEMA = ("column_name string, kind string, n_missing bigint, missing_pct double, n_distinct bigint, "
+                "outliers bigint, violations bigint, leak boolean, run_id string")
 
 
-def staff_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table-level counts of the staff audit: rows, columns and exact repeats."""
-    return pipeline.table_counts(staff(spark, tables_dir))
+def audit_staff_quality(spark: SparkSession, tables_dir: str, run_id: str = "staff-audit",
+                        out_dir: str | None = None) -> DataFrame:
+    """Quality audit of raw staff with target performance_score: one row per column but employee_id.
+
+    The report is stored in ``quality`` and the table's counts (rows, columns, duplicate_rows, duplicate_pct) in
+    ``tables``, both partitioned by run id, so that a repeated run replaces only its own rows.
+    """
+    out_dir, df = out_dir or job_dir(spark, "staff_audit", tables_dir), staff(spark, tables_dir)
+    report = pipeline.audit_columns(df, TARGET, exclude=["employee_id"])
+    for name, part in (("quality", report), ("tables", pipeline.table_counts(df))):
+        sinks.write_run_partition(part.withColumn("run_id", F.lit(run_id)), os.path.join(out_dir, name))
+    stored = spark.read.schema(AUDIT_SCHEMA).json(os.path.join(out_dir, "quality"))
+    return stored.where(F.col("run_id") == run_id).drop("run_id")
 
 
 def publish_run_reports(spark: SparkSession, tables_dir: str, run_id: str = "staff-audit",
@@ -74,19 +83,15 @@ def publish_run_reports(spark: SparkSession, tables_dir: str, run_id: str = "sta
     """
     out_dir = out_dir or job_dir(spark, "run_reports", tables_dir)
     started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    report = audit_staff_quality(spark, tables_dir).withColumn("run_id", F.lit(run_id))
-    sinks.write_run_partition(report, os.path.join(out_dir, "quality"), "run_id")
-    counts = staff_table_counts(spark, tables_dir).first()
+    report = audit_staff_quality(spark, tables_dir, run_id, out_dir)
+    counts = (spark.read.schema("rows bigint, columns bigint, run_id string").json(os.path.join(out_dir, "tables"))
+              .where(F.col("run_id") == run_id).first())
     meta = spark.createDataFrame(
         [(run_id, started, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None), counts["rows"],
           counts["columns"])],
         "run_id string, started_at timestamp_ntz, finished_at timestamp_ntz, rows bigint, columns bigint")
     sinks.write_run_partition(meta, os.path.join(out_dir, "runs"), "run_id")
-    stored = spark.read.json(os.path.join(out_dir, "quality"), schema=(
-        "column_name string, kind string, n_missing bigint, missing_pct double, n_distinct bigint, outliers bigint, "
-        "violations bigint, leak boolean, run_id string"))
-    return stored.where(F.col("run_id") == run_id).select(
-        "run_id", "column_name", "kind", "n_missing", "missing_pct", "n_distinct", "outliers", "violations", "leak")
+    return report.select(F.lit(run_id).alias("run_id"), "*")
 
 
 def explore_staff(spark: SparkSession, tables_dir: str) -> DataFrame:

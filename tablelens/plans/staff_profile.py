@@ -6,12 +6,15 @@ copies of a record occur.  Each job takes the folder holding the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col
 from tablelens.functions.stats import interpolated_quantiles, to_long
 from tablelens.operators import audit, cleaning, explore
+from tablelens.session import run_dir
 from tablelens.sources.tables import read_table
 
 TARGET = "performance_score"
@@ -100,16 +103,17 @@ FROM staff
 """
 
 
-def cap_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numeric staff columns clipped to their 1.5 IQR fences, where a column has over 10 distinct values."""
-    df = staff(spark, tables_dir)
-    return cleaning.cap_outliers(df, NUMERIC).df.select("employee_id", *NUMERIC)
-
+def cap_outliers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Numeric staff columns clipped to their 1.5 IQR fences, where a column has over 10 distinct values.
 
-def cap_outliers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per numeric staff column the fences used and the values capped."""
+    The fences and the number of values capped per column (column_name, lower, upper, n_capped) are written to
+    ``report`` in ``out_dir``, which is a new folder of the run unless given.
+    """
     df = staff(spark, tables_dir)
-    return cleaning.fence_report(df, NUMERIC, cleaning.iqr_fences(df, NUMERIC))
+    fitted = cleaning.iqr_fences(df, NUMERIC)
+    cleaning.fence_report(df, NUMERIC, fitted).write.json(
+        os.path.join(out_dir or run_dir(spark, "cap_outliers", tables_dir), "report"))
+    return cleaning.clip_to_fences(df, NUMERIC, fitted).select("employee_id", *NUMERIC)
 
 
 CAP_OUTLIERS_SQL = """

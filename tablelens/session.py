@@ -8,8 +8,10 @@ the session and never invented here.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,12 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(work_root(spark), "tablelens", job, digest)
 
 
+def run_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A new folder for the output of one run of a job; later runs have names that sort after earlier ones."""
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(job_dir(spark, job, tables_dir), f"{now}-{uuid.uuid4().hex[:8]}")
+
+
 def input_version(table: DataFrame) -> str:
     """A digest of the files a stored table consists of; it changes when files are added, removed or rewritten."""
     files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()

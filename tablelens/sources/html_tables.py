@@ -144,25 +144,23 @@ def parse_tables(html: str) -> list[tuple[int, list[str] | None, list[list[str |
     return result
 
 
-def table_rows(pages: DataFrame) -> DataFrame:
-    """One row per data row of every table of every fetched page (status 200, html present)."""
+def table_rows(pages: DataFrame, largest_only: bool = False) -> DataFrame:
+    """One row per data row of every table of every fetched page (status 200, html present).
+
+    With ``largest_only``, of each page only the table with the most data rows, the first one on ties.
+    """
     chosen = pages.where((F.col("status_code") == 200) & F.col("html").isNotNull()).select("page_id", "html")
 
     def run(batches):
         for pdf in batches:
             out = []
             for pid, html in zip(pdf["page_id"], pdf["html"]):
-                for idx, header, rows in parse_tables(html):
+                tables = parse_tables(html)
+                if largest_only and tables:
+                    tables = [max(tables, key=lambda t: len(t[2]))]
+                for idx, header, rows in tables:
                     for i, r in enumerate(rows):
                         out.append((pid, idx, i, header, r))
             yield pd.DataFrame(out, columns=["page_id", "table_idx", "row_idx", "header", "cells"])
 
     return chosen.mapInPandas(run, ROW_SCHEMA)
-
-
-def largest_tables(rows: DataFrame) -> DataFrame:
-    """Rows of each page's table with the most data rows, the first table on ties."""
-    sizes = rows.groupBy("page_id", "table_idx").agg(F.count(F.lit(1)).alias("n"))
-    best = sizes.groupBy("page_id").agg(F.min_by("table_idx", F.struct(-F.col("n"), F.col("table_idx")))
-                                        .alias("table_idx"))
-    return rows.join(best, ["page_id", "table_idx"], "left_semi")

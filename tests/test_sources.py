@@ -91,7 +91,7 @@ def test_status_of_every_kind(spark):
 
 def test_csv_cells_and_types(spark):
     body = b"i,d,s,e\n1, 2.5 ,x,NA\n-3,1e3,7,\n"
-    cells = uploads.with_column_types(uploads.upload_cells(_uploads(spark, [("t.csv", body)]), ("csv",)))
+    cells = uploads.upload_cells(_uploads(spark, [("t.csv", body)]), ("csv",))
     types = {r["column_name"]: r["column_type"] for r in cells.collect()}
     assert types == {"i": "bigint", "d": "double", "s": "string", "e": "double"}
     assert cells.where("column_name = 'e'").where("value is not null").count() == 0
@@ -102,7 +102,7 @@ def test_xlsx_first_sheet_shared_inline_and_sparse(spark):
              ("A4", "inline", "y")]
     second = [("A1", "inline", "other")]
     body = _xlsx([first, second])
-    cells = uploads.with_column_types(uploads.upload_cells(_uploads(spark, [("w.xlsx", body)]), ("xlsx",)))
+    cells = uploads.upload_cells(_uploads(spark, [("w.xlsx", body)]), ("xlsx",))
     rows = sorted((r["row_no"], r["column_name"], r["value"], r["column_type"]) for r in cells.collect())
     assert rows == [(1, "name", "x", "string"), (1, "shared", "1.5", "double"),
                     (2, "name", "y", "string"), (2, "shared", None, "double")]
@@ -143,5 +143,5 @@ def test_largest_table_per_page(spark):
         [(1, 200, "<table><tr><td>a</td></tr><tr><td>b</td></tr></table><table><tr><td>c</td></tr>"
                   "<tr><td>d</td></tr></table>"), (2, 200, "<p>none</p>"), (3, 404, None)],
         "page_id bigint, status_code int, html string")
-    rows = html_tables.largest_tables(html_tables.table_rows(pages)).collect()
+    rows = html_tables.table_rows(pages, largest_only=True).collect()
     assert sorted((r["page_id"], r["table_idx"], r["row_idx"]) for r in rows) == [(1, 0, 0), (1, 0, 1)]
