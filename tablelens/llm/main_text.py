@@ -139,6 +139,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 
 def main_text(page: str | None) -> str:
+    """The blocks of main text in page order, with an empty line between them."""
     found = blocks(page or "")
     edges, last = [], {}
     for i, (_, holder, _) in enumerate(found):
@@ -148,7 +149,7 @@ def main_text(page: str | None) -> str:
             edges.append((last[holder], i, SAME_CONTAINER))
         last[holder] = i
     keep = minimum_cut([score for _, _, score in found], edges)
-    return "\n".join(text for (text, _, _), kept in zip(found, keep) if kept)
+    return "\n\n".join(text for (text, _, _), kept in zip(found, keep) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def test_main_text():
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies.</div><article><h1>Head &amp;  line</h1><p>First <b>para</b>graph.<br>Next<p>Second one.</p>
       <div class="comments"><p>I disagree!</p></div></article><aside>More</aside><footer>&copy; me</footer>"""
-    assert main_text(page) == "Head & line\nFirst paragraph. Next\nSecond one."
+    assert main_text(page) == "Head & line\n\nFirst paragraph. Next\n\nSecond one."
     assert main_text(None) == main_text("") == main_text("<nav>x") == ""
 
 
