@@ -142,8 +142,11 @@ def _count_holders(buckets: int, owners: int):
             rest.append(raw.view(np.uint64)[:, 0])
         if refs:
             refs, rest = np.concatenate(refs), np.concatenate(rest)
-            order = np.argsort(rest)
+            order = np.lexsort((refs, rest))
             refs, rest = refs[order], rest[order]
+            # Copies of a row that lie in several batches each send the same shingles.
+            once = np.concatenate([[True], (rest[1:] != rest[:-1]) | (refs[1:] != refs[:-1])])
+            refs, rest = refs[once], rest[once]
             first = np.flatnonzero(np.concatenate([[True], rest[1:] != rest[:-1]]))
             holders = np.repeat(np.diff(np.append(first, len(rest))), np.diff(np.append(first, len(rest))))
             shared = holders > 1

@@ -83,6 +83,22 @@ def test_similar_texts(docs):
     assert {r.doc_id for r in kept.collect()} - {None} == singles
 
 
+def test_similar_texts_in_repeated_rows(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = {}  # made up: of each ten, the first two are alike; the next two share a passage that no other text holds
+    for i in range(0, 50, 10):
+        texts |= {i + k: f"{words(f'same{i}x', 90)} {words(f'own{i + k}x', 14)}" for k in (0, 1)}
+        for k in (2, 3):
+            common = words(f"common{i + k}x", 60)
+            texts[i + k] = f"{words(f'passage{i}x', 10)} {common}"
+            texts |= {i + j: f"{common} {words(f'own{i + j}x', 60)}" for j in (k + 2, k + 4, k + 6)}
+    rows = spark.sparkContext.parallelize(list(texts.items()) * 3, 3)  # each partition holds every row once
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {i: i - (i % 10 == 1) for i in texts}
+    assert Counter((r.doc_id, r.component_id) for r in group_similar(copies).collect()) == {x: 3 for x in want.items()}
+    assert sorted(r.doc_id for r in keep_one_of_similar(copies).collect()) == sorted(set(want.values()))
+
+
 def test_benchmark_text(spark, docs):
     texts = dict((i, t) for i, t in _texts() if i is not None)
     items = [(1, texts[0]), (2, "ONE, two!"), (3, None), (4, "..."), (1, texts[0]), (5, " ".join((texts[20] or "").split()[:13])), (None, "same")]
