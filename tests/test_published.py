@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablelens.operators import features
 from tablelens.plans import incident_profile, incident_quality, staff_features, staff_pipeline, staff_profile
 
 
@@ -63,14 +64,23 @@ def test_one_hot_columns(spark, tables, scratch_dir):
     assert list(sums) == [r["n_ones"] for r in entries]
 
 
-def test_features_of_the_last_plan(spark, tables, scratch_dir):
-    listed = staff_features.engineer_staff_features(spark, tables, out_dir=scratch_dir)
-    last = spark.read.parquet(os.path.join(tables, "feature_plans.parquet")).orderBy(
-        F.desc("proposed_at"), F.desc("plan_id")).first()["plan_id"]
-    names = {r["feature"] for r in listed.where(F.col("plan_id") == last).collect()}
-    staff = staff_profile.staff(spark, tables)
-    table = spark.read.parquet(os.path.join(scratch_dir, "staff"))
-    assert set(table.columns) == set(staff.columns) | names and table.count() == staff.count()
+def test_features_of_every_plan(spark, tables, scratch_dir):
+    listed = staff_features.engineer_staff_features(spark, tables, out_dir=scratch_dir).collect()
+    used = spark.read.parquet(os.path.join(scratch_dir, "plan_columns")).collect()
+    table, staff = spark.read.parquet(os.path.join(scratch_dir, "staff")), staff_profile.staff(spark, tables)
+    assert {(r["plan_id"], r["feature"]) for r in used} == {(r["plan_id"], r["feature"]) for r in listed}
+    assert set(table.columns) == set(staff.columns) | {r["column"] for r in used} and table.count() == staff.count()
+    plans = spark.read.parquet(os.path.join(tables, "feature_plans.parquet"))
+    last = plans.orderBy(F.desc("proposed_at"), F.desc("plan_id")).first()["plan_id"]
+    binned = [r["plan_id"] for r in used if r["feature"] == "age_binned"]
+    mins = features.column_minimums(staff, staff_features.PLAN_NUMERIC)
+    valid = features.validate_plans(plans, staff_features.PLAN_NUMERIC, mins).collect()
+    for plan in {last, *binned[:3]}:
+        alone = features.apply_plan(staff, [r for r in valid if r["plan_id"] == plan], mins)
+        columns = {r["feature"]: r["column"] for r in used if r["plan_id"] == plan}
+        assert set(alone.columns) == set(staff.columns) | set(columns)
+        got = table.select(*[F.col(columns.get(c, c)).alias(c) for c in alone.columns])
+        assert got.exceptAll(alone).isEmpty() and alone.exceptAll(got).isEmpty()
 
 
 def test_matrix_keeps_its_names(spark, tables, scratch_dir):
