@@ -27,6 +27,7 @@ from tablelens.functions.worker import ship_by_value
 ship_by_value(__name__)
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
+    |<svg\b(?:"[^"]*"|'[^']*'|[^'">])*/>
     |<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>
     |<[/!?a-zA-Z][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""", re.S | re.I | re.X)

@@ -94,6 +94,8 @@ def test_main_text():
       <div class="comments"><p>I disagree!</p></div></article><aside>More</aside><footer>&copy; me</footer>"""
     assert main_text(page) == "Head & line\n\nFirst paragraph. Next\n\nSecond one."
     assert main_text(None) == main_text("") == main_text("<nav>x") == ""
+    for icon in ('<svg class="a>b"/>', '<svg viewBox="0 0 1 1"><text>Icon</text></svg>'):
+        assert main_text(f"{icon}<article><p>After the icon.</p></article>") == "After the icon."
 
 
 def test_vectors(spark):
