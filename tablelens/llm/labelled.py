@@ -19,21 +19,26 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def sample(docs: DataFrame, labels: DataFrame, target: str, ones: int, zeros: int,
-           max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of up to ``ones`` and ``zeros`` documents labelled so, of at most ``max_bytes`` each.
+def choose(docs: DataFrame, labels: DataFrame, target: str, ones: int, zeros: int, max_bytes: int) -> DataFrame:
+    """Ids and labels of up to ``ones`` and ``zeros`` documents labelled so, with texts of at most ``max_bytes`` each.
 
     The same documents come out however the tables are stored.
     """
-    known = labels.select("doc_id", F.col(target).alias("label")).distinct()
+    known = labels.select("doc_id", F.col(target).cast("int").alias("label")).distinct()
     size = docs.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes))
     pool = known.join(size.select("doc_id").distinct(), "doc_id")
     order = F.xxhash64("doc_id")
-    chosen = pool.where("label = 1").orderBy(order, "doc_id").limit(ones).unionAll(
+    return pool.where("label = 1").orderBy(order, "doc_id").limit(ones).unionAll(
         pool.where("label = 0").orderBy(order, "doc_id").limit(zeros))
+
+
+def sample(docs: DataFrame, labels: DataFrame, target: str, ones: int, zeros: int,
+           max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels of the documents that ``choose`` picks."""
+    chosen = choose(docs, labels, target, ones, zeros, max_bytes)
     rows = (docs.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes))
             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-            .orderBy(order, "doc_id").select("text", F.col("label").cast("int")).toArrow().combine_chunks())
+            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", F.col("label").cast("int")).toArrow().combine_chunks())
     texts = rows.column("text")
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     return texts, rows.column("label").to_numpy()

@@ -3,9 +3,10 @@
 A document is the set of its words and of the forms of one to three neighbouring
 words (case, digits, outer signs, repetition), hashed into ``FEATURES`` places.
 Each place's indicator is scaled by the logarithm of how much more often good
-documents hold it than poor ones, counted over all labelled documents.  A linear
-hinge-loss model on these values is then fitted by dual coordinate descent to a
-bounded sample (``TRAIN_DOCS`` per class, of at most ``TRAIN_BYTES`` each).
+documents hold it than poor ones, counted over up to ``COUNT_DOCS`` labelled documents
+of either class.  A linear hinge-loss model on these values is then fitted by dual
+coordinate descent to ``TRAIN_DOCS`` of them per class.  Both samples leave out texts of
+more than ``TRAIN_BYTES``; they are bounded so that only their ids travel, never all texts.
 
 Whole texts are scored; null and empty ones hold nothing and get the model's
 value for that.
@@ -30,7 +31,7 @@ ship_by_value(__name__)
 
 WORDS, FORMS = 1 << 14, 1 << 13
 FEATURES = WORDS + FORMS
-TRAIN_DOCS, TRAIN_BYTES = 2000, 20_000
+COUNT_DOCS, TRAIN_DOCS, TRAIN_BYTES = 20_000, 2000, 20_000
 SMOOTHING, COST, PASSES = 1.0, 1.0, 30
 FOLDS, HELD_OUT = 3, 1
 
@@ -79,9 +80,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_count_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each place, how much more often documents labelled 1 hold it, over all labelled documents."""
-    known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label in (0, 1)").distinct()
-    rows = (docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    """For each place, how much more often documents labelled 1 hold it, over a large sample."""
+    known = labelled.choose(docs, labels, "quality", COUNT_DOCS, COUNT_DOCS, TRAIN_BYTES)
+    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "label")
             .mapInArrow(_count, "place long, zeros long, ones long")
             .groupBy("place").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow())
     counts, place = np.zeros((2, FEATURES + 1)), rows.column("place").to_numpy()
