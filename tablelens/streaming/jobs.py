@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import as_double
 from tablelens.session import job_dir
 from tablelens.streaming.feeds import parquet_stream, run_to_end
 
@@ -67,7 +68,7 @@ def stream_impact_by_site_day(spark: SparkSession, tables_dir: str, out_dir: str
     on_time = src.where(F.col("occurred_at").isNotNull()
                         & (F.col("received_at") <= F.col("occurred_at") + F.expr("INTERVAL 7 DAYS")))
     rows = on_time.select("incident_id", "received_at", F.upper(F.trim("site_code")).alias("site"),
-                          F.to_date("occurred_at").alias("day"), F.col("Monetary_Impact").alias("impact"))
+                          F.to_date("occurred_at").alias("day"), as_double(src, "Monetary_Impact").alias("impact"))
     out = run_to_end(rows, folder, transform=_latest_by_incident)
     return _latest_by_incident(_read(spark, out)).groupBy("site", "day").agg(
         F.count(F.lit(1)).alias("n_incidents"), F.sum("impact").alias("total_impact"))
@@ -116,7 +117,7 @@ STREAM_IMPACT_BY_SITE_DAY_SQL = """
 WITH v AS (SELECT * FROM incidents WHERE occurred_at IS NOT NULL AND received_at <= occurred_at + INTERVAL 7 DAY),
 l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY received_at DESC) = 1)
 SELECT upper(trim(site_code)) AS site, CAST(occurred_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_incidents,
-       sum(Monetary_Impact) AS total_impact FROM l GROUP BY 1, 2
+       sum(Monetary_Impact) FILTER (CAST(Monetary_Impact AS VARCHAR) <> 'nan') AS total_impact FROM l GROUP BY 1, 2
 """
 
 DAILY_MODEL_ACCURACY_SQL = """

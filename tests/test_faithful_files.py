@@ -14,11 +14,13 @@ from tablelens.streaming.feeds import parquet_stream
 
 def test_csv_round_trip(spark, scratch_dir):
     values = [" lead", "trail ", 'say "hi"', "tab\tin", "a,b", "two\nlines", "back\\slash", None]
-    write_csv(spark.createDataFrame(list(enumerate(values)), "i long, v string"), f"{scratch_dir}/out", single_file=True)
+    df = spark.createDataFrame(list(enumerate(values)), "i long, v string").repartitionByRange(3, "i")
+    write_csv(df, f"{scratch_dir}/out", single_file=True)
+    assert os.listdir(scratch_dir) == ["out"]  # the files that were joined are gone
     [path] = glob.glob(f"{scratch_dir}/out/part-*.csv")
     with open(path, encoding="utf-8", newline="") as file:
-        rows = sorted(list(csv.reader(file))[1:])
-    assert [v for _, v in rows] == [v or "" for v in values]
+        rows = list(csv.reader(file))
+    assert rows == [["i", "v"], *([str(i), v or ""] for i, v in enumerate(values))]
 
 
 def test_long_csv_field():

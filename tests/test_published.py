@@ -77,9 +77,10 @@ def test_features_of_every_plan(spark, tables, scratch_dir):
     valid = features.validate_plans(plans, staff_features.PLAN_NUMERIC, mins).collect()
     for plan in {last, *binned[:3]}:
         alone = features.apply_plan(staff, [r for r in valid if r["plan_id"] == plan], mins)
-        columns = {r["feature"]: r["column"] for r in used if r["plan_id"] == plan}
+        columns = {r["feature"]: F.col(r["column"]) if r["place"] is None else F.get(r["column"], F.lit(r["place"]))
+                   for r in used if r["plan_id"] == plan}
         assert set(alone.columns) == set(staff.columns) | set(columns)
-        got = table.select(*[F.col(columns.get(c, c)).alias(c) for c in alone.columns])
+        got = table.select(*[columns.get(c, F.col(c)).alias(c) for c in alone.columns])
         assert got.exceptAll(alone).isEmpty() and alone.exceptAll(got).isEmpty()
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tablelens.plans.upload_jobs import combine_staff_uploads
 from tablelens.sources import html_tables, uploads
 
 
@@ -145,3 +146,20 @@ def test_largest_table_per_page(spark):
         "page_id bigint, status_code int, html string")
     rows = html_tables.table_rows(pages, largest_only=True).collect()
     assert sorted((r["page_id"], r["table_idx"], r["row_idx"]) for r in rows) == [(1, 0, 0), (1, 0, 1)]
+
+
+def test_staff_files_of_every_format_give_equal_rows(spark, scratch_dir):
+    names = ["age", "income", "education", "experience", "department", "performance_score"]
+    rows = [("34", " 1e3 ", " phd", "2.5", "A, B", "Good"), ("NA", "12x", "nan", None, "Ops ", "N/A "), ("-7", ".5", "x", "inf", None, "")]
+    table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)})
+    text = "\n".join([",".join(names), *(",".join('"' + (v or "") + '"' for v in r) for r in rows)]).encode()
+    cells = [(f"{chr(65 + i)}{k}", "inline", v) for k, r in enumerate([names, *rows], 1) for i, v in enumerate(r) if v is not None]
+    turned = table.select(names[::-1])
+    numbers = pa.table({**{n: ["x"] for n in names}, "age": [3], "income": [float("nan")], "experience": [0.1]})
+    other = [("a.csv", text.replace(b"age", b"Age")), ("b.csv", text.replace(b"income", b"age")), ("c.csv", b"age"), ("d.xlsx", b"broken"), ("e.pq", None)]
+    files = [("1.CSV", text), ("2.xlsx", _xlsx([cells])), ("3.parquet", _parquet(table)), ("4.pq", _parquet(turned)), ("5.pq", _parquet(numbers)), *other]
+    _uploads(spark, files).write.parquet(f"{scratch_dir}/uploads.parquet")
+    got = combine_staff_uploads(spark, scratch_dir)
+    assert got.columns == ["upload_id", "row_no", *names]
+    want = [(1, 34.0, 1000.0, " phd", 2.5, "A, B", "Good"), (2, None, None, None, None, "Ops ", "N/A "), (3, -7.0, 0.5, "x", None, None, None)]
+    assert sorted(tuple(r) for r in got.collect()) == [(i, *r) for i in range(1, 5) for r in want] + [(5, 1, 3.0, None, "x", 0.1, "x", "x")]

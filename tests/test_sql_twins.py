@@ -15,6 +15,7 @@ from oracle import compare
 
 MODULES = ["tablelens.plans.incident_profile", "tablelens.plans.incident_quality", "tablelens.plans.staff_profile",
            "tablelens.plans.staff_features", "tablelens.plans.model_scoring", "tablelens.plans.incident_state",
+           "tablelens.plans.incident_series", "tablelens.plans.incident_training",
            "tablelens.streaming.jobs"]
 
 
