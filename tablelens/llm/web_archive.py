@@ -35,6 +35,7 @@ ship_by_value(__name__)
 
 REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 32 << 20
+MOST_TASKS = 10_000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY = ("url_key string, captured_at timestamp, page_id long, payload_bytes long, payload_digest string, "
           "record_type string, refers_to long, archive string, offset long")
@@ -195,7 +196,9 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def capture_index(archives: DataFrame, folder: str) -> DataFrame:
     """Every capture in the archives, ordered by URL key, time and page across and within partitions."""
-    runs = durable(archives.repartition("archive").mapInArrow(_read(folder), _ENTRY))
+    # A given number of tasks stays as it is; without one, Spark puts these few short rows into a single task.
+    tasks = max(1, min(archives.count(), MOST_TASKS))
+    runs = durable(archives.repartition(tasks, "archive").mapInArrow(_read(folder), _ENTRY))
     return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge, _ENTRY)
 
 

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from tablelens.llm import labelled, quality, toxicity
+from tablelens.llm import labelled, quality, toxicity, web_archive
 from tablelens.llm.main_text import main_text, minimum_cut
 from tablelens.llm.near_vectors import link_vectors
 from tablelens.llm.piece_tokens import PieceModel, decode_ids, encode_texts
+from tablelens.llm.tables import durable
 from tablelens.llm.transcripts import parse_transcript
 from tablelens.llm.web_archive import capture_index, merge_runs, write_archives
 
@@ -124,6 +125,15 @@ def test_archives(spark, scratch_dir):
         (5, "response", None, 1), (1, "revisit", 2, 2500)]
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(web_archive, "ARCHIVE_BYTES", 1)  # an archive for each record
+    captures = spark.range(50).selectExpr("id AS page_id", "'http://a.example/' AS url", "timestamp_seconds(id) AS captured_at", "'x' AS payload")
+    tasks = []
+    monkeypatch.setattr(web_archive, "durable", lambda df: tasks.append(df.rdd.getNumPartitions()) or durable(df))
+    index = capture_index(write_archives(captures.repartition(4), scratch_dir), scratch_dir)
+    assert [r.page_id for r in index.collect()] == list(range(50)) and tasks[-1] == 50
+
+
 def test_merged_runs_are_sorted():
     draw = random.Random(1)
     for n in range(1, 10):
