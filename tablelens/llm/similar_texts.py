@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.worker import ship_by_value
 from tablelens.llm import words as w
-from tablelens.llm.tables import bucket_count, components, durable
+from tablelens.llm.tables import bucket_count, components, durable, stored
 
 ship_by_value(__name__)
 
@@ -43,6 +43,9 @@ BUCKET_BYTES = 24 << 20
 TAG_BITS = 10
 NO_ID = -(1 << 52)
 
+#: Factors that put all shingles in two further orders.
+ORDERS = (0x2545F4914F6CDD1D, 0x27BB2EE687B0B0FD)
+
 _TOKEN_BITS = np.uint64(48)
 _PACKED = "bucket int, owner int, size int, refs binary, a binary, b binary, c binary"
 _SETS = "ref long, n_shingles long, sum_a long, sum_b long, lead int, bits array<long>, shared array<long>"
@@ -215,6 +218,12 @@ def _keyed(values: np.ndarray, at: np.ndarray, factor: int | None, lead: np.ndar
     return keyed[np.arange(len(keyed)) - at[pair] < lead[pair]]
 
 
+def _of_pairs(values: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of the chosen pairs only."""
+    size = np.diff(at)
+    return values[np.repeat(chosen, size)], np.concatenate([[0], np.cumsum(size[chosen])])
+
+
 def _common(x: np.ndarray, y: np.ndarray, pairs: int) -> np.ndarray:
     """How many shingles the two sides of each pair share."""
     both = np.concatenate([x, y])
@@ -232,12 +241,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 column = slice_.column(name)
                 at = column.offsets.to_numpy().astype(np.int64)
                 sets.append((column.flatten().to_numpy(), at - at[0]))
-            alike = np.ones(len(a), bool)
-            for factor in (0x2545F4914F6CDD1D, 0x27BB2EE687B0B0FD):
-                alike &= _common(_keyed(*sets[0], factor, la), _keyed(*sets[1], factor, lb), len(a)) > 0
-            common = _common(_keyed(*sets[0], None), _keyed(*sets[1], None), len(a))
-            alike &= 100 * common >= PERCENT * (na + nb - common)
-            yield pa.RecordBatch.from_arrays([pa.array(a[alike]), pa.array(b[alike])], names=["a", "b"])
+            left = np.arange(len(a))
+            for factor in ORDERS:
+                meet = _common(_keyed(*sets[0], factor, la[left]), _keyed(*sets[1], factor, lb[left]), len(left)) > 0
+                left, sets = left[meet], [_of_pairs(*x, meet) for x in sets]
+            common = _common(_keyed(*sets[0], None), _keyed(*sets[1], None), len(left))
+            left = left[100 * common >= PERCENT * (na[left] + nb[left] - common)]
+            yield pa.RecordBatch.from_arrays([pa.array(a[left]), pa.array(b[left])], names=["a", "b"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -259,7 +269,7 @@ def _close(x: str, y: str) -> Column:
 
 def _connect(sets: DataFrame) -> DataFrame:
     """Components (node, component) among the representatives of equal sets."""
-    heads = durable(
+    heads = stored(
         sets.withColumn("n", F.col("n_shingles")).withColumn("alone", F.col("n") - F.size("shared"))
         .select(F.struct("ref", "n", "alone", "bits").alias("x"),
                 F.explode(F.slice("shared", 1, F.col("lead"))).alias("token")))
@@ -271,7 +281,7 @@ def _connect(sets: DataFrame) -> DataFrame:
                     .where(_close("x", "y")).select(*ordered).distinct())
     links = durable(_links(tried, sets))
     found = components(links)
-    placed = durable(heads.join(found, F.col("x.ref") == found.node, "left").select(
+    placed = stored(heads.join(found, F.col("x.ref") == found.node, "left").select(
         "token", "x", F.coalesce("component", "x.ref").alias("component")))
     main = (placed.groupBy("token", "component").agg(F.count("*").alias("n"))
             .groupBy("token").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
@@ -291,7 +301,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     # Every bucket may answer every owner, so there are only a few of either for each partition.
     buckets = bucket_count(spark, 2 * total, BUCKET_BYTES, each=2)
     owners = buckets // 2
-    sets = durable(docs.select(reference(), "text")
+    sets = stored(docs.select(reference(), "text")
                    .mapInArrow(_pack_shingles(buckets, owners), _PACKED)
                    .groupBy("bucket").applyInArrow(_count_holders(buckets, owners), _PACKED.replace("bucket int, ", ""))
                    .groupBy("owner").applyInArrow(_gather_sets, _SETS))

@@ -2,25 +2,47 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.session import work_root
+
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from there; its shuffle files are released."""
-    conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP, None)
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_CLEANUP, None)
     try:
-        conf.set(_CLEANUP, "true")
+        spark.conf.set(_CLEANUP, "true")
     except PySparkException:  # not a setting of this Spark version: the files go with the garbage instead
-        return df.checkpoint()
+        yield
+        return
     try:
-        return df.checkpoint()
+        yield
     finally:
-        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there; its shuffle files are released."""
+    with _shuffle_files_released(df.sparkSession):
+        return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``durable``, as a compressed table: for large ones, of which later steps read few columns."""
+    spark = df.sparkSession
+    path = os.path.join(work_root(spark), "steps", uuid.uuid4().hex)
+    with _shuffle_files_released(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int, each: int = 8) -> int:

@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tablelens.llm import similar_texts
 from tablelens.llm.benchmark_text import find_benchmark_text
 from tablelens.llm.repeated_passages import cut_repeated_passages
 from tablelens.llm.similar_texts import group_similar, keep_one_of_similar
@@ -99,6 +102,23 @@ def test_similar_texts_in_repeated_rows(spark):
     assert sorted(r.doc_id for r in keep_one_of_similar(copies).collect()) == sorted(set(want.values()))
 
 
+def test_orders_remove_pairs_before_sets_are_compared(monkeypatch):
+    draw, compared = np.random.default_rng(1), []
+    rows = []
+    for i in range(300):
+        own = draw.choice(10**9, 40, replace=False)
+        common = 36 if i % 3 == 0 else 4  # of 40, so that only each third pair is alike
+        other = np.concatenate([own[:common], draw.choice(10**9, 40 - common) + 10**9])
+        rows.append((2 * i, 2 * i + 1, 40, 40, 11, 11, own, other))
+    batch = pa.RecordBatch.from_arrays([pa.array(list(x)) for x in zip(*rows)],
+                                       names=["a", "b", "n_a", "n_b", "lead_a", "lead_b", "shared_a", "shared_b"])
+    common = similar_texts._common
+    monkeypatch.setattr(similar_texts, "_common", lambda x, y, pairs: compared.append(pairs) or common(x, y, pairs))
+    found = pa.Table.from_batches(similar_texts._compare([batch])).column("a").to_pylist()
+    assert found == [2 * i for i in range(0, 300, 3)]
+    assert compared[0] == 300 and compared[1] < 260 and compared[2] < 220  # of 200 pairs that aren't alike, the orders remove over 80
+
+
 def test_benchmark_text(spark, docs):
     texts = dict((i, t) for i, t in _texts() if i is not None)
     items = [(1, texts[0]), (2, "ONE, two!"), (3, None), (4, "..."), (1, texts[0]), (5, " ".join((texts[20] or "").split()[:13])), (None, "same")]
