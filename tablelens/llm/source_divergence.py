@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.worker import ship_by_value
 from tablelens.llm import words as w
-from tablelens.llm.tables import durable
+from tablelens.llm.tables import durable, stored
 
 ship_by_value(__name__)
 
@@ -121,24 +121,27 @@ def source_divergences(docs: DataFrame) -> DataFrame:
     terms; a language's only source has no pairs.  An empty table gives no rows.
     """
     docs = docs.select(*(F.coalesce(x, F.lit("")).alias(x) for x in ("lang", "source", "text")))
-    counts = durable(docs.mapInArrow(_count_terms, _COUNTS).groupBy("lang", "source", "term")
-                     .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = durable(counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"))
+    counts = (docs.mapInArrow(_count_terms, _COUNTS).groupBy("lang", "source", "term")
+              .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    same_term = Window.partitionBy("lang", "term")
+    found = stored(counts.withColumns({"docs": F.sum("docs").over(same_term), "n_lang": F.sum("n").over(same_term),
+                                       "first": F.min("source").over(same_term) == F.col("source")})
                    .where(F.col("docs") >= LEAST_DOCS).drop("docs"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("n_lang"))
+    langs = found.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("n_all"))
     slices = -(-(langs.agg(F.max("terms")).first()[0] or 1) // SLICE_TERMS)
-    numbered = kept.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int")).withColumn(
-        "id", F.row_number().over(Window.partitionBy("lang", "slice").orderBy("term")))
-    found = durable(counts.drop("docs").join(numbered, ["lang", "term"]))
-
     sources = (docs.select("lang", "source").distinct().join(found.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left")
                .join(langs, "lang", "left").select("lang", "source", (F.coalesce("n", F.lit(0)) + F.coalesce("terms", F.lit(0))).alias("total"),
-                                                   (F.col("n_lang") + F.col("terms")).alias("total_lang")))
+                                                   (F.col("n_all") + F.col("terms")).alias("total_lang")))
     sources = durable(sources)
-    entries = F.sort_array(F.collect_list(F.struct("id", "n")))
-    arrays = found.groupBy("lang", "source", "slice").agg(entries.alias("entries"))
-    sizes = numbered.groupBy("lang", "slice").agg(F.count("*").alias("terms"))
-    sides = durable(sources.join(sizes, "lang", "left").join(arrays, ["lang", "source", "slice"], "left").select(
+
+    # A term has the same number in every source: its rank among the distinct terms of its slice.
+    in_slice = Window.partitionBy("lang", "slice")
+    numbered = (found.select("lang", "source", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"), "term", "n")
+                .withColumn("id", F.dense_rank().over(in_slice.orderBy("term"))).withColumn("terms", F.max("id").over(in_slice)))
+    arrays = stored(numbered.groupBy("lang", "source", "slice").agg(
+        F.max("terms").alias("terms"), F.sort_array(F.collect_list(F.struct("id", "n"))).alias("entries")))
+    sizes = arrays.groupBy("lang", "slice").agg(F.max("terms").alias("terms"))
+    sides = durable(sources.join(sizes, "lang", "left").join(arrays.drop("terms"), ["lang", "source", "slice"], "left").select(
         "lang", F.coalesce("slice", F.lit(0)).alias("slice"), F.coalesce("terms", F.lit(0)).alias("terms"), "source", "total",
         F.col("entries.id").alias("ids"), F.col("entries.n").alias("counts")))
     side = lambda x: sides.select("lang", "slice", *(F.col(name).alias(f"{name}_{x}") for name in ("source", "total", "ids", "counts")),
