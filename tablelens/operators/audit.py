@@ -15,6 +15,7 @@ from tablelens.functions.columns import (
 )
 from tablelens.functions.rounding import pct
 from tablelens.functions.stats import interpolated_quantiles, safe_corr, to_long
+from tablelens.operators.duplicates import split_repeated
 
 
 def _long(agg_row: DataFrame, items: list[tuple[str, list[Column]]], schema: list[str]) -> DataFrame:
@@ -57,11 +58,11 @@ def _whole():
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Rows beyond the first of each group of identical rows (null equals null, NaN equals NaN)."""
-    groups = df.groupBy(*[col(n) for n in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    out = groups.agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"))
-    return out.select(F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                      (F.coalesce("n_rows", F.lit(0)) - F.col("_distinct")).cast("long").alias("duplicate_rows"),
-                      pct(F.col("n_rows") - F.col("_distinct"), F.col("n_rows")).alias("duplicate_pct"))
+    parts = split_repeated(df)
+    groups = (parts[1] if parts else df).groupBy(*[col(n) for n in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    beyond = groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    total = df.agg(F.count(F.lit(1)).alias("n_rows")).scalar()
+    return beyond.select(total.alias("n_rows"), "duplicate_rows", pct(F.col("duplicate_rows"), total).alias("duplicate_pct"))
 
 
 def distinct_counts(df: DataFrame, names: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from tablelens.functions.columns import as_double, col, has_date_term, has_posit
 from tablelens.functions.stats import corrected_skewness, fences, interpolated_quantiles, safe_corr, to_long
 from tablelens.operators import cleaning, hypothesis, modeling
 from tablelens.operators.audit import fence_values, numeric_distinct, outlier_counts, qualifying_quantiles
+from tablelens.operators.duplicates import distinct_rows
 from tablelens.operators.explore import skew_label
 from tablelens.plans.incident_profile import (
     FEATURES, FLOATING, NUMERIC, SCALAR_COLUMNS, STRING_COLUMNS, TARGET_CLASSES, TARGET_REGRESSION, _nan_null,
@@ -114,7 +115,7 @@ def remove_duplicates(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     df, out_dir = incidents(spark, tables_dir), out_dir or run_dir(spark, "remove_duplicates", tables_dir)
     path = os.path.join(out_dir, "incidents")
-    df.dropDuplicates().write.parquet(path)
+    distinct_rows(df).write.parquet(path)
     kept = spark.read.schema(df.schema).parquet(path)
     before, after = df.count(), kept.count()
     (spark.createDataFrame([(before, after, before - after)], "rows_before bigint, rows_after bigint, rows_removed bigint")

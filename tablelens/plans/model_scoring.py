@@ -107,24 +107,18 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on test rows, plus accuracy, macro and weighted averages."""
     test = _labelled(spark, tables_dir).where(F.col("split") == "test")
     per = modeling.per_class_scores(test, "model_id", "actual_label", "predicted_label")
-    classes = per.select("model_id", F.col("cls").alias("row_label"), "precision", "recall", "f1",
-                         F.col("support").cast("long"))
-    totals = per.groupBy("model_id").agg(
-        F.sum("tp").alias("tp"), F.sum("support").alias("n"), F.avg("precision").alias("mp"),
-        F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"))
-    null = F.lit(None).cast("double")
-    accuracy = totals.select("model_id", F.lit("accuracy").alias("row_label"), null.alias("precision"),
-                             null.alias("recall"), (F.col("tp") / F.col("n")).alias("f1"), F.col("n").cast("long")
-                             .alias("support"))
-    macro = totals.select("model_id", F.lit("macro avg").alias("row_label"), F.col("mp").alias("precision"),
-                          F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("n").cast("long").alias("support"))
-    weighted = totals.select("model_id", F.lit("weighted avg").alias("row_label"), F.col("wp").alias("precision"),
-                             F.col("wr").alias("recall"), F.col("wf").alias("f1"),
-                             F.col("n").cast("long").alias("support"))
-    return classes.unionByName(accuracy).unionByName(macro).unionByName(weighted)
+    null, n = F.lit(None).cast("double"), F.sum("support").cast("long")
+
+    def row(label, precision, recall, f1, support):
+        values = zip(("row_label", "precision", "recall", "f1", "support"), (label, precision, recall, f1, support))
+        return F.struct(*[v.alias(name) for name, v in values])
+
+    weighted = [F.sum(F.col(c) * F.col("support")) / F.sum("support") for c in ("precision", "recall", "f1")]
+    classes = F.collect_list(row(F.col("cls"), F.col("precision"), F.col("recall"), F.col("f1"), F.col("support").cast("long")))
+    averages = F.array(row(F.lit("accuracy"), null, null, F.sum("tp") / F.sum("support"), n),
+                       row(F.lit("macro avg"), F.avg("precision"), F.avg("recall"), F.avg("f1"), n),
+                       row(F.lit("weighted avg"), *weighted, n))
+    return per.groupBy("model_id").agg(F.concat(classes, averages).alias("rows")).select("model_id", F.inline("rows"))
 
 
 CLASSIFICATION_REPORT_SQL = _LAB + """,

@@ -106,3 +106,22 @@ def test_high_cardinality_threshold(spark):
     df = spark.createDataFrame([(f"v{i}", f"w{i % 50}") for i in range(51)], "fifty_one string, fifty string")
     found = [r["column_name"] for r in modeling.high_cardinality_columns(df, ["fifty_one", "fifty"]).collect()]
     assert found == ["fifty_one"]
+
+
+def test_identical_rows_are_found_by_fingerprint(spark, monkeypatch):
+    from collections import Counter
+
+    from tablelens.operators import audit, duplicates
+    rows = [(i % 7 if i % 3 else None, (0.0, -0.0, float("nan"), 1.5)[i % 4], [None, "a"][: i % 3], (i % 5, None)) for i in range(400)]
+    rows += [(1000 + i, None, None, None) for i in range(50)]
+    df = spark.createDataFrame(rows, "a int, b double, c array<string>, _d struct<x int, y string>").repartition(5)
+    key = lambda r: str((r[0], None if r[1] is None else abs(r[1]), r[2] and list(r[2]), r[3] and tuple(r[3])))
+    want = Counter(map(key, rows))
+    certain, _ = duplicates.split_repeated(df)
+    assert certain.count() == sum(n == 1 for n in want.values()) and "hashpartitioning" not in certain._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    for most in (duplicates.BROADCAST_PRINTS, 0):
+        monkeypatch.setattr(duplicates, "BROADCAST_PRINTS", most)
+        got = duplicates.distinct_rows(df)
+        assert got.columns == df.columns and Counter(map(key, got.collect())) == Counter(want.keys())
+        assert audit.duplicate_rows(df).first()[:2] == (450, 450 - len(want))
+    assert audit.duplicate_rows(df.limit(0)).first()[:2] == (0, 0) and duplicates.distinct_rows(df.limit(0)).isEmpty()
