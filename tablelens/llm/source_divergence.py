@@ -149,7 +149,7 @@ def source_divergences(docs: DataFrame) -> DataFrame:
     pairs = (side("a").join(side("b"), ["lang", "slice"]).where("source_a < source_b").mapInArrow(_price_pairs, _PRICED)
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
-    share = lambda n, total: F.expr(f"1 + (1000000000BD * ({n} + 1)) div {total}")
+    share = lambda n, total: F.expr(f"1 + ({n} + 1) * 100000 div {total} * 10000 + ({n} + 1) * 100000 % {total} * 10000 div {total}")
     terms = (found.join(sources, ["lang", "source"]).withColumns({"p": share("n", "total"), "q": share("n_lang", "total_lang")})
              .where("p > q").select("lang", "source", F.col("term").alias("item"), F.expr("((p - q) * (p - q)) div q").alias("value")))
     order = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
