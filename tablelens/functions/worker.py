@@ -14,3 +14,6 @@ from pyspark import cloudpickle
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_by_value(__name__)  # modules shipped whole hold this function too
