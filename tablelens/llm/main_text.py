@@ -1,10 +1,14 @@
 """Extract the main text of web pages by a minimum cut.
 
-A page is taken apart into blocks of text.  Every block has a score from what
-surrounds it (containers, their names, links, length): how much speaks for main
-text or against it.  The scores are capacities to the two ends of a flow network;
-edges between neighbours, and between blocks of the same container, make it costly
-to part them.  The minimum cut labels all blocks of the page at once.
+A page is taken apart into blocks of text.  Two things speak for or against a block:
+the containers around it with their names, and its own form (length, links, how it
+ends), judged by a classifier.  Blocks whose containers leave no doubt are what the
+classifier learns from, on a sample of up to ``FIT_PAGES`` pages of at most ``FIT_BYTES``.
+
+Their sum is a capacity to one of the two ends of a flow network; edges between
+neighbours, and between blocks of the same container, make it costly to part them.
+The minimum cut labels all blocks of the page at once, so a short line among
+paragraphs stays with them though it looks like a menu's.
 
 Null pages and pages without main text give an empty text.
 """
@@ -12,11 +16,14 @@ Null pages and pages without main text give an empty text.
 from __future__ import annotations
 
 import html
+import math
 import os
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +45,32 @@ figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav
 tbody td tfoot th thead title tr ul""".split())
 #: What containers and the words in their class, id or role say about the text in them.
 TAG_SCORES = {"nav": -8, "footer": -8, "aside": -8, "form": -8, "title": -20, "head": -20, "button": -8, "select": -8, "menu": -8,
-              "dialog": -8, "article": 4, "main": 3}
+              "dialog": -8, "article": 6, "main": 5}
 NAME_SCORES = re.compile(r"""(?P<bad>^(?:ads?|adverts?|advertisements?|advertising|banner|promos?|promotion|sponsor(?:ed)?|cookies?|
     consent|gdpr|notices?|notification|alert|popup|modal|newsletter|subscribe|social|share|sharing|menu|nav|navbar|navigation|
     breadcrumbs?|footer|sidebar|widgets?|related|recommended|comments?|commentlist|respond|reply|disqus|login|search|toolbar|masthead)$)
     |(?P<good>^(?:article|content|post|entry|story|main)$)""", re.X)
-NEAR, SAME_CONTAINER = 0.5, 0.5
+NEAR, SAME_CONTAINER = 1.0, 1.0
+
+FIT_PAGES, FIT_BYTES = 500, 100_000
+#: Containers with a score this far from zero leave no doubt; a block's form never counts more than ``MOST_FORM``.
+CLEAR, MOST_FORM = 5, 3.0
+#: Used where a sample has no clear blocks of both kinds: offset, then a weight for each value of ``Block.form``.
+USUAL_WEIGHTS = np.array([-3.0, 0.7, -5.0, 1.0, 1.0])
+
+
+class Block(NamedTuple):
+    """A block of text, the number of its container, what its containers say, and its form."""
+
+    text: str
+    container: int
+    context: float
+    form: tuple[float, ...]
+
+
+def _form(text: str, linked: float, tag: str) -> tuple[float, ...]:
+    """Length, share of linked text, whether it ends like a sentence, whether it is a heading."""
+    return math.log1p(len(text)), linked, float(text[-1] in ".!?…:\"”。！？"), float(tag in ("h1", "h2", "h3"))
 
 
 def _container_score(tag: str, rest: str) -> float:
@@ -55,9 +82,9 @@ def _container_score(tag: str, rest: str) -> float:
     return score
 
 
-def blocks(page: str) -> list[tuple[str, int, float]]:
-    """Blocks of text in page order: text, number of the container, and score."""
-    out: list[tuple[str, int, float]] = []
+def blocks(page: str) -> list[Block]:
+    """Blocks of text in page order."""
+    out: list[Block] = []
     stack, containers = [("", 0, 0.0)], 0
     parts: list[str] = []
     linked, in_link = 0, False
@@ -66,10 +93,9 @@ def blocks(page: str) -> list[tuple[str, int, float]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            tag, holder, score = stack[-1]
-            share = min(1.0, linked / len(text))
-            score += 1 + min(len(text), 400) / 200 - 5 * share + (0.5 if tag in ("p", "h1", "h2", "h3") else 0)
-            out.append((text, stack[-2][1] if tag == "p" and len(stack) > 1 else holder, score))
+            tag, holder, context = stack[-1]
+            out.append(Block(text, stack[-2][1] if tag == "p" and len(stack) > 1 else holder, context,
+                             _form(text, min(1.0, linked / len(text)), tag)))
         parts.clear()
         linked = 0
 
@@ -97,7 +123,9 @@ def blocks(page: str) -> list[tuple[str, int, float]]:
                     own = _container_score(tag, token["rest"])
                     if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
                         own -= 8
-                    stack.append((tag, containers, stack[-1][2] + own))
+                    # What speaks for an article says nothing for the adverts and comments inside it.
+                    around = min(stack[-1][2], 0) if own < 0 else stack[-1][2]
+                    stack.append((tag, containers, around + own))
     close()
     return out
 
@@ -139,28 +167,52 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     return cut_off
 
 
-def main_text(page: str | None) -> str:
+def fit_weights(pages: Iterable[str]) -> np.ndarray:
+    """Weights of a block's form, by logistic regression on the blocks whose containers leave no doubt."""
+    clear = [x for page in pages for x in blocks(page) if CLEAR <= abs(x.context) and x.context > TAG_SCORES["head"]]
+    good = np.array([x.context > 0 for x in clear], float)
+    if not 0 < good.sum() < len(good):
+        return USUAL_WEIGHTS
+    values = np.column_stack([np.ones(len(clear)), np.array([x.form for x in clear])])
+    share = np.where(good > 0, 0.5 / good.sum(), 0.5 / (len(good) - good.sum()))  # both kinds weigh the same
+    weights = np.zeros(values.shape[1])
+    for _ in range(25):  # Newton's method; the small penalty keeps weights finite where the kinds don't overlap
+        chance = 1 / (1 + np.exp(-np.clip(values @ weights, -30, 30)))
+        slope = values.T @ (share * (chance - good)) + 1e-3 * weights
+        bend = (values * (share * chance * (1 - chance))[:, None]).T @ values + 1e-3 * np.eye(len(weights))
+        weights = weights - np.linalg.solve(bend, slope)
+    return weights
+
+
+def scores(found: list[Block], weights: np.ndarray) -> list[float]:
+    """How much speaks for each block, or against it if negative."""
+    return [x.context + float(np.clip(weights[0] + np.dot(weights[1:], x.form), -MOST_FORM, MOST_FORM)) for x in found]
+
+
+def main_text(page: str | None, weights: np.ndarray = USUAL_WEIGHTS) -> str:
     """The blocks of main text in page order, with an empty line between them."""
     found = blocks(page or "")
     edges, last = [], {}
-    for i, (_, holder, _) in enumerate(found):
+    for i, block in enumerate(found):
         if i:
             edges.append((i - 1, i, NEAR))
-        if holder in last:
-            edges.append((last[holder], i, SAME_CONTAINER))
-        last[holder] = i
-    keep = minimum_cut([score for _, _, score in found], edges)
-    return "\n\n".join(text for (text, _, _), kept in zip(found, keep) if kept)
+        if block.container in last:
+            edges.append((last[block.container], i, SAME_CONTAINER))
+        last[block.container] = i
+    keep = minimum_cut(scores(found, weights), edges)
+    return "\n\n".join(block.text for block, kept in zip(found, keep) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the main text of ``html`` as ``text`` in its place; an earlier column text is replaced."""
     pages = pages.drop("text")
     kept = [f for f in pages.schema.fields if f.name != "html"]
+    sample = pages.where(F.octet_length("html") <= FIT_BYTES).select("html").orderBy(F.xxhash64("html"), "html").limit(FIT_PAGES)
+    weights = fit_weights(row.html for row in sample.collect())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(x.as_py()) for x in batch.column("html")], pa.string())
+            texts = pa.array([main_text(x.as_py(), weights) for x in batch.column("html")], pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), texts],
                                              names=[*(f.name for f in kept), "text"])
 
