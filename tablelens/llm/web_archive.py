@@ -15,10 +15,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import io
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, urlsplit
 
@@ -36,6 +36,7 @@ ship_by_value(__name__)
 REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 32 << 20
 MOST_TASKS = 10_000
+_READ_BYTES = 1 << 14
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY = ("url_key string, captured_at timestamp, page_id long, payload_bytes long, payload_digest string, "
           "record_type string, refers_to long, archive string, offset long")
@@ -99,16 +100,20 @@ def write_archives(captures: DataFrame, folder: str) -> DataFrame:
 
 
 def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and block of every record in an archive."""
-    stream = io.BytesIO(data)
-    with gzip.GzipFile(fileobj=stream) as file:
-        while line := file.readline():
-            offset, fields = file.tell() - len(line), {}
-            while (line := file.readline()) not in (b"\r\n", b""):
-                name, _, value = line.decode().partition(":")
-                fields[name.lower()] = value.strip()
-            yield offset, fields, file.read(int(fields["content-length"]))
-            file.read(4)
+    """Offset, header fields and block of every record; reading can start at any of the offsets."""
+    view, at = memoryview(data), 0
+    while at < len(view):
+        member, parts, offset = zlib.decompressobj(wbits=31), [], at
+        while not member.eof:
+            if at >= len(view):
+                raise EOFError(f"the record at {offset} is cut short")
+            parts.append(member.decompress(view[at:at + _READ_BYTES]))
+            at += _READ_BYTES
+        at = min(at, len(view)) - len(member.unused_data)
+        head, _, block = b"".join(parts).partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        fields = {name.lower(): value for name, value in fields.items()}
+        yield offset, fields, block[:int(fields["content-length"])]
 
 
 def _read(folder: str):
