@@ -6,7 +6,7 @@ also looks into the buckets of its second-nearest axes.  Every pair that meets i
 compared exactly, so no link is wrong; of the pairs of cosine ``COSINE`` or more, the
 tables find all but a few in a thousand.
 
-Equal vectors are one class and are compared once.  Vectors that are null, zero, or hold
+Vectors that are equal but for a power of two are one class and are compared once.  Vectors that are null, zero, or hold
 null or non-finite components link with nothing, nor do those without a label.
 """
 
@@ -85,8 +85,11 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     valid = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("embedding", lambda x: x != 0))
-    # Equal vectors are told by two independent hashes of all components.
-    exact = F.transform("embedding", lambda x: x.cast("double") + 0.0)
+    # Classes are told by two independent hashes of all components.
+    # A power of two brings the largest component near 1, so that products of tiny or huge ones stay exact.
+    peak = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
+    scale = F.when(valid, F.pow(F.lit(2.0), F.least(F.lit(1000), -F.floor(F.log2(peak)))))
+    exact = F.transform("embedding", lambda x: x.cast("double") * scale + 0.0)
     rows = durable(vectors.select("vec_id", "label", exact.alias("vector"), F.coalesce(valid, F.lit(False)).alias("valid"))
                    .withColumns({f"key_{i}": F.xxhash64(F.lit(i), "label", "vector") for i in (0, 1)}))
     classes = durable(rows.where("valid").groupBy("key_0", "key_1").agg(
