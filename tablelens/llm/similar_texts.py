@@ -18,6 +18,7 @@ words has none and links with nothing.
 
 Equal sets are one class throughout.  A null ``doc_id`` links with nothing.
 Rows that repeat a ``doc_id`` with another text are documents of their own.
+Ids beyond 52 bits, such as hashes, are replaced by their places in order meanwhile.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.worker import ship_by_value
+from tablelens.operators.ranges import number_rows
 from tablelens.llm import words as w
 from tablelens.llm.tables import bucket_count, components, durable, stored
 
@@ -294,14 +296,14 @@ def _connect(sets: DataFrame) -> DataFrame:
     return found if more.isEmpty() else components(links.unionAll(more))
 
 
-def group_similar(docs: DataFrame) -> DataFrame:
-    """One row per document: ref, doc_id, n_shingles, component (smallest ref reachable) and component_id."""
+def _group(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (ref, text): ref, n_shingles and component, the smallest ref reachable."""
     spark = docs.sparkSession
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # Every bucket may answer every owner, so there are only a few of either for each partition.
     buckets = bucket_count(spark, 2 * total, BUCKET_BYTES, each=2)
     owners = buckets // 2
-    sets = stored(docs.select(reference(), "text")
+    sets = stored(docs.select("ref", "text")
                    .mapInArrow(_pack_shingles(buckets, owners), _PACKED)
                    .groupBy("bucket").applyInArrow(_count_holders(buckets, owners), _PACKED.replace("bucket int, ", ""))
                    .groupBy("owner").applyInArrow(_gather_sets, _SETS))
@@ -312,29 +314,47 @@ def group_similar(docs: DataFrame) -> DataFrame:
     found = _connect(heads)
     classes = classes.join(found, classes["head"] == found.node, "left").select(
         "sum_a", "sum_b", F.coalesce("component", "head").alias("component"))
-    doc_id = lambda x: F.when(F.shiftright(x, TAG_BITS) != NO_ID, F.shiftright(x, TAG_BITS))
-    linked = F.when((F.col("n_shingles") > 0) & doc_id("ref").isNotNull(), F.col("component"))
-    component = F.coalesce(linked, "ref")
+    linked = F.when((F.col("n_shingles") > 0) & (F.shiftright("ref", TAG_BITS) != NO_ID), F.col("component"))
     return sets.drop("shared", "lead").join(classes, ["sum_a", "sum_b"], "left").select(
-        "ref", doc_id("ref").alias("doc_id"), "n_shingles", component.alias("component"),
-        doc_id(component).alias("component_id"))
+        "ref", "n_shingles", F.coalesce(linked, "ref").alias("component"))
+
+
+def _referred(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` (doc) with ``ref``: a number in order of ``doc_id`` that tells apart texts which share one.
+
+    Where ids don't fit into it, their places in order stand for them, listed in the second table (place, id).
+    """
+    number, places = F.col("doc.doc_id").cast("long"), None
+    low, high = docs.agg(F.min(number), F.max(number)).first()
+    if low is not None and max(-low, high) >= -NO_ID:
+        places = number_rows(docs.select(number.alias("id")).where("id is not null").distinct(), ["id"], "place")
+        docs = docs.join(places, number == F.col("id"), "left")
+        number = F.col("place")
+    ref = F.coalesce(number, F.lit(NO_ID)) * (1 << TAG_BITS) + F.pmod(F.xxhash64("doc.text"), F.lit(1 << TAG_BITS))
+    return docs.select("doc", ref.alias("ref")), places
 
 
-def reference() -> Column:
-    """A number for each document, in order of ``doc_id``, that tells apart texts which share one."""
-    return (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) * (1 << TAG_BITS)
-            + F.pmod(F.xxhash64("text"), F.lit(1 << TAG_BITS))).alias("ref")
+def group_similar(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id, the smallest ``doc_id`` reachable."""
+    rows, places = _referred(docs.select(F.struct("doc_id", "text").alias("doc")))
+    doc_id = lambda x: F.when(F.shiftright(x, TAG_BITS) != NO_ID, F.shiftright(x, TAG_BITS))
+    found = _group(rows.select("ref", "doc.text")).select(
+        doc_id("ref").alias("doc_id"), "n_shingles", doc_id("component").alias("component_id"))
+    for name in ("doc_id", "component_id") if places is not None else ():
+        found = found.join(places.withColumnRenamed("place", name), name, "left").withColumn(name, F.col("id")).drop("id")
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with only the first document of each group of linked ones; a null ``doc_id`` stays."""
-    gone = group_similar(docs).where("ref <> component").select("ref").distinct()
-    kept = docs.withColumn("_ref", reference()).join(gone.withColumnRenamed("ref", "_ref"), "_ref", "left_anti")
-    lone = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_row", lone).dropDuplicates(["_ref", "_row"]).drop("_ref", "_row")
+    rows, _ = _referred(docs.select(F.struct("*").alias("doc")))
+    gone = _group(rows.select("ref", "doc.text")).where("ref <> component").select("ref").distinct()
+    lone = F.when(F.col("doc.doc_id").isNull() | F.col("doc.text").isNull(), F.monotonically_increasing_id())
+    return (rows.join(gone, "ref", "left_anti").withColumn("row", lone).dropDuplicates(["ref", "row"])
+            .select("doc.*"))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the size of its shingle set and the group of similar documents it belongs to."""
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "text")
-    return group_similar(docs).select("doc_id", "n_shingles", "component_id")
+    return group_similar(docs)

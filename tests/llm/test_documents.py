@@ -102,6 +102,16 @@ def test_similar_texts_in_repeated_rows(spark):
     assert sorted(r.doc_id for r in keep_one_of_similar(copies).collect()) == sorted(set(want.values()))
 
 
+def test_similar_texts_with_ids_of_any_size(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(2**63 - 1, text, 0, 1), (-2**63, f"{text} more", 1, 2), (2**60, "Something else.", 2, 3), (None, text, 3, 4), (5, None, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ref int, row int")
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in group_similar(docs).collect()}
+    assert got == {(2**63 - 1, 36, -2**63), (-2**63, 37, -2**63), (2**60, 1, 2**60), (None, 36, None), (5, 0, 5)}
+    kept = keep_one_of_similar(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=lambda x: x[3]) == [x for x in rows if x[3] != 1]
+
+
 def test_orders_remove_pairs_before_sets_are_compared(monkeypatch):
     draw, compared = np.random.default_rng(1), []
     rows = []

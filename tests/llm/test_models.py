@@ -8,9 +8,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import sentencepiece
 
 from tablelens.llm import labelled, quality, toxicity, web_archive
+from tablelens.llm import main_text as cut
 from tablelens.llm.main_text import main_text, minimum_cut
 from tablelens.llm.near_vectors import link_vectors
 from tablelens.llm.piece_tokens import PieceModel, decode_ids, encode_texts
@@ -100,6 +102,27 @@ def test_main_text():
         assert main_text(f"{icon}<article><p>After the icon.</p></article>") == "After the icon."
 
 
+def test_cut_keeps_a_short_line_among_paragraphs():
+    long = "Rain fell on the hills all night, and the river rose by a metre before dawn. " * 3
+    page = f"<div><a href=/>Home</a></div><div><p>{long}</p><p>It rained</p><p>{long}</p></div><div><a href=/x>Imprint</a></div>"
+    found = cut.blocks(page)
+    alone = [x > 0 for x in cut.scores(found, cut.USUAL_WEIGHTS)]
+    assert [x.text for x, kept in zip(found, alone) if not kept] == ["Home", "It rained", "Imprint"]
+    assert main_text(page) == f"{long.strip()}\n\nIt rained\n\n{long.strip()}"
+
+
+def test_costs_are_learnt_from_clear_blocks(spark):
+    long = "Rain fell on the hills all night, and the river rose by a metre before dawn. " * 3
+    clear = [f"<nav><a href=/{i}>Page {i}</a></nav><article><p>{i} {long}</p></article>" for i in range(20)]
+    weights = cut.fit_weights(clear)
+    menu, text = cut.scores(cut.blocks(f"<div><a href=/>Shop</a></div><div>{long}</div>"), weights)
+    assert menu < -1 and text > 1
+    assert cut.fit_weights([]) is cut.USUAL_WEIGHTS
+    pages = spark.createDataFrame([(1, clear[0], "old"), (2, None, "old")], "page_id long, html string, text string")
+    assert {tuple(r) for r in cut.extract_main_text(pages).collect()} == {(1, f"0 {long.strip()}"), (2, "")}
+    assert cut.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_vectors(spark):
     draw = np.random.default_rng(0)
     base = draw.standard_normal((20, 8))
@@ -113,6 +136,27 @@ def test_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(61, 66))
 
 
+def test_tiny_and_huge_vectors(spark):
+    rows = [(0, [1e-300, 2e-300]), (1, [1e-320, 2e-320]), (2, [5e307, 1e308]), (3, [1.0, 2.0]), (4, [-1.0, 2.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in
+           link_vectors(spark.createDataFrame([(*x, 1) for x in rows], "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 4: (0, 4)}
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert link_vectors(none).count() == 0
+
+
+def test_records_are_read_from_their_offsets():
+    draw = random.Random(6)
+    payloads = [draw.randbytes(n) for n in (0, 10, 70_000, 3)]
+    data = b"".join(web_archive.record(i, "http://a.example/", "2024-05-01T00:00:00Z", x, None) for i, x in enumerate(payloads))
+    found = list(web_archive.records(data))
+    assert [block.partition(b"\r\n\r\n")[2] for _, _, block in found] == payloads
+    for i, (offset, fields, block) in enumerate(found):
+        assert next(web_archive.records(data[offset:]))[1:] == (fields, block) and fields["warc-record-id"] == f"<urn:page:{i}>"
+    with pytest.raises(EOFError):
+        list(web_archive.records(data[:-5]))
+
+
 def test_archives(spark, scratch_dir):
     import datetime
     time = datetime.datetime(2024, 5, 1)
