@@ -89,7 +89,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     # A power of two brings the largest component near 1, so that products of tiny or huge ones stay exact.
     peak = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
     scale = F.when(valid, F.pow(F.lit(2.0), F.least(F.lit(1000), -F.floor(F.log2(peak)))))
-    exact = F.transform("embedding", lambda x: x.cast("double") * scale + 0.0)
+    # As an array, the scale is computed once a vector and not once a component.
+    exact = F.zip_with("embedding", F.array_repeat(scale, F.size("embedding")), lambda x, y: x.cast("double") * y + 0.0)
     rows = durable(vectors.select("vec_id", "label", exact.alias("vector"), F.coalesce(valid, F.lit(False)).alias("valid"))
                    .withColumns({f"key_{i}": F.xxhash64(F.lit(i), "label", "vector") for i in (0, 1)}))
     classes = durable(rows.where("valid").groupBy("key_0", "key_1").agg(
