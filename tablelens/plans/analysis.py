@@ -8,6 +8,7 @@ run.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tablelens.session import job_dir
 from tablelens.sources import sinks, uploads
 from tablelens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def load_upload(spark: SparkSession, upload_rows: DataFrame) -> DataFrame:
     """One upload as a typed table: CSV and xlsx columns typed bigint/double/string, Parquet as stored."""
@@ -144,7 +147,8 @@ def _attribution_reports(fitted: forest.FittedForest, frame: DataFrame, path: st
                                     fitted.classes or [target])
         ranked = [(r["feature"], r["v"], "shap") for r in values.groupBy("feature").agg(
             F.round(F.avg(F.abs("shap")), 4).alias("v")).collect()]
-    except Exception:
+    except Exception as error:
+        log.warning("SHAP values failed, impurity is used instead: %s", error)
         ranked = [(name, round(v, 4), "impurity") for name, v in forest.importances(fitted)]
     yield "shap_importance", spark.createDataFrame(sorted(ranked, key=lambda r: (-r[1], r[0]))[:10],
                                                    "feature string, mean_abs_shap double, method string")

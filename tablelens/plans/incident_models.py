@@ -9,6 +9,7 @@ the same forest.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tablelens.operators.audit import distinct_counts
 from tablelens.plans.incident_profile import STRING_COLUMNS, incidents
 from tablelens.session import input_version, job_dir
 
+log = logging.getLogger(__name__)
+
 SEVERITY = "severity"
 IMPACT = "Monetary_Impact"
 SEVERITY_NUMERIC = ["duration_hours", "affected_count", "reporter_age", "insured_loss", "Monetary_Impact",
@@ -29,9 +32,10 @@ SAMPLE_ROWS = 500
 SHAP_BANDS = 10
 
 
-def current_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per incident: its latest version by received_at."""
-    return modeling.latest_versions(incidents(spark, tables_dir), "incident_id", "received_at")
+def current_incidents(spark: SparkSession, tables_dir: str, numeric: list[str], *others: str) -> DataFrame:
+    """One row per incident: its latest version by received_at, with the columns that its model uses."""
+    used = ["incident_id", "received_at", *numeric, *others, *STRING_COLUMNS]
+    return modeling.latest_versions(incidents(spark, tables_dir).select(*used), "incident_id", "received_at")
 
 
 def _vocabulary(rows: DataFrame, target: str) -> list:
@@ -81,7 +85,7 @@ def severity_model(spark: SparkSession, tables_dir: str) -> Trained:
     path = job_dir(spark, "severity_model", tables_dir, input_version(incidents(spark, tables_dir)))
     if forest.saved(spark, path):
         return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
-    cur = current_incidents(spark, tables_dir).where(col(SEVERITY).isNotNull())
+    cur = current_incidents(spark, tables_dir, SEVERITY_NUMERIC).where(col(SEVERITY).isNotNull())
     cur = _checkpointed(cur)
     vocab = _vocabulary(cur, SEVERITY)
     classes = [r[0] for r in cur.select(SEVERITY).distinct().orderBy(SEVERITY).collect()]
@@ -173,7 +177,8 @@ def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
         agg = values.groupBy("feature").agg(F.round(F.avg(F.abs("shap")), 4).alias("v")).collect()
         method = "shap"
         items = [(r["feature"], r["v"]) for r in agg]
-    except Exception:
+    except Exception as error:
+        log.warning("SHAP values failed, impurity is used instead: %s", error)
         method = "impurity"
         items = [(f, round(v, 4)) for f, v in forest.importances(trained.fitted)]
     ranked = sorted(items, key=lambda kv: (-kv[1], kv[0]))[:10]
@@ -205,8 +210,7 @@ def score_new_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted severity and its probability for every current incident, with the saved forest."""
     trained = severity_model(spark, tables_dir)
     fitted = trained.fitted
-    used = ["incident_id", "received_at", *SEVERITY_NUMERIC, *STRING_COLUMNS]
-    cur = modeling.latest_versions(incidents(spark, tables_dir).select(*used), "incident_id", "received_at")
+    cur = current_incidents(spark, tables_dir, SEVERITY_NUMERIC)
     vocab = [(n, v, f) for n, v, f in _vocab_from_names(fitted.feature_names[len(SEVERITY_NUMERIC):])]
     names, exprs = feature_columns(cur, SEVERITY_NUMERIC, vocab)
     rows = cur.select("incident_id", F.array(*exprs).alias("features"))
@@ -236,8 +240,8 @@ def impact_model(spark: SparkSession, tables_dir: str) -> Trained:
     path = job_dir(spark, "impact_model", tables_dir, input_version(incidents(spark, tables_dir)))
     if forest.saved(spark, path):
         return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
-    cur = _checkpointed(current_incidents(spark, tables_dir).where(as_double(
-        current_incidents(spark, tables_dir), IMPACT).isNotNull()))
+    cur = current_incidents(spark, tables_dir, IMPACT_NUMERIC, IMPACT)
+    cur = _checkpointed(cur.where(as_double(cur, IMPACT).isNotNull()))
     vocab = _vocabulary(cur, None)
     rows = _model_rows(cur, IMPACT_NUMERIC, vocab, as_double(cur, IMPACT))
     forest.split_train_test(rows, "incident_id", "regression").write.mode("overwrite").parquet(

@@ -250,6 +250,21 @@ DETECT_TASK_SQL = "\nUNION ALL\n".join(
         ("insured_loss", "float"), ("description", "class"), ("Monetary_Impact", "float")]])
 
 
+def test_recurring_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns in which recurring incidents differ from others: t-tests of numbers, chi-square tests of texts.
+
+    Each incident counts in its latest version.  Numbers that don't vary and columns without values have no test.
+    """
+    group = "is_recurring"
+    used = incidents(spark, tables_dir).select("incident_id", "received_at", group, *NUMERIC, *STRING_COLUMNS)
+    latest = modeling.latest_versions(used, "incident_id", "received_at").where(F.col(group).isNotNull()).checkpoint()
+    numbers = hypothesis.welch_ttest(latest, group, NUMERIC, "false", "true").where("t is not null")
+    texts = hypothesis.chi_square(latest, group, STRING_COLUMNS)
+    columns = ["feature", "statistic", F.col("dof").cast("double").alias("dof"), "p_value", "significant"]
+    return numbers.withColumnRenamed("t", "statistic").select(F.lit("t-test").alias("test"), *columns).unionAll(
+        texts.select(F.lit("chi-square").alias("test"), *columns))
+
+
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current incidents (latest version each) split 80/20 by seeded hash, exactly ceil(0.2 n) test rows."""
     current = incidents(spark, tables_dir).select("incident_id").distinct()

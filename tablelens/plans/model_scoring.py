@@ -214,3 +214,39 @@ SELECT model_id, segment, CAST(n AS BIGINT) AS n, score, train_score, coalesce(s
        CASE WHEN score >= 0.99 THEN 'suspicious' WHEN score >= 0.85 THEN 'strong' WHEN score >= 0.70 THEN 'moderate'
             WHEN score IS NOT NULL THEN 'low' END AS grade FROM h
 """
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two models of a task on the test incidents that both have scored: their errors, and how often each is better.
+
+    An incident counts in its latest usable score by each model.  The scores of one incident, one for each model, are
+    paired with one another, so no model's rows are joined with another's.
+    """
+    label = F.col("task") == "classification"
+    number = lambda c: F.nanvl(F.col(c), F.lit(None).cast("double"))
+    error = F.when(label, (F.col("actual_label") != F.col("predicted_label")).cast("double")).otherwise(
+        F.abs(number("predicted_value") - number("actual_value")))
+    last = F.max(F.struct("scored_at", "score_id", "error"))["error"].alias("error")
+    scores = (read_table(spark, tables_dir, "scored_rows").where("split = 'test'").withColumn("error", error)
+              .where("error is not null").groupBy("task", "incident_id", "model_id").agg(last)
+              .groupBy("task", "incident_id").agg(F.sort_array(F.collect_list(F.struct("model_id", "error"))).alias("scores")))
+    pairs = (scores.select("task", "scores", F.posexplode("scores").alias("place", "a"))
+             .select("task", "a", F.explode(F.slice("scores", F.col("place") + 2, F.size("scores"))).alias("b")))
+    mean = lambda x: F.when(label, F.avg(f"{x}.error")).otherwise(F.sqrt(F.avg(F.pow(f"{x}.error", F.lit(2))))).alias(f"error_{x}")
+    return pairs.groupBy("task", F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b")).agg(
+        F.count("*").alias("n"), mean("a"), mean("b"), F.count_if(F.col("a.error") < F.col("b.error")).alias("a_better"),
+        F.count_if(F.col("b.error") < F.col("a.error")).alias("b_better"))
+
+
+COMPARE_MODELS_SQL = """
+WITH e AS (SELECT *, CASE WHEN task = 'classification' THEN CAST(actual_label <> predicted_label AS DOUBLE)
+    WHEN CAST(actual_value AS VARCHAR) <> 'nan' AND CAST(predicted_value AS VARCHAR) <> 'nan' THEN abs(predicted_value - actual_value) END AS error
+  FROM scored_rows WHERE split = 'test'),
+l AS (SELECT * FROM e WHERE error IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY task, model_id, incident_id ORDER BY scored_at DESC, score_id DESC) = 1)
+SELECT a.task, a.model_id AS model_a, b.model_id AS model_b, CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN a.task = 'classification' THEN avg(a.error) ELSE sqrt(avg(a.error * a.error)) END AS error_a,
+       CASE WHEN a.task = 'classification' THEN avg(b.error) ELSE sqrt(avg(b.error * b.error)) END AS error_b,
+       CAST(count(*) FILTER (WHERE a.error < b.error) AS BIGINT) AS a_better, CAST(count(*) FILTER (WHERE b.error < a.error) AS BIGINT) AS b_better
+FROM l a JOIN l b ON a.task = b.task AND a.incident_id = b.incident_id AND a.model_id < b.model_id GROUP BY 1, 2, 3
+"""

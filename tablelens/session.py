@@ -35,7 +35,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 # Bumped whenever a job changes what it keeps in its folder, so output of an older layout is never reused.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:

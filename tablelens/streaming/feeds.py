@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+MONTH_COL = "arrival_month"
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
@@ -37,32 +38,55 @@ def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
-def batch_writer(path: str, transform=None, once_by: list[str] | None = None):
+def _new_versions(batch: DataFrame, path: str, batch_id: int, key: str, time: str) -> DataFrame:
+    """The batch's rows by ``key`` and ``time``, each once, without those that an earlier batch has written.
+
+    Copies share their time, so only the written months that the batch touches are read.
+    """
+    month = F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).alias(MONTH_COL)
+    months = [r[0] for r in batch.select(month).distinct().collect()]
+    # Each month is dealt to a few tasks, so a batch writes about one file a task and not one a task and month.
+    tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(key, time), F.lit(-(-tasks // max(1, len(months)))))
+    out = (batch.select("*", month, part.alias("_part")).repartition(MONTH_COL, "_part")
+           .dropDuplicates([MONTH_COL, "_part", key, time]).drop("_part"))
+    if batch_id == 0:
+        return out
+    schema = T.StructType([out.schema[key], out.schema[time], T.StructField(MONTH_COL, T.IntegerType()), T.StructField(BATCH_COL, T.LongType())])
+    written = (out.sparkSession.read.schema(schema).parquet(path).where(F.col(MONTH_COL).isin(months) & (F.col(BATCH_COL) < batch_id))
+               .select(F.col(key).alias("_key"), F.col(time).alias("_time")))
+    return out.join(written, F.col(key).eqNullSafe(F.col("_key")) & F.col(time).eqNullSafe(F.col("_time")), "left_anti")
+
+
+def batch_writer(path: str, transform=None, version: tuple[str, str] | None = None):
     """A ``foreachBatch`` function writing each (transformed) batch into its own batch-id partition.
 
-    With ``once_by``, rows whose key an earlier batch has written are left out.
+    With ``version``, a key column and a time column, rows that an earlier batch has written are left out.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        if once_by:
-            out = out.dropDuplicates(once_by)
-            if batch_id > 0:
-                schema = T.StructType(out.schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-                written = out.sparkSession.read.schema(schema).parquet(path).where(F.col(BATCH_COL) < batch_id)
-                written = written.select(*[F.col(k).alias(f"_{k}") for k in once_by])
-                same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in once_by]
-                out = out.join(written, same, "left_anti")
+        out, parts = transform(batch) if transform else batch, [BATCH_COL]
+        if version:
+            out, parts = _new_versions(out, path, batch_id, *version), [MONTH_COL, BATCH_COL]
         (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
     return write
 
 
-def run_to_end(stream: DataFrame, job_folder: str, transform=None, once_by: list[str] | None = None) -> str:
+def write_to_end(stream: DataFrame, job_folder: str, *writers) -> None:
+    """Give every batch available now to each of the writers, resuming from the checkpoint."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for writer in writers:
+            writer(batch, batch_id)
+
+    (stream.writeStream.option("checkpointLocation", os.path.join(job_folder, "checkpoint"))
+     .foreachBatch(write).trigger(availableNow=True).start().awaitTermination())
+
+
+def run_to_end(stream: DataFrame, job_folder: str, transform=None, version: tuple[str, str] | None = None) -> str:
     """Process everything available now (resuming from the checkpoint) and return the output table path."""
     out = os.path.join(job_folder, "table")
-    query = (stream.writeStream.option("checkpointLocation", os.path.join(job_folder, "checkpoint"))
-             .foreachBatch(batch_writer(out, transform, once_by)).trigger(availableNow=True).start())
-    query.awaitTermination()
+    write_to_end(stream, job_folder, batch_writer(out, transform, version))
     return out

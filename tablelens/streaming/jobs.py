@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import as_double
+from tablelens.operators.cleaning import parse_date, parses_as_number
 from tablelens.session import job_dir
-from tablelens.streaming.feeds import parquet_stream, run_to_end
+from tablelens.streaming.feeds import batch_writer, parquet_stream, run_to_end, write_to_end
+
+_VERSION = ("incident_id", "received_at")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -23,10 +28,37 @@ def stream_dedupe_incidents(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     folder = out_dir or job_dir(spark, "stream_dedupe_incidents", tables_dir)
     stream = parquet_stream(spark, tables_dir, "incidents", max_files, glob)
-    out = run_to_end(stream, folder, once_by=["incident_id", "received_at"])
+    out = run_to_end(stream, folder, version=_VERSION)
     return _read(spark, out).select(*_INCIDENT_COLUMNS)
 
 
+def _faults(batch: DataFrame) -> Column:
+    """Names of the columns with an impossible or unreadable value, in alphabetical order."""
+    below = lambda name: as_double(batch, name) < 0
+    bad = {"affected_count": below("affected_count"),
+           "closed_date": parse_date(F.col("closed_date"), "yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z").isNull() & F.col("closed_date").isNotNull(),
+           "duration_hours": below("duration_hours"),
+           "repair_cost_text": ~parses_as_number(F.col("repair_cost_text")),
+           "reporter_age": below("reporter_age") | (as_double(batch, "reporter_age") > 150)}
+    return F.array_compact(F.array(*[F.when(is_bad, name) for name, is_bad in bad.items()]))
+
+
+def quarantine_incidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Report versions with impossible or unreadable values, and the columns at fault.
+
+    Every version goes once to one of two tables in the job's folder, unchanged: ``accepted``, or ``quarantined`` with its
+    ``faults``.  Those depend on the version alone, so its copies always go to the same table.
+    """
+    folder = out_dir or job_dir(spark, "quarantine_incidents", tables_dir)
+    accepted, quarantined = (os.path.join(folder, x) for x in ("accepted", "quarantined"))
+    checked = lambda batch: batch.withColumn("faults", _faults(batch))
+    write_to_end(parquet_stream(spark, tables_dir, "incidents", max_files, glob), folder,
+                 batch_writer(accepted, lambda batch: checked(batch).where("size(faults) = 0").drop("faults"), _VERSION),
+                 batch_writer(quarantined, lambda batch: checked(batch).where("size(faults) > 0"), _VERSION))
+    return _read(spark, quarantined).select("incident_id", "received_at", "faults")
+
+
 def _missing_long(batch: DataFrame) -> DataFrame:
     """Per arrival day and column: rows and missing values (null, NaN, null list or struct) in this batch."""
     names = [c for c in batch.columns]
@@ -107,6 +139,18 @@ _INCIDENT_COLUMNS = ["incident_id", "received_at", "status", "Monetary_Impact",
 
 STREAM_DEDUPE_INCIDENTS_SQL = "SELECT DISTINCT " + ", ".join(_INCIDENT_COLUMNS) + " FROM incidents"
 
+QUARANTINE_INCIDENTS_SQL = r"""
+WITH f AS (SELECT DISTINCT incident_id, received_at, list_filter([
+    CASE WHEN affected_count < 0 THEN 'affected_count' END,
+    CASE WHEN NOT regexp_full_match(trim(closed_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR
+              (closed_date IS NOT NULL AND TRY_CAST(trim(closed_date) AS DATE) IS NULL) THEN 'closed_date' END,
+    CASE WHEN duration_hours < 0 THEN 'duration_hours' END,
+    CASE WHEN NOT regexp_full_match(trim(repair_cost_text),
+              '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)') THEN 'repair_cost_text' END,
+    CASE WHEN reporter_age < 0 OR reporter_age > 150 THEN 'reporter_age' END], lambda x: x IS NOT NULL) AS faults FROM incidents)
+SELECT * FROM f WHERE len(faults) > 0
+"""
+
 STREAM_QUALITY_MONITOR_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST(received_at AS DATE) AS day, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
     f"CAST(count(*) FILTER (WHERE {c} IS NULL"

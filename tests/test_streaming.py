@@ -35,6 +35,7 @@ def _split_feed(tables: str, name: str, order: str | None, folder: str, parts: i
     ("daily_model_accuracy", "scored_rows", None),
     ("stream_impact_by_site_day", "incidents", "incident_id"),
     ("stream_dedupe_incidents", "incidents", "incident_id"),
+    ("quarantine_incidents", "incidents", "incident_id"),
 ])
 def test_stream_restarted_with_new_files_matches_batch(spark, tables, scratch_dir, job, name, order):
     feed = os.path.join(scratch_dir, "feed")
@@ -53,6 +54,16 @@ def test_stream_restarted_with_new_files_matches_batch(spark, tables, scratch_di
     assert again.count() == result.count()
 
 
+def test_every_version_is_accepted_or_quarantined(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "odd")
+    jobs.quarantine_incidents(spark, tables, out_dir=scratch_dir)
+    good, bad = (spark.read.parquet(os.path.join(scratch_dir, x)) for x in ("accepted", "quarantined"))
+    feed = spark.read.parquet(os.path.join(tables, "incidents.parquet"))
+    both = good.select(feed.columns).unionAll(bad.select(feed.columns))
+    assert good.count() > 0 < bad.count() and both.count() == feed.select("incident_id", "received_at").distinct().count()
+    assert both.exceptAll(feed).isEmpty()
+
+
 def test_merge_is_order_free_and_replay_safe(spark, tables, scratch_dir):
     feed = spark.read.parquet(os.path.join(tables, "incidents.parquet"))
     months = [r[0] for r in feed.select(F.date_format("received_at", "yyyy-MM").alias("m")).distinct().collect()]
