@@ -38,7 +38,8 @@ def current_incidents(spark: SparkSession, tables_dir: str, numeric: list[str],
     return modeling.latest_versions(incidents(spark, tables_dir).select(*used), "incident_id", "received_at")
 
 
-def _vocabulary(rows: DataFrame, target: str) -> list:
+def vocabulary(rows: DataFrame, target: str | None) -> list:
+    """``(column, value, feature name)`` of every value that gets an indicator."""
     texts = [c for c in STRING_COLUMNS if c != target]
     small = [r["column_name"] for r in distinct_counts(rows, texts).collect()
              if r["n_distinct"] <= modeling.MAX_ONE_HOT_VALUES]
@@ -87,7 +88,7 @@ def severity_model(spark: SparkSession, tables_dir: str) -> Trained:
         return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
     cur = current_incidents(spark, tables_dir, SEVERITY_NUMERIC).where(col(SEVERITY).isNotNull())
     cur = _checkpointed(cur)
-    vocab = _vocabulary(cur, SEVERITY)
+    vocab = vocabulary(cur, SEVERITY)
     classes = [r[0] for r in cur.select(SEVERITY).distinct().orderBy(SEVERITY).collect()]
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), col(SEVERITY)) - 1
     rows = _model_rows(cur, SEVERITY_NUMERIC, vocab, label.cast("double"))
@@ -235,6 +236,11 @@ def _vocab_from_names(names: list[str]) -> list:
     return out
 
 
+def source_columns(fitted: forest.FittedForest, numeric: list[str]) -> list[str]:
+    """The column that each of a forest's features is made from."""
+    return numeric + [c for c, _, _ in _vocab_from_names(fitted.feature_names[len(numeric):])]
+
+
 def impact_model(spark: SparkSession, tables_dir: str) -> Trained:
     """The Monetary_Impact regression forest, trained once per input and saved."""
     path = job_dir(spark, "impact_model", tables_dir, input_version(incidents(spark, tables_dir)))
@@ -242,7 +248,7 @@ def impact_model(spark: SparkSession, tables_dir: str) -> Trained:
         return Trained(forest.load_forest(spark, path), spark.read.parquet(os.path.join(path, "rows")), path)
     cur = current_incidents(spark, tables_dir, IMPACT_NUMERIC, IMPACT)
     cur = _checkpointed(cur.where(as_double(cur, IMPACT).isNotNull()))
-    vocab = _vocabulary(cur, None)
+    vocab = vocabulary(cur, None)
     rows = _model_rows(cur, IMPACT_NUMERIC, vocab, as_double(cur, IMPACT))
     forest.split_train_test(rows, "incident_id", "regression").write.mode("overwrite").parquet(
         os.path.join(path, "rows"))

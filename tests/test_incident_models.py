@@ -8,7 +8,8 @@ from statistics import mean, variance
 
 import pytest
 
-from tablelens.plans import incident_models, incident_quality
+from tablelens.operators import forest
+from tablelens.plans import incident_models, incident_quality, model_experiments
 from tablelens.plans.incident_profile import NUMERIC, STRING_COLUMNS, incidents
 
 
@@ -53,6 +54,35 @@ def test_shap_ranking_and_bands(spark, small):
     assert set(bands.values()) == {n} and set(bands) == set(sums)
 
 
+def test_retrained_without_leaks(spark, small, scratch_dir):
+    full, alone = model_experiments.retrain_without_leaks(spark, small, scratch_dir).orderBy("model").collect()
+    assert (full.model, full.removed, alone.removed) == ("all", [], ["priority_text"]) and full.n_test == alone.n_test > 0
+    assert full.test_accuracy > alone.test_accuracy and full.n_train == alone.n_train
+    saved = forest.load_forest(spark, scratch_dir)
+    assert saved.classes and not any(x.startswith("priority_text") for x in saved.feature_names)
+    assert saved.model.numFeatures == len(saved.feature_names)
+
+
+def test_columns_that_the_impact_depends_on(spark, small):
+    rows = {r.removed: r for r in model_experiments.ablate_impact_features(spark, small).collect()}
+    assert rows["none"].r2_loss == 0 and rows["none"].r is None and set(incident_models.IMPACT_NUMERIC) < set(rows)
+    assert len({(r.n_train, r.n_test) for r in rows.values()}) == 1 and rows["category"].r is None
+    assert all(r.r2_loss == pytest.approx(rows["none"].test_r2 - r.test_r2) for r in rows.values())
+    related = {c: abs(rows[c].r) for c in incident_models.IMPACT_NUMERIC}
+    assert max(related, key=related.get) == "insured_loss" and related["insured_loss"] > 0.98
+
+
+def test_forests_of_sites(spark, small, scratch_dir):
+    rows = model_experiments.model_impact_by_site(spark, small, scratch_dir, least=50).collect()
+    latest = incidents(spark, small).select("incident_id").distinct().count()
+    assert len({r.site for r in rows}) == len(rows) and sum(r.n_incidents for r in rows) == latest
+    for r in rows:
+        assert r.n_test == -(-(r.n_train + r.n_test) // 5) and r.n_train + r.n_test <= r.n_incidents
+        assert (r.shared_rmse is not None) == (r.n_test > 0) and (r.own_rmse is not None) == (r.n_incidents >= 50)
+    own = [r.site for r in rows if r.own_rmse is not None]
+    assert own and sorted(os.listdir(os.path.join(scratch_dir, "sites"))) == sorted(f"site-{x.encode().hex().upper()}" for x in own)
+
+
 def test_recurring_incidents_differ(spark, data_root):
     tables = os.path.join(data_root, "odd")
     latest = {}
