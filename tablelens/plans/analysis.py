@@ -57,9 +57,12 @@ def _save(report: DataFrame, folder: str, name: str, run_id: str) -> int:
     return report.count()
 
 
-def _model_frame(df: DataFrame, target: str, task: str) -> tuple[DataFrame, list[str], list[str]]:
-    """``(row_key, label, features)`` with numeric and boolean features and one-hot text features (<= 50 values)."""
-    fields = [f for f in df.schema.fields if f.name != target]
+def model_frame(df: DataFrame, target: str, task: str, key: str | None = None) -> tuple[DataFrame, list[str], list[str]]:
+    """``(row_key, label, features)`` with numeric and boolean features and one-hot text features (<= 50 values).
+
+    ``key`` names the column that identifies a row; it is no feature.
+    """
+    fields = [f for f in df.schema.fields if f.name not in (target, key)]
     numeric = [f.name for f in fields if kind_of(f.dataType) in ("numeric", "boolean")]
     texts = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
     small = [r["column_name"] for r in distinct_counts(df, texts).collect()
@@ -75,9 +78,9 @@ def _model_frame(df: DataFrame, target: str, task: str) -> tuple[DataFrame, list
         label = (F.array_position(F.array(*[F.lit(c) for c in classes]), col(target).cast("string")) - 1).cast("double")
     else:
         label = as_double(df, target)
-    # Equal rows share a key; they are interchangeable, so splits and folds stay repeatable.
-    key = F.xxhash64(*[col(c) for c in df.columns]).cast("string")
-    frame = df.select(key.alias("row_key"), label.alias("label"), F.array(*exprs).alias("features"))
+    # Without a key column, equal rows share a key; they are interchangeable, so splits and folds stay repeatable.
+    row_key = (col(key) if key else F.xxhash64(*[col(c) for c in df.columns])).cast("string")
+    frame = df.select(row_key.alias("row_key"), label.alias("label"), F.array(*exprs).alias("features"))
     frame = frame.where(F.col("label").isNotNull() & F.forall("features", lambda x: x.isNotNull()))
     return frame, names, classes
 
@@ -87,8 +90,11 @@ def _feature_entries(df: DataFrame, numeric: list[str], mins: dict, plans: DataF
     if not numeric:
         return []
     entries = features.validate_plans(plans.orderBy(F.desc("proposed_at")).limit(1), numeric, mins).collect()
-    if entries:
-        return entries
+    return entries or default_entries(df, numeric)
+
+
+def default_entries(df: DataFrame, numeric: list[str]) -> list:
+    """Logs of up to five skewed columns and squares of the first two."""
     skew = {r["column_name"]: r for r in explore.skewness_table(df, numeric).collect()}
     logs = [c for c in numeric if skew[c]["n_distinct"] > 2 and (skew[c]["skewness"] or 0) > 1][:5]
     chosen = [("log", 0, i, c) for i, c in enumerate(logs)] + [("square", 1, i, c) for i, c in enumerate(numeric[:2])]
@@ -138,7 +144,7 @@ def _model_reports(fitted: forest.FittedForest, frame: DataFrame):
         sorted(forest.importances(fitted), key=lambda kv: -kv[1])[:10], "feature string, importance double")
 
 
-def _attribution_reports(fitted: forest.FittedForest, frame: DataFrame, path: str, target: str):
+def attribution_reports(fitted: forest.FittedForest, frame: DataFrame, path: str, target: str):
     """Features by mean |SHAP| over all test rows, or by impurity where the forest can't be explained."""
     spark = frame.sparkSession
     try:
@@ -224,7 +230,7 @@ def analyze_request(spark: SparkSession, tables_dir: str, request_id: int | None
 
     def model():
         nonlocal fitted, frame
-        rows, names, classes = _model_frame(engineered, target, task)
+        rows, names, classes = model_frame(engineered, target, task)
         frame = _kept(forest.split_train_test(rows, "row_key", task))
         train = frame.where(F.col("split") == "train")
         trained = (forest.classifier().fit(forest.with_vector(forest.balanced_weights(train)))
@@ -242,7 +248,7 @@ def analyze_request(spark: SparkSession, tables_dir: str, request_id: int | None
     if task:
         stage("model", model())
     if fitted:
-        stage("attribute", _attribution_reports(fitted, frame, model_path, target))
+        stage("attribute", attribution_reports(fitted, frame, model_path, target))
     if task == "classification":
         stage("test", _test_reports(engineered, target, numeric, [t for t in texts if t != target]))
     return spark.createDataFrame(results, "run_id string, stage string, report string, status string, n_rows bigint")
