@@ -112,3 +112,13 @@ def test_first_arrivals(spark, n):
         "incident_id", F.col("t").cast("timestamp_ntz").alias("received_at"))
     got = {r["incident_id"] for r in incident_quality.first_arrivals(df, n).collect()}
     assert got == set(sorted(range(7), key=lambda i: (rows[i][1] or "", i))[:n])
+
+
+def test_labels_of_many_bins_are_made_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(features, "LABELS_AT_ONCE", 60)
+    rows = spark.createDataFrame([(i, float(i % 40)) for i in range(200)], "k int, x double").coalesce(1)
+    entries = [{"kind": "bin", "sources": ["x"], "bins": [float(a), a + 5.0, a + 9.0], "labels": ["low", "high"]} for a in range(30)]
+    labelled = features._with_bin_labels(rows, entries, "labels")
+    want = rows.select("k", "x", F.array(*[features.bin_feature(rows, "x", e["bins"], e["labels"])[1] for e in entries]).alias("labels"))
+    assert labelled.count() == 200 and labelled.exceptAll(want).isEmpty()
+    assert labelled.select(F.spark_partition_id()).distinct().count() > 1
