@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators import forest, modeling
+from tablelens.plans.incident_models import vocabulary
+from tablelens.plans.incident_profile import STRING_COLUMNS
 
 
 def test_seeded_hash_value(spark):
@@ -97,3 +99,14 @@ def test_forest_beats_constant_on_planted_signal(spark):
     assert acc > 0.9
     imp = forest.importances(forest.FittedForest(model, ["signal", "noise"]))
     assert sum(v for _, v in imp) == pytest.approx(1.0) and imp[0][1] > imp[1][1]
+
+
+def test_large_forests_are_trained_one_by_one():
+    assert [forest.at_once(n, 5) for n in (0, 200_000, 400_000, 5_000_000)] == [5, 5, 2, 1]
+
+
+def test_columns_of_up_to_fifty_values_get_indicators(spark):
+    texts = dict(zip(STRING_COLUMNS, (50, 51, 3, 1000, 0, 1, 99, 100, 2)))
+    rows = spark.range(3000).select(*[F.when(F.lit(n > 0), F.concat(F.lit("v"), F.col("id") % max(n, 1))).alias(c) for c, n in texts.items()])
+    found = [c for c, _, _ in vocabulary(rows, None)]
+    assert {c: found.count(c) for c in set(found)} == {c: n for c, n in texts.items() if 0 < n <= 50}
