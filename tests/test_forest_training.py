@@ -33,3 +33,18 @@ def test_forest_splits_off_a_few_very_large_values(spark):
     rows = spark.range(8000).select(F.array(x, (F.col("id") % 3).cast("double")).alias("features"), (10 * x).alias("label"))
     ready = forest.with_vector(rows)
     assert forest.r2_score(forest.regressor().setNumTrees(5).fit(ready).transform(ready)) > 0.99
+
+
+def test_one_training_gives_the_forests_of_all_depths(spark):
+    rows = spark.range(3000).select(F.array(F.sin("id"), F.cos(F.col("id") * 3), (F.col("id") % 2).cast("double")).alias("features"),
+                                    F.floor(F.abs(F.sin("id") + F.cos(F.col("id") * 3)) * 1.4).cast("double").alias("label"))
+    ready, trainer = forest.with_vector(rows), forest.classifier(weight_col=None).setNumTrees(3)
+    shallow, deep = trainer.fit_depths(ready, (2, 6))
+    alone = trainer.setMaxDepth(2).fit(ready)
+    assert (shallow.getMaxDepth(), deep.getMaxDepth()) == (2, 6)
+    assert shallow.toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:] != deep.toDebugString.split("\n")[1:]
+
+
+def test_forests_can_be_trained_side_by_side(spark):
+    rows = spark.range(600).select("id", F.array(F.sin("id")).alias("features"), F.sin("id").alias("label"))
+    assert all(score > 0.8 for _, _, score in forest.cross_validate(rows, "regression", "id", 2))
