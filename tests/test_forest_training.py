@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablelens.operators import forest
-from tablelens.operators.forest_training import Coding, Rules, best_splits, exclusive_sets, packed
+from tablelens.operators.forest_training import Coding, Rules, Trial, best_splits, exclusive_sets, packed, try_forests
 
 
 def test_codes_split_rows_as_their_features_do():
@@ -48,3 +48,35 @@ def test_one_training_gives_the_forests_of_all_depths(spark):
 def test_forests_can_be_trained_side_by_side(spark):
     rows = spark.range(600).select("id", F.array(F.sin("id")).alias("features"), F.sin("id").alias("label"))
     assert all(score > 0.8 for _, _, score in forest.cross_validate(rows, "regression", "id", 2))
+
+
+def test_tried_forests_do_as_trained_ones(spark):
+    noise = F.sin(F.col("id") * 12.9898)
+    label = F.when(F.col("id") % 3 == 0, 2.0).otherwise((noise > 0.2).cast("double"))
+    rows = spark.range(4000).select(F.array(noise, F.cos(F.col("id") * 7), (F.col("id") % 3 == 0).cast("double")).alias("features"),
+                                    label.alias("label"), (F.col("id") % 4 + 1).alias("fold")).cache()
+    whole, without = try_forests(forest.classifier(None).setNumTrees(7), rows, [Trial(2), Trial(2, (2,))], (2, 6))
+    learned = forest.with_vector(forest.balanced_weights(rows.where("fold != 2")))
+    held = forest.with_vector(rows.where("fold = 2"))
+    assert whole[1].n == 1000 and whole[1].right / 1000 > 0.97 > without[1].right / 1000
+    model = forest.classifier().setNumTrees(7).fit(learned)
+    assert abs(forest.accuracy(model.transform(held)) - whole[1].right / 1000) < 0.02
+    numbers = rows.withColumn("label", 1000 + 5 * F.col("features")[0])
+    (found,), (blind,) = try_forests(forest.regressor().setNumTrees(7), numbers, [Trial(2), Trial(2, (0,))])
+    model = forest.regressor().setNumTrees(7).fit(forest.with_vector(numbers.where("fold != 2")))
+    assert abs(forest.r2_score(model.transform(forest.with_vector(numbers.where("fold = 2")))) - 1 + found.errors / found.spread) < 0.01
+    assert found.errors < 0.05 * found.spread < blind.errors
+
+
+def test_all_folds_are_trained_in_the_passes_of_one_forest(spark):
+    rows = spark.range(900).select("id", F.array(F.sin("id")).alias("features"), F.sin("id").alias("label"))
+
+    def jobs(name: str, work) -> int:
+        spark.sparkContext.setJobGroup(name, name)
+        work()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    folds = rows.withColumn("fold", F.col("id") % 5 + 1).cache()
+    few, many = (jobs(f"folds-{n}", lambda: try_forests(forest.regressor().setNumTrees(2), folds, [Trial(k) for k in range(1, n + 1)])) for n in (1, 5))
+    assert 0 < many <= few + 6  # levels may differ a little, a training for each fold would take several times the jobs
