@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablelens.operators import forest
+from tablelens.operators import forest, forest_training
 from tablelens.operators.forest_training import Coding, Rules, Trial, best_splits, exclusive_sets, packed, try_forests
 
 
@@ -80,3 +80,25 @@ def test_all_folds_are_trained_in_the_passes_of_one_forest(spark):
     folds = rows.withColumn("fold", F.col("id") % 5 + 1).cache()
     few, many = (jobs(f"folds-{n}", lambda: try_forests(forest.regressor().setNumTrees(2), folds, [Trial(k) for k in range(1, n + 1)])) for n in (1, 5))
     assert 0 < many <= few + 6  # levels may differ a little, a training for each fold would take several times the jobs
+
+
+def test_whole_trees_are_those_grown_level_by_level(spark, monkeypatch):
+    noise = F.sin(F.col("id") * 12.9898)
+    rows = spark.range(3000).select(
+        F.array(noise, F.cos(F.col("id") * 7), *[(F.col("id") % 5 == i).cast("double") for i in range(4)]).alias("features"),
+        F.floor(F.abs(noise + F.cos(F.col("id") * 7)) + (F.col("id") % 5 == 2).cast("int")).cast("double").alias("label"))
+    ready = forest.with_vector(rows).cache()
+
+    def trained(trainer, depth: int, few: int) -> tuple:
+        monkeypatch.setattr(forest_training, "ROWS_FOR_WHOLE_TREES", few)
+        name = f"{type(trainer).__name__}-{depth}-{few}"
+        spark.sparkContext.setJobGroup(name, name)
+        model = trainer.setNumTrees(3).setMaxDepth(depth).fit(ready)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return model, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    (whole, jobs), (by_level, _), (_, shallow_jobs) = (trained(forest.classifier(None), *how) for how in ((7, 3000), (7, 2999), (2, 3000)))
+    assert jobs <= shallow_jobs + 2  # five more levels take no further passes
+    assert whole.toDebugString.split("\n")[1:] == by_level.toDebugString.split("\n")[1:]
+    found, expected = (forest.r2_score(trained(forest.regressor(), 7, few)[0].transform(ready)) for few in (3000, 2999))
+    assert abs(found - expected) < 1e-4  # sums in another order may settle a tie otherwise
