@@ -110,3 +110,10 @@ def test_columns_of_up_to_fifty_values_get_indicators(spark):
     rows = spark.range(3000).select(*[F.when(F.lit(n > 0), F.concat(F.lit("v"), F.col("id") % max(n, 1))).alias(c) for c, n in texts.items()])
     found = [c for c, _, _ in vocabulary(rows, None)]
     assert {c: found.count(c) for c in set(found)} == {c: n for c, n in texts.items() if 0 < n <= 50}
+
+
+def test_class_weights_are_counted_once(spark):
+    rows = spark.createDataFrame([(1, 0.0), (2, 0.0), (3, 0.0), (4, 1.0), (5, None)], "id long, label double")
+    weighted = forest.balanced_weights(rows)
+    assert "Aggregate" not in weighted._jdf.queryExecution().optimizedPlan().toString()  # passes over the result don't count again
+    assert {r["id"]: round(r["weight"], 6) for r in weighted.collect()} == {1: 0.666667, 2: 0.666667, 3: 0.666667, 4: 2.0}
