@@ -29,6 +29,17 @@ def test_every_incident_is_scored(spark, small):
     assert known and all(scored[r.incident_id].predicted_label == classes[int(r.prediction)] for r in known)
 
 
+def test_no_unused_text_is_carried_along(spark, small, monkeypatch):
+    """Scoring reads only texts with indicators; training keeps its incidents by column, where passes skip the long ones."""
+    trained, used, find = incident_models.severity_model(spark, small), [], incident_models.current_incidents
+    monkeypatch.setattr(incident_models, "current_incidents", lambda *a, **k: used.append(find(*a, **k)) or used[-1])
+    incident_models.score_new_incidents(spark, small)
+    sources = set(incident_models.source_columns(trained.fitted, incident_models.SEVERITY_NUMERIC))
+    assert set(used[0].columns) == sources | {"incident_id", "received_at"} and "description" not in sources
+    stored = spark.read.parquet(os.path.join(trained.path, "current"))
+    assert stored.count() >= trained.rows.count() and "description" in stored.columns
+
+
 def test_sampled_rows(spark, small):
     test = incident_models.severity_model(spark, small).test.select("incident_id")
     drawn = incident_models.sample_rows(spark, small)
