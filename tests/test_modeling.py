@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,18 @@ def test_class_weights_are_counted_once(spark):
     weighted = forest.balanced_weights(rows)
     assert "Aggregate" not in weighted._jdf.queryExecution().optimizedPlan().toString()  # passes over the result don't count again
     assert {r["id"]: round(r["weight"], 6) for r in weighted.collect()} == {1: 0.666667, 2: 0.666667, 3: 0.666667, 4: 2.0}
+
+
+def test_split_computes_columns_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def costly(x):
+        seen.add(1)
+        return float(x)
+
+    rows = spark.range(4000).withColumn("label", F.col("id") % 3).withColumn("feature", costly("id"))
+    split = modeling.hashed_split(rows, "id", strata="label", rows_per_bucket=100)
+    seen.value = 0
+    assert Counter(r.split for r in split.collect()) == {"train": 3200, "test": 800}
+    assert 4000 <= seen.value < 5000  # only rows near the cut are read for a rank of their own
