@@ -35,6 +35,13 @@ def test_forest_splits_off_a_few_very_large_values(spark):
     assert forest.r2_score(forest.regressor().setNumTrees(5).fit(ready).transform(ready)) > 0.99
 
 
+def test_arrays_give_the_same_forest_as_vectors(spark):
+    rows = spark.range(2000).select(F.array(F.sin("id"), (F.col("id") % 3).cast("double")).alias("features"), (F.sin("id") * (F.col("id") % 3)).alias("label"))
+    small, ready = forest.regressor().setNumTrees(3), forest.with_vector(rows)
+    by_array, by_vector = (model.transform(ready).orderBy("features").collect() for model in (forest.fit(small, rows), small.fit(ready)))
+    assert [r.prediction for r in by_array] == [r.prediction for r in by_vector]
+
+
 def test_one_training_gives_the_forests_of_all_depths(spark):
     rows = spark.range(3000).select(F.array(F.sin("id"), F.cos(F.col("id") * 3), (F.col("id") % 2).cast("double")).alias("features"),
                                     F.floor(F.abs(F.sin("id") + F.cos(F.col("id") * 3)) * 1.4).cast("double").alias("label"))
