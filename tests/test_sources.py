@@ -98,6 +98,20 @@ def test_csv_cells_and_types(spark):
     assert cells.where("column_name = 'e'").where("value is not null").count() == 0
 
 
+def test_cells_leave_in_bounded_batches(spark):
+    """Made-up uploads: a long file with a late text, a repeated id, no id, no body, an open quote, and no data rows."""
+    long = "n,n,t\n" + "".join(f"{i},,{i}\n" for i in range(1, 12_000)) + "7,x\n"
+    files = [(1, "a.csv", long), (2, "b.csv", "h\n5\n"), (2, "c.csv", "h\n6\n"), (None, "d.csv", "h\n7\n"), (3, "e.csv", None),
+             (4, "f.csv", 'h\n"open'), (5, "g.csv", "h\n")]
+    df = spark.createDataFrame([(i, n, b and b.encode()) for i, n, b in files], "upload_id long, file_name string, body binary").coalesce(1)
+    cells = uploads.upload_cells(df, ("csv",))
+    got = [tuple(r) for r in cells.collect()]
+    assert got[-3:] == [(2, 1, "h", "5", "bigint"), (2, 1, "h", "6", "bigint"), (None, 1, "h", "7", "bigint")]
+    want = [(1, i, *cell) for i in range(1, 12_000) for cell in (("n", str(i), "string"), ("n", None, "string"), ("t", str(i), "bigint"))]
+    assert got[:-3] == [*want, (1, 12_000, "n", "7", "string"), (1, 12_000, "n", "x", "string"), (1, 12_000, "t", None, "bigint")]
+    assert "MapInArrow" in cells._jdf.queryExecution().executedPlan().toString()  # whole files don't go through pandas
+
+
 def test_xlsx_first_sheet_shared_inline_and_sparse(spark):
     first = [("A1", "inline", "name"), ("B1", "s", "0"), ("A2", "inline", "x"), ("B2", "n", "1.5"),
              ("A4", "inline", "y")]
