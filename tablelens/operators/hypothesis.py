test_recurring_incidents: count texts once and broadcast only class totals

Symptom: test_recurring_incidents shuffled 676 MB and read 794 MB of shuffled data for 0.08 GB of incidents.
Evidence: The plan of the chi-square tests counted every text per class several times, and joined classes, row totals and column totals to those counts with sorted joins that moved every text again.
Fix: Classes and their totals come from one small aggregate that is broadcast; it has a row per feature and class, however many rows or values there are. Each text's counts are gathered once, and the statistic with and without Yates' correction is added up in the same pass.
Effect: at 1 GB of input CPU 853 -> 414 s, shuffle 6.94 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 277 -> 252 MB; at 6 GB of input CPU 2871 -> 1454 s, shuffle 40.89 -> 16.84 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 774 -> 430 s, shuffle 6.93 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 252 MB.

@@ -63,43 +63,50 @@ def anova(df: DataFrame, group: str, names: list[str]) -> DataFrame:
                     F.round("p", 6).alias("p_value"), F.coalesce(F.col("p") < ALPHA, F.lit(False)).alias("significant"))
 
 
-def contingency_counts(df: DataFrame, target: str, names: list[str]) -> DataFrame:
-    """``(feature, value, cls, n)`` over the full grid of observed values by observed classes, zeros included.
+def class_totals(df: DataFrame, target: str, names: list[str]) -> DataFrame:
+    """``(feature, cls, class_n)``: rows of each class in which the feature is present, for classes that have any."""
+    wide = df.groupBy(col(target).cast("string").alias("_t")).agg(*[F.count(col(n)).alias(n) for n in names])
+    long_df = wide.where(F.col("_t").isNotNull()).unpivot(["_t"], [col(n) for n in names], "feature", "class_n")
+    return long_df.where(F.col("class_n") > 0).select("feature", F.col("_t").alias("cls"), "class_n")
 
-    Classes are those seen with the feature present; the grid is built by
-    exploding each feature's class list, not by a join.
+
+def contingency_counts(df: DataFrame, target: str, names: list[str], totals: DataFrame | None = None) -> DataFrame:
+    """``(feature, value, cls, n, value_n)`` over the full grid of observed values by observed classes, zeros included.
+
+    ``value_n`` is the value's count over all classes.  Classes are those seen with the feature present, as in ``totals``
+    (``class_totals`` unless given).  Only they are broadcast, so values are shuffled for counting and not for joins.
     """
+    totals = class_totals(df, target, names) if totals is None else totals
     projected = df.select(col(target).cast("string").alias("_t"), *[col(n).cast("string").alias(n) for n in names])
     long_df = (projected.unpivot(["_t"], [col(n) for n in names], "feature", "value")
                .where(F.col("value").isNotNull() & F.col("_t").isNotNull()))
     counts = long_df.groupBy("feature", "value", F.col("_t").alias("cls")).agg(F.count(F.lit(1)).alias("n"))
-    classes = counts.groupBy("feature").agg(F.array_sort(F.collect_set("cls")).alias("_classes"))
-    values = counts.select("feature", "value").distinct()
-    grid = values.join(classes, "feature").select(
-        "feature", "value", F.explode("_classes").alias("cls"))
-    return grid.join(counts, ["feature", "value", "cls"], "left").select(
-        "feature", "value", "cls", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    values = counts.groupBy("feature", "value").agg(
+        F.collect_list(F.struct("cls", "n")).alias("_seen"), F.sum("n").alias("value_n"))
+    classes = totals.groupBy("feature").agg(F.collect_set("cls").alias("_classes"))
+    unseen = F.transform(F.array_except("_classes", "_seen.cls"),
+                         lambda c: F.struct(c.alias("cls"), F.lit(0).cast("long").alias("n")))
+    return values.join(F.broadcast(classes), "feature").select(
+        "feature", "value", F.inline(F.concat("_seen", unseen)), "value_n")
 
 
 def chi_square(df: DataFrame, target: str, names: list[str]) -> DataFrame:
     """Chi-square independence test of each feature with the target; Yates' correction at 1 dof.
 
-    Margins are aggregates joined back to the grid, so a feature with many
-    values is spread over tasks by (feature, value).
+    The statistic is added up with and without the correction in one pass over the grid, as the degrees of freedom are
+    known only at its end.
     """
-    cells = _persist(contingency_counts(df, target, names))
-    row_t = cells.groupBy("feature", "value").agg(F.sum("n").alias("row_t"))
-    col_t = cells.groupBy("feature", "cls").agg(F.sum("n").alias("col_t"))
-    dims = row_t.groupBy("feature").agg(F.sum("row_t").alias("tot"), F.count(F.lit(1)).alias("r")).join(
-        col_t.groupBy("feature").agg(F.count(F.lit(1)).alias("c")), "feature")
-    dims = dims.withColumn("dof", ((F.col("r") - 1) * (F.col("c") - 1)).cast("long"))
-    e = (cells.join(row_t, ["feature", "value"]).join(col_t, ["feature", "cls"])
-         .join(F.broadcast(dims), "feature")
-         .withColumn("expected", F.col("row_t") * F.col("col_t") / F.col("tot")))
-    d = F.abs(F.col("n") - F.col("expected"))
-    d = F.when(F.col("dof") == 1, F.greatest(d - 0.5, F.lit(0.0))).otherwise(d)
-    per = e.groupBy("feature", "dof").agg(F.sum(d * d / F.col("expected")).alias("stat"))
-    per = per.withColumn("stat", F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("stat")))
+    totals = _persist(class_totals(df, target, names))
+    dims = totals.groupBy("feature").agg(F.sum("class_n").alias("tot"), F.count(F.lit(1)).alias("c"))
+    cells = contingency_counts(df, target, names, totals).join(F.broadcast(totals.join(dims, "feature")), ["feature", "cls"])
+    expected = F.col("value_n") * F.col("class_n") / F.col("tot")
+    d = F.abs(F.col("n") - expected)
+    less = F.greatest(d - 0.5, F.lit(0.0))
+    per = _persist(cells.groupBy("feature", "c").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum(d * d / expected).alias("plain"), F.sum(less * less / expected).alias("corrected")))
+    per = per.withColumn("dof", ((F.col("cells") / F.col("c") - 1) * (F.col("c") - 1)).cast("long"))
+    per = per.withColumn("stat", F.when(F.col("dof") == 0, F.lit(0.0)).when(F.col("dof") == 1, F.col("corrected"))
+                         .otherwise(F.col("plain")))
     per = per.withColumn("p", F.when(F.col("dof") == 0, F.lit(1.0))
                          .otherwise(chi2_pvalue(F.col("stat"), F.col("dof").cast("double"))))
     return per.select("feature", F.round("stat", 4).alias("statistic"), "dof", F.round("p", 6).alias("p_value"),

@@ -53,6 +53,22 @@ def test_chi_square(spark, counts, correction):
     assert r["p_value"] == pytest.approx(p, abs=1e-6)
 
 
+def test_contingency_grid_leaves_out_missing_values_and_classes(spark):
+    rows = [("x", "k", "p"), ("x", "k", "p"), ("y", "", "p"), ("x", None, "q"), (None, None, "r"), ("z", "k", None), ("y", "", "s")]
+    df = spark.createDataFrame(rows, "v string, w string, cls string")
+    got = hypothesis.contingency_counts(df, "cls", ["v", "w"]).select("feature", "value", "cls", "n", "value_n").collect()
+    want = [("v", "x", "p", 2, 3), ("v", "x", "q", 1, 3), ("v", "x", "s", 0, 3), ("v", "y", "p", 1, 2), ("v", "y", "q", 0, 2), ("v", "y", "s", 1, 2),
+            ("w", "", "p", 1, 2), ("w", "", "s", 1, 2), ("w", "k", "p", 2, 2), ("w", "k", "s", 0, 2)]
+    assert sorted(map(tuple, got)) == want
+
+
+def test_values_are_not_shuffled_for_joins(spark):
+    """Texts may be as many as rows: counting them takes two shuffles, and the third is for the classes."""
+    df = spark.range(100).selectExpr("cast(id as string) v", "id % 2 = 0 cls").checkpoint()
+    plan = hypothesis.contingency_counts(df, "cls", ["v"], hypothesis.class_totals(df, "cls", ["v"]).checkpoint())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3 and "SortMergeJoin" not in plan
+
+
 def test_more_classes_than_values(spark):
     """Many classes: each its own expected count, none left out."""
     df = spark.range(20_002).selectExpr("cast(id % 10001 as string) cls", "if(id < 10001, 'x', 'y') v")
