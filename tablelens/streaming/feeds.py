@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,17 +38,19 @@ def parquet_stream(spark: SparkSession, folder: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
-def _new_versions(batch: DataFrame, path: str, batch_id: int, key: str, time: str) -> DataFrame:
+def _month(time: str) -> Column:
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).alias(MONTH_COL)
+
+
+def _new_versions(batch: DataFrame, months: list[int], path: str, batch_id: int, key: str, time: str) -> DataFrame:
     """The batch's rows by ``key`` and ``time``, each once, without those that an earlier batch has written.
 
-    Copies share their time, so only the written months that the batch touches are read.
+    Copies share their time, so only the written ``months`` that the batch touches are read.
     """
-    month = F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).alias(MONTH_COL)
-    months = [r[0] for r in batch.select(month).distinct().collect()]
     # Each month is dealt to a few tasks, so a batch writes about one file a task and not one a task and month.
     tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64(key, time), F.lit(-(-tasks // max(1, len(months)))))
-    out = (batch.select("*", month, part.alias("_part")).repartition(MONTH_COL, "_part")
+    out = (batch.select("*", _month(time), part.alias("_part")).repartition(MONTH_COL, "_part")
            .dropDuplicates([MONTH_COL, "_part", key, time]).drop("_part"))
     if batch_id == 0:
         return out
@@ -58,18 +60,22 @@ def _new_versions(batch: DataFrame, path: str, batch_id: int, key: str, time: st
     return out.join(written, F.col(key).eqNullSafe(F.col("_key")) & F.col(time).eqNullSafe(F.col("_time")), "left_anti")
 
 
-def batch_writer(path: str, transform=None, version: tuple[str, str] | None = None):
-    """A ``foreachBatch`` function writing each (transformed) batch into its own batch-id partition.
+def batch_writer(tables: dict, version: tuple[str, str] | None = None):
+    """A ``foreachBatch`` function writing each batch into its own batch-id partition of each table.
 
-    With ``version``, a key column and a time column, rows that an earlier batch has written are left out.
+    ``tables`` has a path for each table and how the batch is transformed for it (``None``: not at all).
+    With ``version``, a key column and a time column, rows that an earlier batch has written are left out.  The months in a
+    batch are then looked up once for all tables, from its time column alone.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out, parts = transform(batch) if transform else batch, [BATCH_COL]
-        if version:
-            out, parts = _new_versions(out, path, batch_id, *version), [MONTH_COL, BATCH_COL]
-        (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+        months = [r[0] for r in batch.select(_month(version[1])).distinct().collect()] if version else []
+        for path, transform in tables.items():
+            out, parts = transform(batch) if transform else batch, [BATCH_COL]
+            if version:
+                out, parts = _new_versions(out, months, path, batch_id, *version), [MONTH_COL, BATCH_COL]
+            (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
     return write
 
@@ -88,5 +94,5 @@ def write_to_end(stream: DataFrame, job_folder: str, *writers) -> None:
 def run_to_end(stream: DataFrame, job_folder: str, transform=None, version: tuple[str, str] | None = None) -> str:
     """Process everything available now (resuming from the checkpoint) and return the output table path."""
     out = os.path.join(job_folder, "table")
-    write_to_end(stream, job_folder, batch_writer(out, transform, version))
+    write_to_end(stream, job_folder, batch_writer({out: transform}, version))
     return out

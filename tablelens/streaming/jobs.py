@@ -54,8 +54,8 @@ def quarantine_incidents(spark: SparkSession, tables_dir: str, out_dir: str | No
     accepted, quarantined = (os.path.join(folder, x) for x in ("accepted", "quarantined"))
     checked = lambda batch: batch.withColumn("faults", _faults(batch))
     write_to_end(parquet_stream(spark, tables_dir, "incidents", max_files, glob), folder,
-                 batch_writer(accepted, lambda batch: checked(batch).where("size(faults) = 0").drop("faults"), _VERSION),
-                 batch_writer(quarantined, lambda batch: checked(batch).where("size(faults) > 0"), _VERSION))
+                 batch_writer({accepted: lambda batch: checked(batch).where("size(faults) = 0").drop("faults"),
+                               quarantined: lambda batch: checked(batch).where("size(faults) > 0")}, _VERSION))
     return _read(spark, quarantined).select("incident_id", "received_at", "faults")
 
 

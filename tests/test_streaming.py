@@ -12,6 +12,7 @@ from oracle import compare
 from tablelens.operators.merge import KeyedTable
 from tablelens.plans import incident_state
 from tablelens.streaming import jobs
+from tablelens.streaming.feeds import batch_writer
 
 
 def _split_feed(tables: str, name: str, order: str | None, folder: str, parts: int) -> list[str]:
@@ -64,6 +65,27 @@ def test_every_version_is_accepted_or_quarantined(spark, data_root, scratch_dir)
     assert both.exceptAll(feed).isEmpty()
 
 
+def test_batch_for_two_tables_is_read_three_times(spark, scratch_dir):
+    """Once for its months and once for each table; missing keys and times count as versions, and repeats are left out."""
+    rows = [(1, "2024-01-05"), (1, "2024-01-05"), (2, "2024-02-01"), (None, "2024-02-01"), (None, None), (None, None), (3, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    batch = spark.createDataFrame(rows, "id long, day string").selectExpr("id", "cast(day as timestamp_ntz) at").mapInArrow(
+        counted, "id long, at timestamp_ntz")
+    odd, other = (os.path.join(scratch_dir, x) for x in ("odd", "other"))
+    write = batch_writer({odd: lambda b: b.where("id % 2 = 1"), other: lambda b: b.where("id % 2 = 0 or id is null")}, ("id", "at"))
+    write(batch, 0)
+    assert read.value == 3 * len(rows)
+    write(batch.unionAll(spark.sql("select 5L, timestamp_ntz'2024-01-05'")), 1)
+    found = [sorted((r.id or 0, r["at"] and r["at"].month or 0, r.batch_id) for r in spark.read.parquet(x).collect()) for x in (odd, other)]
+    assert found == [[(1, 1, 0), (3, 0, 0), (5, 1, 1)], [(0, 0, 0), (0, 2, 0), (2, 2, 0)]]
+
+
 def test_merge_is_order_free_and_replay_safe(spark, tables, scratch_dir):
     feed = spark.read.parquet(os.path.join(tables, "incidents.parquet"))
     months = [r[0] for r in feed.select(F.date_format("received_at", "yyyy-MM").alias("m")).distinct().collect()]
